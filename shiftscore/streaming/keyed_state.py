@@ -1,0 +1,42 @@
+"""Keyed latest-value state with an exactly-once, restartable sink.
+
+A streaming aggregation grouped by the business key keeps, in Spark's
+state store, whatever commutative summary the caller defines (last value
+by export order, first valid week, ...), so the result does not depend on
+arrival order or trigger boundaries. In update mode each micro-batch emits
+the keys it changed; ``foreachBatch`` writes them to ``epoch=<id>`` of an
+append-only log, overwriting that one epoch folder, so a replayed epoch
+after a failure replaces its own output instead of doubling it. Reading
+the log keeps, per key, the row of the newest epoch.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def run_keyed_state(stream: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
+                    log_dir: str, checkpoint_dir: str, query_name: str) -> None:
+    """Process everything available, keeping ``aggs`` per ``keys``."""
+    state = stream.groupBy(*keys).agg(*aggs)
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        (batch.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")
+         .parquet(os.path.join(log_dir, f"epoch={epoch_id}")))
+
+    query = (state.writeStream.outputMode("update").foreachBatch(sink)
+             .option("checkpointLocation", checkpoint_dir).queryName(query_name)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def latest_state(spark: SparkSession, log_dir: str, keys: Sequence[str]) -> DataFrame:
+    """Per key, the state row written by the newest epoch."""
+    log = spark.read.parquet(log_dir)
+    values = [c for c in log.columns if c not in (*keys, "epoch")]
+    latest = F.max_by(F.struct(*values), F.col("epoch"))
+    return log.groupBy(*keys).agg(latest.alias("_s")).select(*keys, "_s.*")

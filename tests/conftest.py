@@ -19,8 +19,9 @@ def spark():
     session = build_session("local[4]", app_name="shiftscore-tests",
                             extra_conf={"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shiftscore-ckpt-"))
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shiftscore-ckpt-"))
     yield session
 
 
