@@ -6,13 +6,14 @@ rows into staging and promote them into the facts; merge the delivered
 archives into the same staging and promote again (stored week keys stay);
 build the roster; score the configured week from the stored facts; build
 the watchlist, the department reports and the outbox. Every table is
-written below ``<root>/runs/<batch_id>``; finished tables are skipped when
+written below ``<root>/runs/<batch_id>/<input tag>``; finished tables are skipped when
 a stopped run is started again, and the views and the publish log are
 updated only after every write has succeeded.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,10 @@ def daily_run(spark: SparkSession, base_dir: str, run: RunParameters = DEFAULT_R
     """Run the whole daily job and return the outbox it wrote."""
     week = active_week(spark, base_dir)  # fails before any write
     root = root or output_root(spark)
-    run_dir = os.path.join(root, "runs", run.batch_id)
+    # A run is identified by its batch id and its inputs: restarting the
+    # same pair resumes, another input folder never reuses its tables.
+    source_tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    run_dir = os.path.join(root, "runs", run.batch_id, source_tag)
 
     def path(name: str) -> str:
         return os.path.join(run_dir, name)

@@ -1,18 +1 @@
-aged AS (
-    SELECT *, CASE WHEN upper(trim(status)) = 'PROGRESS' AND due IS NOT NULL
-                   THEN CAST(due AS TIMESTAMP) - TIMESTAMP '2025-01-15 12:00:00' END AS time_to_due
-    FROM (SELECT *, CASE WHEN regexp_matches(trim(due_text), '^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$')
-                         THEN TRY_CAST(try_strptime(lower(trim(due_text)), '%d-%b-%Y') AS DATE) END AS due
-          FROM facts WHERE dataset = 'findings') f
-),
-kept AS (
-    SELECT * FROM aged
-    WHERE trim(owner_company) = 'Main Pit Contractor'
-      AND (upper(trim(status)) = 'OVERDUE'
-           OR (upper(trim(status)) = 'PROGRESS' AND time_to_due IS NOT NULL
-               AND time_to_due < INTERVAL 20 DAY))
-)
-SELECT record_key AS task_id, status, owner, created_text, due_text, time_to_due, reporter,
-       reporter_company, description, photo,
-       CAST(row_number() OVER (ORDER BY time_to_due ASC NULLS LAST, record_key ASC) AS INTEGER) AS rank
-FROM kept
+SELECT task_id, status, owner, created_text, due_text, time_to_due, reporter, reporter_company, description, photo, rank FROM watch

@@ -26,35 +26,34 @@ header AS (
       ON l.block = h.block AND l.fetched_at = h.fetched_at AND l.row_ord = h.header_ord
     WHERE h.n_lines >= 2
 ),
-good AS (
-    SELECT * FROM header
-    WHERE list_contains(names, 'NIK') AND list_contains(names, 'SID')
-      AND list_contains(names, 'NAMA') AND list_contains(names, 'JABATAN')
-      AND list_contains(names, 'DEPARTEMEN') AND list_contains(names, 'LAYER')
-      AND list_contains(names, 'SENIN') AND list_contains(names, 'SELASA')
-      AND list_contains(names, 'RABU') AND list_contains(names, 'KAMIS')
-      AND list_contains(names, 'JUMAT') AND list_contains(names, 'SABTU')
-      AND list_contains(names, 'MINGGU')
+header_status AS (
+    SELECT *, list_contains(names, 'NIK') AND list_contains(names, 'SID') AND list_contains(names, 'NAMA') AND list_contains(names, 'JABATAN') AND list_contains(names, 'DEPARTEMEN') AND list_contains(names, 'LAYER') AND list_contains(names, 'SENIN') AND list_contains(names, 'SELASA') AND list_contains(names, 'RABU') AND list_contains(names, 'KAMIS') AND list_contains(names, 'JUMAT') AND list_contains(names, 'SABTU') AND list_contains(names, 'MINGGU') AS complete FROM header
 ),
-named AS (
-    SELECT l.block, l.fetched_at, l.tab, l.row_ord,
-           list_transform([
-               l.cells[list_position(g.names, 'NIK')], l.cells[list_position(g.names, 'SID')],
-               l.cells[list_position(g.names, 'NAMA')], l.cells[list_position(g.names, 'JABATAN')],
-               l.cells[list_position(g.names, 'DEPARTEMEN')], l.cells[list_position(g.names, 'LAYER')],
-               l.cells[list_position(g.names, 'SENIN')], l.cells[list_position(g.names, 'SELASA')],
-               l.cells[list_position(g.names, 'RABU')], l.cells[list_position(g.names, 'KAMIS')],
-               l.cells[list_position(g.names, 'JUMAT')], l.cells[list_position(g.names, 'SABTU')],
-               l.cells[list_position(g.names, 'MINGGU')]],
-               lambda x: CASE WHEN regexp_replace(x,
-                    '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
-                    '', 'g') IN ('', 'nan', 'None') THEN NULL
-                    ELSE regexp_replace(x,
-                    '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
-                    '', 'g') END) AS v
-    FROM lines l JOIN good g ON l.block = g.block AND l.fetched_at = g.fetched_at
+raw_named AS (
+    SELECT l.block, l.fetched_at, l.tab, l.row_ord, g.complete, [
+               CASE WHEN list_contains(g.names, 'NIK') THEN l.cells[list_position(g.names, 'NIK')] END,
+               CASE WHEN list_contains(g.names, 'SID') THEN l.cells[list_position(g.names, 'SID')] END,
+               CASE WHEN list_contains(g.names, 'NAMA') THEN l.cells[list_position(g.names, 'NAMA')] END,
+               CASE WHEN list_contains(g.names, 'JABATAN') THEN l.cells[list_position(g.names, 'JABATAN')] END,
+               CASE WHEN list_contains(g.names, 'DEPARTEMEN') THEN l.cells[list_position(g.names, 'DEPARTEMEN')] END,
+               CASE WHEN list_contains(g.names, 'LAYER') THEN l.cells[list_position(g.names, 'LAYER')] END,
+               CASE WHEN list_contains(g.names, 'SENIN') THEN l.cells[list_position(g.names, 'SENIN')] END,
+               CASE WHEN list_contains(g.names, 'SELASA') THEN l.cells[list_position(g.names, 'SELASA')] END,
+               CASE WHEN list_contains(g.names, 'RABU') THEN l.cells[list_position(g.names, 'RABU')] END,
+               CASE WHEN list_contains(g.names, 'KAMIS') THEN l.cells[list_position(g.names, 'KAMIS')] END,
+               CASE WHEN list_contains(g.names, 'JUMAT') THEN l.cells[list_position(g.names, 'JUMAT')] END,
+               CASE WHEN list_contains(g.names, 'SABTU') THEN l.cells[list_position(g.names, 'SABTU')] END,
+               CASE WHEN list_contains(g.names, 'MINGGU') THEN l.cells[list_position(g.names, 'MINGGU')] END] AS raw
+    FROM lines l JOIN header_status g ON l.block = g.block AND l.fetched_at = g.fetched_at
     WHERE l.row_ord > g.header_ord
 ),
+clean_named AS (
+    SELECT block, fetched_at, tab, row_ord, complete,
+           list_transform(raw, lambda x: CASE WHEN regexp_replace(x, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') IN ('', 'nan', 'None') THEN NULL
+                                             ELSE regexp_replace(x, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') END) AS v
+    FROM raw_named
+),
+named AS (SELECT * FROM clean_named WHERE complete),
 roster_all AS (
     SELECT CAST(date_trunc('week', fetched_at) AS DATE) AS week_start, block, v[1] AS person_id,
            v[2] AS sid, v[3] AS name, v[4] AS job_title, v[5] AS department, v[6] AS layer,

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ from shiftscore.functions.text import strip_ws
 DELIMITERS = (",", ";", "\t")
 ENCODINGS = ("utf-8", "utf-8-sig", "cp1252", "latin1")
 
+# The decoders below run in executor Python workers. Pickling this module's
+# functions by value ships their code with each task, so executors need
+# only pyarrow and the standard library, not an installed copy of this
+# package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MEMBER_SCHEMA = "archive string, member string, member_ord int, n_bytes bigint, content binary"
 RECORD_SCHEMA = ("archive string, member string, member_ord int, delimiter string, "
                  "encoding string, header array<string>, row_ord bigint, fields array<string>")

@@ -2,24 +2,35 @@
 
 import pytest
 
-from shiftscore.plans import facts, roster, scorecard
-from shiftscore.plans.sql import reference_sql
+from shiftscore.plans import (analysis, audits, daily, exports, facts, reports, roster,
+                              scorecard)
+from shiftscore.plans.sql import reference_names, reference_sql
+from shiftscore.streaming import week_actuals
 
 from .conftest import as_bag, duck
 
-JOBS = {
-    "landed_rows_load": facts.landed_rows_load,
-    "roster_load": roster.roster_load,
-    "weekly_scorecard": scorecard.weekly_scorecard,
-    "overdue_watchlist": facts.overdue_watchlist,
-}
+MODULES = (facts, roster, scorecard, reports, audits, exports, analysis, daily)
+# Jobs whose function name differs from the job name.
+RENAMED = {"iso_week_key": facts.iso_week_keys,
+           "streaming_week_actuals": week_actuals.streaming_week_actuals}
+# The daily run writes tables; it is covered by its own test.
+SKIP = {"daily_run"}
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
+def job(name):
+    if name in RENAMED:
+        return RENAMED[name]
+    for module in MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", sorted(set(reference_names()) - SKIP))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, which):
     base = request.getfixturevalue(which)
-    got = as_bag(JOBS[name](spark, base).collect())
+    got = as_bag(job(name)(spark, base).collect())
     want = as_bag(duck(base).execute(reference_sql(name)).fetchall())
     assert got == want
 
