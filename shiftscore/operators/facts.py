@@ -23,7 +23,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftscore.functions.text import clean_key, norm_upper
+from shiftscore.functions.text import clean_key_sql, norm_upper
 from shiftscore.functions.time import event_time, iso_week_key
 from shiftscore.operators.joins import broadcast_if_small
 from shiftscore.sources.tables import LANDED_TABLES, read_table
@@ -68,14 +68,10 @@ def landed_rows(spark: SparkSession, base_dir: str, dataset: str,
     """
     raw = read_table(spark, base_dir, LANDED_TABLES[dataset])
     present = set(raw.columns)
-    cols = [F.lit(dataset).alias("dataset"),
-            *[F.col(c) for c in ORDER_COLUMNS],
-            F.col(KEY_COLUMN[dataset]).alias("raw_key")]
-    for c in text_columns:
-        cols.append(F.col(c) if c in present else F.lit(None).cast("string").alias(c))
-    for c in DATE_PART_COLUMNS:
-        cols.append(F.col(c).cast("int").alias(c))
-    return raw.select(*cols)
+    exprs = [f"'{dataset}' AS dataset", *ORDER_COLUMNS, f"{KEY_COLUMN[dataset]} AS raw_key"]
+    exprs += [c if c in present else f"CAST(NULL AS STRING) AS {c}" for c in text_columns]
+    exprs += [f"CAST({c} AS INT) AS {c}" for c in DATE_PART_COLUMNS]
+    return raw.selectExpr(*exprs)
 
 
 def observer_rows(rows: DataFrame) -> DataFrame:
@@ -91,7 +87,7 @@ def keyed_rows(rows: DataFrame, dataset: str) -> DataFrame:
     """
     if dataset == "oak":
         rows = observer_rows(rows)
-    return (rows.withColumn("record_key", clean_key("raw_key"))
+    return (rows.withColumn("record_key", F.expr(clean_key_sql("raw_key")))
             .where(F.col("record_key").isNotNull()))
 
 

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a lookup may have before it is joined by shuffle
-# instead of being copied to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest estimated size of a side that is copied to every executor.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and
+    statistics); computed from metadata, without running a job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The count reads only the (small) lookup; above the bound the caller's
-    join falls back to a shuffle join, which adaptive execution may still
-    turn into a broadcast from runtime statistics.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its estimated size is at most
+    ``max_bytes``; above the bound the join is left to the planner (a
+    shuffle join, which adaptive execution may still turn into a broadcast
+    from the actual size measured at run time)."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

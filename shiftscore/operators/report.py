@@ -66,26 +66,30 @@ def report_departments(scorecard: DataFrame) -> DataFrame:
     return global_rank(depts, [F.asc("department")], "ord")
 
 
-def captions(departments: DataFrame, as_of: str, prefix: str = TITLE_PREFIX) -> DataFrame:
-    """Add stamp, title and caption for each department."""
+def with_captions(df: DataFrame, as_of: str, prefix: str = TITLE_PREFIX) -> DataFrame:
+    """Add stamp, title and caption, which depend only on the department
+    and the run time, so they are computed in place on any rows."""
     stamp = id_stamp(as_timestamp_ntz(as_of))
     head = F.concat(F.lit(prefix + " "), F.upper("department"))
-    return (departments.withColumn("stamp", stamp)
+    return (df.withColumn("stamp", stamp)
             .withColumn("title", F.concat(head, F.lit("\nUPDATE : "), F.col("stamp")))
             .withColumn("caption", F.concat(F.lit("*"), head, F.lit("*\n*UPDATE : "),
                                             F.col("stamp"), F.lit("*"))))
 
 
+def captions(departments: DataFrame, as_of: str, prefix: str = TITLE_PREFIX) -> DataFrame:
+    """Stamp, title and caption of each department of a department list."""
+    return with_captions(departments, as_of, prefix)
+
+
 def department_reports(scorecard: DataFrame, as_of: str, max_rows: int | None = MAX_ROWS,
                        prefix: str = TITLE_PREFIX) -> DataFrame:
     """Report table of every department with rank, title and caption."""
     top = department_top_n(scorecard, max_rows).withColumnRenamed("dept_rank", "rank")
-    caps = captions(top.select("department").distinct(), as_of, prefix)
-    joined = top.join(caps, "department")
     cols = ["department", "rank", "person_id", "block", "name", "layer",
             *[c for c in REPORT_COLUMNS if c not in ("person_id", "name", "department", "layer")],
             "title", "caption"]
-    return joined.select(*cols)
+    return with_captions(top, as_of, prefix).select(*cols)
 
 
 def score_cells(df: DataFrame, keys: tuple[str, ...] = ("person_id", "block")) -> DataFrame:

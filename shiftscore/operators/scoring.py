@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftscore.functions.scores import capped_achievement, rdiv
+from shiftscore.functions.scores import capped_achievement
 from shiftscore.operators.activity import COUNT_COLUMNS
 from shiftscore.policy import CORE_INDICATORS, DEFAULT_POLICY, INDICATORS, ScoringPolicy
 
@@ -43,18 +43,12 @@ def attach_actuals(scored: DataFrame, counts: DataFrame) -> DataFrame:
           for c in COUNT_COLUMNS])
 
 
-def _gate(policy: ScoringPolicy) -> Column:
-    return F.col("present_days") <= policy.gate_max_present_days
-
-
-def _layer_target(name: str, policy: ScoringPolicy) -> Column:
-    expr = None
-    for layer, targets in sorted(policy.layer_targets.items()):
-        t = targets[name]
-        value = F.col("present_days") * t.per_day + t.fixed
-        cond = F.col("layer_num") == layer
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr.otherwise(0)
+def _layer_target(name: str, policy: ScoringPolicy) -> str:
+    """SQL text of the tier target ``name`` (``per_day * p + fixed``)."""
+    cases = " ".join(
+        f"WHEN layer_num = {layer} THEN present_days * {t[name].per_day} + {t[name].fixed}"
+        for layer, t in sorted(policy.layer_targets.items()))
+    return f"CASE {cases} ELSE 0 END"
 
 
 def with_targets(df: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -68,11 +62,10 @@ def with_targets(df: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataF
     """
     num, den = policy.default_split
     i, h, p = "inspection_actual", "hazard_actual", "present_days"
-    special_insp = F.when(F.col(i) + F.col(h) == 0, rdiv(f"{num} * {p}", str(den))) \
-        .otherwise(F.expr(f"CAST((2 * {p} * {i} + ({i} + {h})) DIV (2 * ({i} + {h})) AS INT)"))
-    insp = F.when(F.col("is_special"), special_insp).otherwise(F.lit(policy.base_inspection))
-    haz = F.when(F.col("is_special"), F.col(p) - insp).otherwise(F.lit(policy.base_hazard))
-    gated = _gate(policy)
+    special_insp = (f"CASE WHEN {i} + {h} = 0 THEN (2 * {num} * {p} + {den}) DIV (2 * {den}) "
+                    f"ELSE (2 * {p} * {i} + ({i} + {h})) DIV (2 * ({i} + {h})) END")
+    insp = f"CASE WHEN is_special THEN {special_insp} ELSE {policy.base_inspection} END"
+    haz = f"CASE WHEN is_special THEN {p} - ({special_insp}) ELSE {policy.base_hazard} END"
     plans = {
         "inspection_plan": insp,
         "hazard_plan": haz,
@@ -82,10 +75,10 @@ def with_targets(df: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataF
         "post_event_plan": _layer_target("post_event", policy),
         "real_time_plan": _layer_target("real_time", policy),
     }
-    out = df.withColumns({k: F.when(gated, 0).otherwise(v).cast("int")
+    gate = f"{p} <= {policy.gate_max_present_days}"
+    out = df.withColumns({k: F.expr(f"CAST(CASE WHEN {gate} THEN 0 ELSE {v} END AS INT)")
                           for k, v in plans.items()})
-    return out.withColumn("flagged_plan",
-                          (F.col("inspection_plan") + F.col("hazard_plan")).cast("int"))
+    return out.withColumn("flagged_plan", F.expr("CAST(inspection_plan + hazard_plan AS INT)"))
 
 
 def with_scores(df: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:

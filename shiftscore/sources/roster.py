@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftscore.functions.text import null_tokens_to_null, strip_ws
+from shiftscore.functions.text import null_tokens_to_null, strip_ws_sql
 
 FETCH_KEY = ("block", "fetched_at")
 
@@ -31,42 +31,49 @@ ID_HEADER = "NIK"
 def select_tabs(cells: DataFrame) -> DataFrame:
     """Per fetch, the right-most visible tab, else the right-most tab.
 
-    Columns: block, fetched_at, tab, tab_ord, all_hidden.
+    Columns: block, fetched_at, tab, tab_ord, all_hidden. One partial
+    aggregation over the grid lines, so no per-tab list is shuffled.
     """
-    tabs = cells.select(*FETCH_KEY, "tab", "tab_ord", "hidden").distinct()
     pick = F.max_by(F.struct("tab", "tab_ord", "hidden"),
                     F.struct((~F.col("hidden")).alias("visible"), F.col("tab_ord")))
-    return (tabs.groupBy(*FETCH_KEY).agg(pick.alias("_t"))
+    return (cells.groupBy(*FETCH_KEY).agg(pick.alias("_t"))
             .select(*FETCH_KEY, "_t.tab", "_t.tab_ord",
                     F.col("_t.hidden").alias("all_hidden")))
 
 
-def _clean_header_cells(cells: F.Column) -> F.Column:
-    return F.transform(F.slice(cells, 1, MAX_CELLS), lambda c: F.upper(strip_ws(c)))
+def _clean_header_cells(cells: str = "cells") -> F.Column:
+    return F.expr(f"transform(slice({cells}, 1, {MAX_CELLS}), "
+                  f"c -> upper({strip_ws_sql('c')}))")
 
 
-def selected_grids(cells: DataFrame) -> DataFrame:
-    """Lines of each fetch's selected tab, with the tab's line count and
-    header line (as a struct of ``row_ord`` and cleaned ``names``)."""
+def _missing(names: str) -> F.Column:
+    required = ", ".join(f"'{n}'" for n in REQUIRED_HEADER)
+    return F.expr(f"filter(array({required}), "
+                  f"r -> NOT coalesce(array_contains({names}, r), false))")
+
+
+def selected_grids(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines of each fetch's selected tab, and per readable tab (two lines
+    or more) its header line (``row_ord`` and cleaned ``names``, NULL when
+    no line has a NIK cell) and ``missing``, the required names it lacks.
+
+    Grid lines are unique per (block, fetched_at, tab, row_ord).
+    """
     chosen = select_tabs(cells).drop("all_hidden")
     lines = cells.join(chosen, [*FETCH_KEY, "tab", "tab_ord"], "left_semi")
-    is_header = F.exists(_clean_header_cells(F.col("cells")), lambda c: c == ID_HEADER)
+    is_header = F.expr(f"exists(transform(slice(cells, 1, {MAX_CELLS}), "
+                       f"c -> upper({strip_ws_sql('c')})), c -> c = '{ID_HEADER}')")
     header = F.min(F.when(is_header, F.struct(
-        F.col("row_ord"), _clean_header_cells(F.col("cells")).alias("names"))))
+        F.col("row_ord"), _clean_header_cells().alias("names"))))
     summary = (lines.groupBy(*FETCH_KEY, "tab")
-               .agg(F.count_distinct("row_ord").alias("n_lines"), header.alias("header")))
+               .agg(F.count(F.lit(1)).alias("n_lines"), header.alias("header"))
+               .where(F.col("n_lines") >= 2)
+               .withColumn("missing", _missing("header.names")))
     return lines, summary
 
 
 def header_summary(cells: DataFrame) -> DataFrame:
-    """Per fetch with a readable selected tab (two lines or more): tab,
-    header line and ``missing``, the required names the header lacks."""
-    _, summary = selected_grids(cells)
-    readable = summary.where(F.col("n_lines") >= 2)
-    names = F.col("header.names")
-    missing = F.filter(F.array(*[F.lit(n) for n in REQUIRED_HEADER]),
-                       lambda r: ~F.array_contains(names, r))
-    return readable.withColumn("missing", missing)
+    return selected_grids(cells)[1]
 
 
 def missing_header_columns(cells: DataFrame) -> DataFrame:
@@ -85,8 +92,7 @@ def grid_table(cells: DataFrame, fail_without_header: bool = True) -> DataFrame:
     without a header row raises an error naming the fetch. Also carries
     ``tab`` and ``complete`` (the header holds all required names).
     """
-    lines, _ = selected_grids(cells)
-    summary = header_summary(cells)
+    lines, summary = selected_grids(cells)
     if fail_without_header:
         header = F.when(F.col("header").isNotNull(), F.col("header")).otherwise(
             F.raise_error(F.concat(F.lit("roster tab without a NIK header row: "),
@@ -97,14 +103,13 @@ def grid_table(cells: DataFrame, fail_without_header: bool = True) -> DataFrame:
         summary = summary.withColumn("header", header)
     else:
         summary = summary.where(F.col("header").isNotNull())
-    positions = [F.array_position(F.col("header.names"), n).alias(f"_pos_{n}")
+    positions = [F.expr(f"array_position(header.names, '{n}')").alias(f"_pos_{n}")
                  for n in REQUIRED_HEADER]
     summary = summary.select(*FETCH_KEY, "tab", F.col("header.row_ord").alias("_header_ord"),
                              (F.size("missing") == 0).alias("complete"), *positions)
     joined = lines.join(summary, [*FETCH_KEY, "tab"], "inner").where(
         F.col("row_ord") > F.col("_header_ord"))
-    row = F.slice(F.col("cells"), 1, MAX_CELLS)
-    named = [F.when(F.col(f"_pos_{n}") > 0, F.get(row, F.col(f"_pos_{n}") - 1)).alias(n.lower())
+    named = [F.expr(f"CASE WHEN _pos_{n} > 0 THEN get(cells, _pos_{n} - 1) END").alias(n.lower())
              for n in REQUIRED_HEADER]
     return joined.select(*FETCH_KEY, "tab", "row_ord", "complete", *named)
 
