@@ -69,22 +69,18 @@ def finding_status_history(findings_rows: DataFrame) -> DataFrame:
 
     Rows are taken in (archive, member, line) order with copies removed; a
     period starts where the normalised status differs from the previous
-    row's (NULL is a value of its own). Windows run per key over that
-    key's rows only.
+    row's (NULL is a value of its own). The scan is range-partitioned, so a
+    key re-sent any number of times is spread over many tasks.
     """
+    from shiftscore.operators.sequence import change_points
     rows = (findings_rows.select(clean_key("task_id").alias("record_key"), *ORDER_COLUMNS,
-                                 norm_upper("status").alias("status"))
+                                 norm_upper("status").alias("status"),
+                                 archive_date("archive").alias("valid_from"))
             .where(F.col("record_key").isNotNull())
             .dropDuplicates(["record_key", *ORDER_COLUMNS]))
-    w = Window.partitionBy("record_key").orderBy(*ORDER_COLUMNS)
-    prev = F.lag("status").over(w)
-    first = F.row_number().over(w) == 1
-    starts = rows.withColumn("_start", first | ~prev.eqNullSafe(F.col("status"))).where("_start")
-    w2 = Window.partitionBy("record_key").orderBy(*ORDER_COLUMNS)
-    starts = starts.withColumn("valid_from", archive_date("archive"))
-    return starts.select(
-        "record_key", F.row_number().over(w2).cast("int").alias("seq"), "status",
-        "valid_from", F.lead("valid_from").over(w2).alias("valid_to"))
+    changes = change_points(rows, "record_key", ORDER_COLUMNS, "status", "valid_from")
+    return changes.select("record_key", "seq", "status", "valid_from",
+                          F.col("next_carry").alias("valid_to"))
 
 
 def overdue_daily_trend(findings_rows: DataFrame, first_day: dt.date,
