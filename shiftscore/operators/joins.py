@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # Largest estimated size of a side that is copied to every executor.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Largest estimated input that one task may order on its own; above it,
+# global orderings use their distributed, range-partitioned form.
+SINGLE_TASK_BYTES = 32 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -21,3 +24,10 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     shuffle join, which adaptive execution may still turn into a broadcast
     from the actual size measured at run time)."""
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+
+
+def fits_one_task(df: DataFrame, max_bytes: int = SINGLE_TASK_BYTES) -> bool:
+    """True when the optimizer's size estimate of ``df`` is at most
+    ``max_bytes`` (metadata only; the estimate of scans, filters and
+    projections never undercounts their input)."""
+    return estimated_bytes(df) <= max_bytes

@@ -16,17 +16,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftscore.operators.joins import SINGLE_TASK_BYTES, fits_one_task
 from shiftscore.session import cut_lineage
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
+                max_single_task_bytes: int = SINGLE_TASK_BYTES) -> DataFrame:
     """Add a 1-based, gap-free rank over the whole frame in ``order``.
 
     ``order`` must be a total order (end with unique columns) for the rank
-    to be deterministic.
+    to be deterministic. Inputs estimated to fit one task are ranked with
+    a plain window; larger ones with the distributed form.
     """
+    if fits_one_task(df, max_single_task_bytes):
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     sorted_rows = (df.orderBy(*order)
                    .withColumn("_part", F.spark_partition_id())
                    .withColumn("_mid", F.monotonically_increasing_id()))

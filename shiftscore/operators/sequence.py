@@ -19,18 +19,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftscore.operators.joins import SINGLE_TASK_BYTES, fits_one_task
 from shiftscore.session import cut_lineage
 
 
+def _change_points_by_key(rows: DataFrame, key: str, order: Sequence[str], value: str,
+                          carry: str) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(*order)
+    starts = rows.withColumn("_first", F.row_number().over(w) == 1).withColumn(
+        "_lag", F.lag(value).over(w)).where(
+        F.col("_first") | ~F.col("_lag").eqNullSafe(F.col(value)))
+    return starts.select(key, *order, value, carry,
+                         F.row_number().over(w).cast("int").alias("seq"),
+                         F.lead(carry).over(w).alias("next_carry"))
+
+
 def change_points(rows: DataFrame, key: str, order: Sequence[str], value: str,
-                  carry: str, partitions: int | None = None) -> DataFrame:
+                  carry: str, partitions: int | None = None,
+                  max_single_task_bytes: int = SINGLE_TASK_BYTES) -> DataFrame:
     """Rows where ``value`` differs from the previous row of the same key
     (NULL equals NULL; a key's first row always counts).
 
     Returns ``key``, the order columns, ``value``, ``carry``, ``seq`` (1-based
     per key) and ``next_carry``, the ``carry`` of the key's next change
     point (NULL for the last). ``rows`` must be unique on (key, order).
+    Inputs estimated to fit one task use a plain window per key.
     """
+    if fits_one_task(rows, max_single_task_bytes):
+        return _change_points_by_key(rows, key, order, value, carry)
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [key, *order]
@@ -58,8 +74,8 @@ def change_points(rows: DataFrame, key: str, order: Sequence[str], value: str,
     is_start = (F.col("_first_local") & ~F.coalesce(continues, F.lit(False))) | (
         ~(F.col("_first_local") & ~F.coalesce(continues, F.lit(False)))
         & ~prev_value.eqNullSafe(F.col(value)))
+    # Everything below is a deterministic function of the checkpointed rows.
     starts = marked.where(is_start).select("_pid", *sort_cols, value, carry)
-    starts = cut_lineage(starts)
 
     # Change points per partition: counts and first carry of its first and
     # last key, to number and link them across partitions.

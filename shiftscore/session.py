@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +62,14 @@ def output_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder
+    and continue from it.
+
+    One write job, readable by every executor, so later stages neither
+    recompute the lineage nor depend on executors that may be lost.
+    Callers keep any partition numbers they need as columns.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "materialized", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -43,7 +43,7 @@ def test_daily_run_restarts_to_the_same_outbox(spark, sf0001):
 def test_global_rank_matches_single_window(spark):
     df = spark.range(0, 5000, numPartitions=7).select(
         (F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 13).alias("g"))
-    got = global_rank(df, [F.asc("g"), F.desc("k")]).select("k", "rank")
+    got = global_rank(df, [F.asc("g"), F.desc("k")], max_single_task_bytes=0).select("k", "rank")
     want = df.select("k", F.row_number().over(Window.orderBy(F.asc("g"), F.desc("k"))).alias("rank"))
     assert sorted(got.collect()) == sorted(want.collect())
 

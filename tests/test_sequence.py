@@ -24,9 +24,9 @@ def brute_force(rows):
     return sorted(result, key=lambda r: (r[0], r[1]))
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 11])
+@pytest.mark.parametrize("partitions", [None, 1, 3, 11])
 def test_hot_key_split_over_partitions(spark, partitions):
-    rnd = random.Random(partitions)
+    rnd = random.Random(partitions or 0)
     rows = []
     # One key holds most rows, with long runs and NULL values; a few small keys around it.
     for i in range(1500):
@@ -36,6 +36,10 @@ def test_hot_key_split_over_partitions(spark, partitions):
         for i in range(rnd.randint(1, 30)):
             rows.append((k, i, rnd.choice(["X", "Y"]), f"{k}{i}"))
     df = spark.createDataFrame(rows, "k string, o int, v string, c string")
-    got = change_points(df, "k", ["o"], "v", "c", partitions=partitions)
+    if partitions is None:
+        got = change_points(df, "k", ["o"], "v", "c")  # one task: window per key
+    else:
+        got = change_points(df, "k", ["o"], "v", "c", partitions=partitions,
+                            max_single_task_bytes=0)
     got = sorted((r.k, r.o, r.v, r.c, r.seq, r.next_carry) for r in got.collect())
     assert got == brute_force(rows)
