@@ -16,8 +16,8 @@ def rdiv(a: str, b: str) -> Column:
     return F.expr(f"CAST((2 * ({a}) + ({b})) DIV (2 * ({b})) AS INT)")
 
 
-def capped_achievement(plan: str, actual: str) -> Column:
-    """0 when there is no plan, else ``min(100, rdiv(100 * actual, plan))``."""
+def capped_achievement(plan: str, actual: str, cap: int = 100) -> Column:
+    """0 when there is no plan, else ``min(cap, rdiv(100 * actual, plan))``."""
     return F.expr(
         f"CAST(CASE WHEN ({plan}) IS NULL OR ({plan}) = 0 THEN 0 "
-        f"ELSE LEAST(100, (2 * 100 * ({actual}) + ({plan})) DIV (2 * ({plan}))) END AS INT)")
+        f"ELSE LEAST({int(cap)}, (2 * 100 * ({actual}) + ({plan})) DIV (2 * ({plan}))) END AS INT)")

@@ -71,7 +71,10 @@ def with_reporter_history(keys: DataFrame) -> DataFrame:
     return out.withColumn("prior_rate", (F.col("prior_overdue") + 1) / (F.col("prior_keys") + 2))
 
 
-def risk_pipeline(seed: int = 7) -> Pipeline:
+def risk_pipeline() -> Pipeline:
+    """Category indexing and one-hot encoding, mean imputation of missing
+    numbers, then a regularised logistic regression. Training is
+    deterministic: the same rows give the same model and risks."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
                 for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
@@ -82,7 +85,6 @@ def risk_pipeline(seed: int = 7) -> Pipeline:
         outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                                regParam=0.01, elasticNetParam=0.0)
-    del seed
     return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
 
 

@@ -8,7 +8,7 @@ column arithmetic on integers inside one projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftscore.functions.scores import capped_achievement
@@ -87,8 +87,7 @@ def with_scores(df: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFr
     The total is the half-up mean of the already rounded and capped core
     scores whose plan is above zero; NULL when none has a plan.
     """
-    del policy
-    out = df.withColumns({f"{i}_ach": capped_achievement(f"{i}_plan", f"{i}_actual")
+    out = df.withColumns({f"{i}_ach": capped_achievement(f"{i}_plan", f"{i}_actual", policy.cap)
                           for i in INDICATORS})
     n_active = " + ".join(f"CASE WHEN {i}_plan > 0 THEN 1 ELSE 0 END" for i in CORE_INDICATORS)
     total = " + ".join(f"CASE WHEN {i}_plan > 0 THEN {i}_ach ELSE 0 END" for i in CORE_INDICATORS)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shiftscore.operators import report as rp
 from shiftscore.plans.params import DEFAULT_RUN, RunParameters
