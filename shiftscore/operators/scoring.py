@@ -108,3 +108,14 @@ def score(scored_roster: DataFrame, counts: DataFrame,
 
 def scorecard_projection(scored: DataFrame) -> DataFrame:
     return scored.select(*SCORECARD_COLUMNS)
+
+
+def shortfalls(scored: DataFrame) -> DataFrame:
+    """Per scored row and indicator still below its target: plan, actual
+    and how many activities remain. Rows at or above target are left out."""
+    cells = F.inline(F.array(*[F.struct(
+        F.lit(i).alias("indicator"), F.col(f"{i}_plan").alias("plan"),
+        F.col(f"{i}_actual").alias("actual")) for i in INDICATORS]))
+    out = scored.select("week_key", "person_id", "block", "department", cells)
+    return (out.where(F.col("plan") > F.col("actual"))
+            .withColumn("remaining", (F.col("plan") - F.col("actual")).cast("bigint")))

@@ -155,3 +155,12 @@ def department_week_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_people"), F.count(t).alias("n_scored"),
         F.avg(t).alias("mean_total"), F.count_if(t >= 100).alias("n_green"),
         F.count_if(t < 75).alias("n_red"))
+
+
+def weekly_shortfall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each scored supervisor still has to do this week: every
+    indicator whose actual is below its plan, with the remaining count."""
+    from shiftscore.operators.scoring import shortfalls
+    return shortfalls(_scored_week(spark, base_dir)).select(
+        "week_key", "person_id", "block", "department", "indicator", "plan", "actual",
+        "remaining")

@@ -40,7 +40,7 @@ _NEEDS = {
     "flagged_target": _WEEK, "composite_score": _WEEK, "capped_achievement": _WEEK,
     "report_projection": _WEEK, "report_order": _WEEK, "department_top_n": _WEEK,
     "report_departments": _WEEK, "achievement_band": _WEEK, "percent_format": _WEEK,
-    "percent_parse": _WEEK, "report_cells": _WEEK,
+    "percent_parse": _WEEK, "report_cells": _WEEK, "weekly_shortfall": _WEEK,
     "localized_caption": _REPORT, "delivery_manifest": _REPORT, "daily_run": _REPORT,
     "department_reports": _REPORT,
     "scorecard_all_weeks": _ALL_WEEKS, "score_week_over_week": _ALL_WEEKS,
