@@ -91,13 +91,7 @@ def _as_int(text: F.Column) -> F.Column:
     return F.when(number == F.floor(number), number).try_cast("int")
 
 
-def export_change_rows(records: DataFrame, batch: int) -> DataFrame:
-    """Data records of every member as change rows (see ``merge``).
-
-    Empty fields read as NULL, date parts as integers (other text NULL).
-    Oak members with an observer-role column keep only observer rows;
-    rows whose key cleans to NULL are dropped (the blank-key filter).
-    """
+def _mapped(records: DataFrame, batch: int) -> DataFrame:
     rows = member_names(records.where(F.col("row_ord") > 0))
     key_pos = (F.when(F.col("dataset") == "findings", _position(KEY_LABELS["findings"]))
                .when(F.col("dataset") == "oak", _position(KEY_LABELS["oak"]))
@@ -110,7 +104,31 @@ def export_change_rows(records: DataFrame, batch: int) -> DataFrame:
         value = _value(pos)
         cols += [_as_int(value).alias(c) if c in DATE_PART_COLUMNS else value.alias(c),
                  (pos > 0).alias(has(c))]
-    out = rows.select(*cols)
+    return rows.select(*cols)
+
+
+def export_rejects(records: DataFrame) -> DataFrame:
+    """Archive rows that cannot load cleanly, with their reasons in the
+    order bad_key, bad_time, bad_due (as for the landed rows)."""
+    from shiftscore.functions.time import event_time
+    from shiftscore.operators.ageing import bad_due_text
+    rows = _mapped(records, 0)
+    reasons = F.array_compact(F.array(
+        F.when(F.col("record_key").isNull(), F.lit("bad_key")),
+        F.when(event_time().isNull(), F.lit("bad_time")),
+        F.when((F.col("dataset") == "findings") & bad_due_text(), F.lit("bad_due"))))
+    return (rows.select("dataset", "archive", "member", "row_ord", reasons.alias("reasons"))
+            .where(F.size("reasons") > 0))
+
+
+def export_change_rows(records: DataFrame, batch: int) -> DataFrame:
+    """Data records of every member as change rows (see ``merge``).
+
+    Empty fields read as NULL, date parts as integers (other text NULL).
+    Oak members with an observer-role column keep only observer rows;
+    rows whose key cleans to NULL are dropped (the blank-key filter).
+    """
+    out = _mapped(records, batch)
     observer_only = (F.col("dataset") == "oak") & F.col(has("role"))
     out = out.where(~observer_only | (F.upper(F.col("role")) == "OBSERVER"))
     return out.where(F.col("record_key").isNotNull())

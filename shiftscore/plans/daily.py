@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shiftscore.operators import ageing, clean, report
 from shiftscore.operators import facts as fx
 from shiftscore.operators.activity import weekly_counts
-from shiftscore.operators.exports import export_change_rows
+from shiftscore.operators.exports import export_change_rows, export_rejects
 from shiftscore.operators.merge import change_rows, merge_changes, upsert_facts
 from shiftscore.operators.roster import roster_rows, with_layer
 from shiftscore.operators.scoring import SCORECARD_COLUMNS, score
@@ -34,6 +34,7 @@ from shiftscore.policy import DEFAULT_POLICY, ScoringPolicy
 from shiftscore.session import output_root
 from shiftscore.sources import archives as ar
 from shiftscore.sources import storage
+from shiftscore.sources.roster import missing_header_columns
 from shiftscore.sources.config import active_week
 from shiftscore.sources.tables import LANDED_TABLES, read_table
 
@@ -72,7 +73,9 @@ def daily_run(spark: SparkSession, base_dir: str, run: RunParameters = DEFAULT_R
                                 lambda: upsert_facts(None, staging1), ["dataset"])
 
     # Archives on top: the same staging, promoted with sticky week keys.
-    records = ar.member_records(ar.archive_members(read_table(spark, base_dir, "export_archives")))
+    # Decode every archive once; the records feed dialects, staging and rejects.
+    records = storage.write_once(spark, path("member_records"), lambda: ar.member_records(
+        ar.archive_members(read_table(spark, base_dir, "export_archives"))))
     storage.write_once(spark, path("member_dialects"), lambda: ar.dialect_summary(records))
     archive_changes = export_change_rows(records, batch=2)
     staging = storage.write_once(spark, path("staging"), lambda: merge_changes(
@@ -86,10 +89,14 @@ def daily_run(spark: SparkSession, base_dir: str, run: RunParameters = DEFAULT_R
                               "reporter_company", "description", "photo")
     facts = facts.join(detail, ["dataset", "record_key"], "left")
 
-    storage.write_once(spark, path("rejects"), lambda: clean.load_rejects(spark, base_dir))
+    storage.write_once(spark, path("rejects"), lambda: clean.load_rejects(spark, base_dir)
+                       .unionByName(export_rejects(records)))
 
-    roster = storage.write_once(spark, path("roster"), lambda: roster_rows(
-        read_table(spark, base_dir, "roster_cells")), ["week_start"])
+    cells = read_table(spark, base_dir, "roster_cells")
+    storage.write_once(spark, path("roster_header_errors"),
+                       lambda: missing_header_columns(cells))
+    roster = storage.write_once(spark, path("roster"), lambda: roster_rows(cells),
+                                ["week_start"])
 
     def scorecard() -> DataFrame:
         scored = with_layer(roster.where(F.col("week_start") == F.lit(week.week_start)))

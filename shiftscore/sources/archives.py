@@ -97,7 +97,8 @@ def _parse_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         ("fields", pa.list_(pa.string()))])
     for batch in batches:
         cols = {k: batch.column(k).to_pylist()
-                for k in ("archive", "member", "member_ord", "content")}
+                for k in ("archive", "member", "member_ord", "content",
+                          "delimiter_override", "encoding_override")}
         out = {name: [] for name in schema.names}
 
         def emit(i, delimiter, encoding, header, row_ord, fields):
@@ -111,7 +112,12 @@ def _parse_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             out["fields"].append(fields)
 
         for i, data in enumerate(cols["content"]):
-            delimiter, encoding, text, header = detect_dialect(data)
+            forced_delimiter = cols["delimiter_override"][i]
+            forced_encoding = cols["encoding_override"][i]
+            delimiter, encoding, text, header = detect_dialect(
+                data,
+                (forced_delimiter,) if forced_delimiter else DELIMITERS,
+                (forced_encoding,) if forced_encoding else ENCODINGS)
             # Row 0 describes the member itself, so members without data
             # rows (or without a usable dialect) are still reported.
             emit(i, delimiter, encoding, header, 0, None)
@@ -128,14 +134,25 @@ def _parse_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
-def member_records(members: DataFrame) -> DataFrame:
+def member_records(members: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
     """Decoded CSV records of every member, with its detected dialect.
 
     ``row_ord`` 0 is the member's own row (header only); data records are
-    numbered from 1 in file order, blank lines skipped.
+    numbered from 1 in file order, blank lines skipped. ``overrides``
+    (archive, member, delimiter, encoding; NULL keeps detection) fixes the
+    dialect of chosen members; it is one row per overridden member.
     """
-    return members.select("archive", "member", "member_ord", "content").mapInArrow(
-        _parse_members, RECORD_SCHEMA)
+    members = members.select("archive", "member", "member_ord", "content")
+    if overrides is None:
+        members = members.withColumn("delimiter_override", F.lit(None).cast("string")) \
+            .withColumn("encoding_override", F.lit(None).cast("string"))
+    else:
+        members = members.join(
+            overrides.select("archive", "member",
+                             F.col("delimiter").alias("delimiter_override"),
+                             F.col("encoding").alias("encoding_override")),
+            ["archive", "member"], "left")
+    return members.mapInArrow(_parse_members, RECORD_SCHEMA)
 
 
 def clean_header_name(raw: Column | str) -> Column:

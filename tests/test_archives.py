@@ -201,3 +201,19 @@ def _changes(spark, rows):
         part = df.select(*cols)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def test_dialect_override(spark):
+    # Made-up member whose comma header would win detection; the override
+    # forces semicolons.
+    data = "a,b;c\n1,2;3\n".encode()
+    archives = spark.createDataFrame([("Y_CAR_20250106.zip", _zip([("f.csv", data)]))],
+                                     "archive string, content binary")
+    members = ar.archive_members(archives)
+    detected = ar.dialect_summary(ar.member_records(members)).first()
+    assert detected.delimiter == ","
+    overrides = spark.createDataFrame([("Y_CAR_20250106.zip", "f.csv", ";", None)],
+                                      "archive string, member string, delimiter string, "
+                                      "encoding string")
+    forced = ar.dialect_summary(ar.member_records(members, overrides)).first()
+    assert (forced.delimiter, forced.encoding, forced.n_columns) == (";", "utf-8", 2)
