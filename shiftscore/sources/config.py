@@ -27,17 +27,18 @@ class ActiveWeek:
 def week_config_row(config: DataFrame, active_id: int = 1) -> DataFrame:
     """The active configuration row; fails when it is missing.
 
-    The check runs inside the query, so the DataFrame itself raises when
-    evaluated on a table without the row, and never returns zero rows.
+    One aggregation picks the row with ``id = active_id`` and raises inside
+    the query when there is none, so the result is never empty.
     """
-    active = config.where(F.col("id") == active_id)
-    marker = config.agg(F.max(F.when(F.col("id") == active_id, F.lit(1))).alias("_has"))
-    checked = marker.select(F.when(F.col("_has").isNotNull(), F.lit(True)).otherwise(
-        F.raise_error(F.lit(f"week_config has no row with id {active_id}")).cast("boolean")
-    ).alias("_ok"))
-    return (active.crossJoin(F.broadcast(checked)).where(F.col("_ok"))
-            .select(*[F.col(c).cast("timestamp_ntz").alias(c) if c.endswith(("_ts", "_at"))
-                      else F.col(c) for c in WEEK_CONFIG_COLUMNS]))
+    cols = [F.col(c).cast("timestamp_ntz").alias(c) if c.endswith(("_ts", "_at")) else F.col(c)
+            for c in WEEK_CONFIG_COLUMNS]
+    is_active = F.col("id") == active_id
+    picked = config.agg(F.max_by(F.struct(*cols), F.when(is_active, F.lit(1))).alias("_row"),
+                        F.count_if(is_active).alias("_n"))
+    row_type = picked.schema["_row"].dataType.simpleString()
+    missing = F.raise_error(F.lit(f"week_config has no row with id {active_id}")).cast(row_type)
+    return picked.select(F.when(F.col("_n") > 0, F.col("_row")).otherwise(missing)
+                         .alias("_row")).select("_row.*")
 
 
 def active_week(spark: SparkSession, base_dir: str, active_id: int = 1) -> ActiveWeek:
