@@ -41,7 +41,7 @@ def first_versions(finding_rows: DataFrame) -> DataFrame:
         F.datediff(parse_due_date("due_text"), F.to_date(event_time())).alias("due_gap_days"),
         F.weekday(event_time()).alias("event_weekday"))
     first = F.min_by(values, F.struct(*[F.col(c) for c in ORDER_COLUMNS]))
-    overdue = F.max((norm_upper("status") == "OVERDUE").cast("int"))
+    overdue = F.max(F.coalesce(norm_upper("status") == "OVERDUE", F.lit(False)).cast("int"))
     overdue_day = F.min(F.when(norm_upper("status") == "OVERDUE", archive_date("archive")))
     return (rows.groupBy("record_key")
             .agg(first.alias("_f"), overdue.alias("label"), overdue_day.alias("overdue_day"))

@@ -78,3 +78,13 @@ def test_risk_model_beats_chance_on_later_findings(spark, sf001):
     scored = risk.score(model, prepared, analysis.RISK_CUTOFF)
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(scored)
     assert auc >= 0.6
+
+
+def test_risk_model_runs_on_odd_rows(spark, odd):
+    from shiftscore.operators import risk
+    from shiftscore.sources.tables import read_table
+    prepared = risk.prepare(read_table(spark, odd, "finding_rows"))
+    assert prepared.where("label IS NULL").count() == 0
+    scored = risk.score(risk.train(prepared, analysis.RISK_CUTOFF), prepared,
+                        analysis.RISK_CUTOFF)
+    assert scored.where("risk < 0 OR risk > 1 OR risk IS NULL").count() == 0
