@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Arrow is used only to hand archives and CSV members to the decoders;
+    # one row can be a whole archive, so keep input batches small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
     "spark.ui.enabled": "false",
 }
 

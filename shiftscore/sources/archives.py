@@ -48,25 +48,28 @@ def route_dataset(archive: Column | str) -> Column:
             .otherwise("findings"))
 
 
+_MEMBER_ARROW = pa.schema([
+    ("archive", pa.string()), ("member", pa.string()), ("member_ord", pa.int32()),
+    ("n_bytes", pa.int64()), ("content", pa.binary())])
+
+
 def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield the CSV members of each archive, one output batch per member,
+    so a task holds at most one archive and one member in memory."""
     for batch in batches:
-        out = {"archive": [], "member": [], "member_ord": [], "n_bytes": [], "content": []}
-        names = batch.column("archive").to_pylist()
-        blobs = batch.column("content").to_pylist()
-        for archive, blob in zip(names, blobs):
-            with zipfile.ZipFile(io.BytesIO(blob)) as zf:
+        names = batch.column("archive")
+        blobs = batch.column("content")
+        for i in range(batch.num_rows):
+            archive = names[i].as_py()
+            with zipfile.ZipFile(io.BytesIO(blobs[i].as_py())) as zf:
                 for ordinal, info in enumerate(zf.infolist(), start=1):
                     if info.is_dir() or not info.filename.lower().endswith(".csv"):
                         continue
                     data = zf.read(info)
-                    out["archive"].append(archive)
-                    out["member"].append(info.filename)
-                    out["member_ord"].append(ordinal)
-                    out["n_bytes"].append(len(data))
-                    out["content"].append(data)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("archive", pa.string()), ("member", pa.string()), ("member_ord", pa.int32()),
-            ("n_bytes", pa.int64()), ("content", pa.binary())]))
+                    yield pa.RecordBatch.from_pydict(
+                        {"archive": [archive], "member": [info.filename],
+                         "member_ord": [ordinal], "n_bytes": [len(data)], "content": [data]},
+                        schema=_MEMBER_ARROW)
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
@@ -89,49 +92,58 @@ def detect_dialect(data: bytes, delimiters=DELIMITERS, encodings=ENCODINGS):
     return None, None, None, None
 
 
+# Data records per output batch of the CSV decoder.
+RECORDS_PER_BATCH = 10_000
+
+_RECORD_ARROW = pa.schema([
+    ("archive", pa.string()), ("member", pa.string()), ("member_ord", pa.int32()),
+    ("delimiter", pa.string()), ("encoding", pa.string()),
+    ("header", pa.list_(pa.string())), ("row_ord", pa.int64()),
+    ("fields", pa.list_(pa.string()))])
+
+
 def _parse_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([
-        ("archive", pa.string()), ("member", pa.string()), ("member_ord", pa.int32()),
-        ("delimiter", pa.string()), ("encoding", pa.string()),
-        ("header", pa.list_(pa.string())), ("row_ord", pa.int64()),
-        ("fields", pa.list_(pa.string()))])
+    """Decode each member and yield its records in bounded output batches."""
     for batch in batches:
-        cols = {k: batch.column(k).to_pylist()
-                for k in ("archive", "member", "member_ord", "content",
-                          "delimiter_override", "encoding_override")}
-        out = {name: [] for name in schema.names}
-
-        def emit(i, delimiter, encoding, header, row_ord, fields):
-            out["archive"].append(cols["archive"][i])
-            out["member"].append(cols["member"][i])
-            out["member_ord"].append(cols["member_ord"][i])
-            out["delimiter"].append(delimiter)
-            out["encoding"].append(encoding)
-            out["header"].append(header)
-            out["row_ord"].append(row_ord)
-            out["fields"].append(fields)
-
-        for i, data in enumerate(cols["content"]):
-            forced_delimiter = cols["delimiter_override"][i]
-            forced_encoding = cols["encoding_override"][i]
+        cols = {k: batch.column(k) for k in ("archive", "member", "member_ord", "content",
+                                            "delimiter_override", "encoding_override")}
+        for i in range(batch.num_rows):
+            archive, member = cols["archive"][i].as_py(), cols["member"][i].as_py()
+            member_ord = cols["member_ord"][i].as_py()
+            forced_delimiter = cols["delimiter_override"][i].as_py()
+            forced_encoding = cols["encoding_override"][i].as_py()
             delimiter, encoding, text, header = detect_dialect(
-                data,
+                cols["content"][i].as_py(),
                 (forced_delimiter,) if forced_delimiter else DELIMITERS,
                 (forced_encoding,) if forced_encoding else ENCODINGS)
             # Row 0 describes the member itself, so members without data
             # rows (or without a usable dialect) are still reported.
-            emit(i, delimiter, encoding, header, 0, None)
-            if text is None:
-                continue
-            reader = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)
-            next(reader, None)
-            row_ord = 0
-            for record in reader:
-                if not record:
-                    continue
-                row_ord += 1
-                emit(i, delimiter, encoding, header, row_ord, record)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+            out = {"row_ord": [0], "fields": [None]}
+            if text is not None:
+                reader = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)
+                next(reader, None)
+                row_ord = 0
+                for record in reader:
+                    if not record:
+                        continue
+                    row_ord += 1
+                    out["row_ord"].append(row_ord)
+                    out["fields"].append(record)
+                    if len(out["row_ord"]) >= RECORDS_PER_BATCH:
+                        yield _records_batch(archive, member, member_ord, delimiter,
+                                             encoding, header, out)
+                        out = {"row_ord": [], "fields": []}
+            if out["row_ord"]:
+                yield _records_batch(archive, member, member_ord, delimiter, encoding,
+                                     header, out)
+
+
+def _records_batch(archive, member, member_ord, delimiter, encoding, header, out):
+    n = len(out["row_ord"])
+    return pa.RecordBatch.from_pydict({
+        "archive": [archive] * n, "member": [member] * n, "member_ord": [member_ord] * n,
+        "delimiter": [delimiter] * n, "encoding": [encoding] * n, "header": [header] * n,
+        "row_ord": out["row_ord"], "fields": out["fields"]}, schema=_RECORD_ARROW)
 
 
 def member_records(members: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
