@@ -156,9 +156,9 @@ def load_facts(spark: SparkSession, base_dir: str,
     return facts
 
 
-def fact_projection(facts: DataFrame) -> DataFrame:
-    """The published fact columns, in order."""
+def fact_projection(facts: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The published fact columns, in order, then any ``extra`` columns."""
     cols = []
     for c in FACT_COLUMNS:
         cols.append(F.col(c) if c in facts.columns else F.lit(None).cast("string").alias(c))
-    return facts.select(*cols)
+    return facts.select(*cols, *extra)

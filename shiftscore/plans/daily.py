@@ -84,10 +84,8 @@ def daily_run(spark: SparkSession, base_dir: str, run: RunParameters = DEFAULT_R
     touched = staging.where(F.col("batch_id") == run.batch_id + "_archives")
     facts_raw = storage.write_once(spark, path("facts"), lambda: upsert_facts(facts1, touched),
                                    ["dataset", "week_key"])
-    facts = staged_facts(facts_raw, lookup)
-    detail = facts_raw.select("dataset", "record_key", "owner", "created_text", "reporter",
-                              "reporter_company", "description", "photo")
-    facts = facts.join(detail, ["dataset", "record_key"], "left")
+    facts = staged_facts(facts_raw, lookup, extra=(
+        "owner", "created_text", "reporter", "reporter_company", "description", "photo"))
 
     storage.write_once(spark, path("rejects"), lambda: clean.load_rejects(spark, base_dir)
                        .unionByName(export_rejects(records)))
@@ -136,3 +134,13 @@ def publish_views(spark: SparkSession, base_dir: str,
                                           F.col("count").alias("n_rows"))
             .unionByName(watch.groupBy().count().select(
                 F.lit(WATCHLIST_VIEW).alias("view"), F.col("count").alias("n_rows"))))
+
+
+def published_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
+    """A table of the newest published daily run (never a run still being
+    written), such as ``scorecard``, ``watchlist`` or ``outbox``."""
+    root = root or output_root(spark)
+    run_dir = storage.published_run(spark, root)
+    if run_dir is None:
+        raise LookupError(f"no published run below {root}")
+    return spark.read.parquet(os.path.join(run_dir, name))

@@ -44,14 +44,16 @@ def key_alias(spark: SparkSession, base_dir: str) -> DataFrame:
     return key_alias_summary(_records(spark, base_dir))
 
 
-def staged_facts(staged: DataFrame, lookup: DataFrame | None, week_key: bool = True) -> DataFrame:
-    """Derive the published fact columns from staged values."""
+def staged_facts(staged: DataFrame, lookup: DataFrame | None, week_key: bool = True,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
+    """Derive the published fact columns (plus ``extra`` staged columns)
+    from staged values."""
     out = staged.withColumn("event_ts", event_time())
     if week_key and "week_key" not in out.columns:
         out = out.withColumn("week_key", iso_week_key("event_ts"))
     if lookup is not None:
         out = fx.with_flag(out, lookup)
-    return fx.fact_projection(out)
+    return fx.fact_projection(out, extra)
 
 
 def daily_export_load(spark: SparkSession, base_dir: str,

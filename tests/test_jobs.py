@@ -38,6 +38,8 @@ def test_daily_run_restarts_to_the_same_outbox(spark, sf0001):
     assert first == as_bag(reports.delivery_manifest(spark, sf0001).collect())
     assert as_bag(daily_run(spark, sf0001, root=root).collect()) == first
     assert spark.table("scorecard").count() > 0
+    from shiftscore.plans.daily import published_table
+    assert as_bag(published_table(spark, "outbox", root).collect()) == first
 
 
 def test_global_rank_matches_single_window(spark):
