@@ -53,6 +53,7 @@ def keep_last_in_member(rows: DataFrame) -> DataFrame:
 
 
 def dedup_keep_last(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-file keep-last summary of all four datasets."""
     parts = [keep_last_in_member(keyed_rows(landed_rows(spark, base_dir, ds, ["role"]), ds))
              for ds in DATASETS]
     out = parts[0]
@@ -85,6 +86,7 @@ def reject_reasons(rows: DataFrame) -> DataFrame:
 
 
 def load_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected landed rows of all four datasets."""
     parts = [reject_reasons(landed_rows(spark, base_dir, ds, ["due_text"])) for ds in DATASETS]
     out = parts[0]
     for p in parts[1:]:

@@ -89,6 +89,7 @@ def risk_pipeline() -> Pipeline:
 
 
 def prepare(finding_rows: DataFrame) -> DataFrame:
+    """First-version features, reporter history and label of every finding key."""
     keys = with_reporter_history(first_versions(finding_rows))
     # Spark ML cannot name a category after an empty text.
     keys = keys.withColumns({c: F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit("NONE"))
@@ -97,10 +98,12 @@ def prepare(finding_rows: DataFrame) -> DataFrame:
 
 
 def train(prepared: DataFrame, cutoff: dt.date) -> PipelineModel:
+    """Fit the risk pipeline on keys first exported before ``cutoff``."""
     return risk_pipeline().fit(prepared.where(F.col("first_day") < F.lit(cutoff)))
 
 
 def score(model: PipelineModel, prepared: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Risk of open keys first exported on or after ``cutoff`` (with their label)."""
     todo = prepared.where((F.col("first_day") >= F.lit(cutoff))
                           & F.col("first_status").isin(*SCORED_STATUSES))
     scored = model.transform(todo)

@@ -25,22 +25,27 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def archive_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CSV members of every delivered archive."""
     return ar.archive_members(_archives(spark, base_dir))
 
 
 def dataset_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dataset each archive feeds."""
     return _archives(spark, base_dir).select("archive", ar.route_dataset("archive").alias("dataset"))
 
 
 def csv_dialect_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detected delimiter and encoding of each member, with counts."""
     return ar.dialect_summary(_records(spark, base_dir))
 
 
 def header_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header fields of each member, raw and cleaned."""
     return ar.header_fields(_records(spark, base_dir))
 
 
 def key_alias(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key column of each findings member and whether it was renamed."""
     return key_alias_summary(_records(spark, base_dir))
 
 

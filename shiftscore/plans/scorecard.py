@@ -18,10 +18,12 @@ SCORECARD_VIEW = "scorecard"
 
 
 def all_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyed facts of all four datasets."""
     return fx.load_facts(spark, base_dir)
 
 
 def roster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weekly roster."""
     return roster_rows(read_table(spark, base_dir, "roster_cells"))
 
 
@@ -88,6 +90,7 @@ def active_week_scope(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def roster_actuals_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The configured week's eight counts on each scored roster row."""
     return _scored_week(spark, base_dir).select(
         "person_id", "block", *[f"{c}_actual" for c in (
             "inspection", "hazard", "flagged", "oak", "observation", "coaching",
@@ -96,6 +99,7 @@ def roster_actuals_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attendance_gate(spark: SparkSession, base_dir: str,
                     policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Present days and whether low attendance zeroes the targets."""
     week = active_week(spark, base_dir)
     return scored_roster(spark, base_dir, week).select(
         "person_id", "block", "present_days",
@@ -103,21 +107,25 @@ def attendance_gate(spark: SparkSession, base_dir: str,
 
 
 def proportional_target_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inspection and hazard targets of each scored row."""
     return _scored_week(spark, base_dir).select(
         "person_id", "block", "is_special", "inspection_plan", "hazard_plan")
 
 
 def layer_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Oak, observation and coaching targets of each scored row."""
     return _scored_week(spark, base_dir).select(
         "person_id", "block", "layer_num", "oak_plan", "observation_plan", "coaching_plan")
 
 
 def mode_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Post-event and real-time targets of each scored row."""
     return _scored_week(spark, base_dir).select(
         "person_id", "block", "layer_num", "post_event_plan", "real_time_plan")
 
 
 def flagged_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagged-finding target of each scored row."""
     return _scored_week(spark, base_dir).select("person_id", "block", "flagged_plan")
 
 
@@ -133,6 +141,7 @@ def capped_achievement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def composite_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active core indicators and the composite total of each scored row."""
     return _scored_week(spark, base_dir).select("person_id", "block", "n_active", "total_ach")
 
 
@@ -149,6 +158,7 @@ def score_week_over_week(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def department_week_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Head count, scored count, mean total and bands per department and week."""
     card = scorecard_all_weeks(spark, base_dir)
     t = F.col("total_ach")
     return card.groupBy("week_key", "department").agg(
