@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shiftscore.functions.time import as_timestamp_ntz, event_time, iso_week_key
 from shiftscore.operators.facts import DATE_PART_COLUMNS, TEXT_COLUMNS
+from shiftscore.operators.joins import broadcast_if_small
 
 STAGE_VALUES = (*TEXT_COLUMNS, *DATE_PART_COLUMNS)
 STAGE_KEY = ("dataset", "record_key")
@@ -59,9 +60,23 @@ def merge_changes(changes: DataFrame, stored: DataFrame | None, batch_id: str,
                   loaded_at: str) -> DataFrame:
     """The staging snapshot after applying ``changes`` to ``stored``.
 
-    Keys untouched by the batch keep their stored lineage; touched keys get
-    the batch id, the source file of their latest row and the load time.
+    Keys untouched by the batch keep their stored row and lineage; touched
+    keys get the batch id, the source file of their latest row and the
+    load time. Stored rows are split by the batch's keys (broadcast when
+    the key list is small enough), so only touched keys are shuffled and
+    aggregated; untouched rows pass through without a shuffle.
     """
+    if stored is None:
+        return _merge(changes, None, batch_id, loaded_at)
+    keys = broadcast_if_small(changes.select(*STAGE_KEY).distinct())
+    touched = stored.join(keys, list(STAGE_KEY), "left_semi")
+    untouched = stored.join(keys, list(STAGE_KEY), "left_anti")
+    merged = _merge(changes, touched, batch_id, loaded_at)
+    return untouched.select(*merged.columns).unionByName(merged)
+
+
+def _merge(changes: DataFrame, stored: DataFrame | None, batch_id: str,
+           loaded_at: str) -> DataFrame:
     changes = changes.withColumn("_stored_source", F.lit(None).cast("string"))
     union = changes if stored is None else stored_as_changes(stored).unionByName(changes)
     order = F.struct(*[F.col(c) for c in ORDER])
@@ -71,8 +86,7 @@ def merge_changes(changes: DataFrame, stored: DataFrame | None, batch_id: str,
     from_batch = F.col("_last.batch") > 0
     source_file = F.when(from_batch, F.concat_ws("::", "_last.archive", "_last.member")) \
         .otherwise(F.col("_last._stored_source"))
-    out = merged.withColumn("source_file", source_file).withColumn(
-        "_touched", from_batch)
+    out = merged.withColumn("source_file", source_file).withColumn("_touched", from_batch)
     if stored is not None:
         old = stored.select(*STAGE_KEY, F.col("batch_id").alias("_old_batch"),
                             F.col("loaded_at").alias("_old_loaded"))
@@ -104,11 +118,13 @@ def upsert_facts(stored_facts: DataFrame | None, staged_batch: DataFrame) -> Dat
         "_computed_week", iso_week_key(event_time()))
     if stored_facts is None:
         return new.withColumn("week_key", F.col("_computed_week")).drop("_computed_week")
-    old = stored_facts.select(*STAGE_KEY, F.col("week_key").alias("_stored_week"))
+    keys = broadcast_if_small(new.select(*STAGE_KEY))
+    old = stored_facts.join(keys, list(STAGE_KEY), "left_semi").select(
+        *STAGE_KEY, F.col("week_key").alias("_stored_week"))
     touched = (new.join(old, list(STAGE_KEY), "left")
                .withColumn("week_key", F.coalesce("_stored_week", "_computed_week"))
                .drop("_computed_week", "_stored_week"))
-    untouched = stored_facts.join(new.select(*STAGE_KEY), list(STAGE_KEY), "left_anti")
+    untouched = stored_facts.join(keys, list(STAGE_KEY), "left_anti")
     return untouched.unionByName(touched.select(*untouched.columns))
 
 
