@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from shiftscore.functions.text import norm_upper, trim_spaces
 
+# Fact columns the counts read (the sub-category feeds the flag).
+COUNT_INPUT_COLUMNS = ("person_id", "mode", "source", "subcategory")
+
 COUNT_COLUMNS = ("inspection", "hazard", "flagged", "oak", "observation",
                  "coaching", "post_event", "real_time")
 POST_EVENT_MODES = ("POST EVENT",)

@@ -161,7 +161,9 @@ def unrostered_activity(facts: DataFrame, roster: DataFrame) -> DataFrame:
          .where(F.col("week_key").isNotNull() & F.col("person_id").isNotNull()
                 & (F.col("person_id") != "")))
     f = f.join(broadcast_if_small(weeks), "week_key", "left_semi")
-    f = f.join(people, ["week_key", "person_id"], "left_anti")
+    # The roster's people-weeks are a small list; broadcasting it keeps the
+    # facts (where one person may hold a third of all rows) unshuffled.
+    f = f.join(broadcast_if_small(people), ["week_key", "person_id"], "left_anti")
     ds = F.col("dataset")
     return f.groupBy("week_key", "person_id").agg(
         F.count_if(ds == "findings").alias("n_findings"),

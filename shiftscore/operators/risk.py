@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shiftscore.functions.text import clean_key, norm_upper, trim_spaces
 from shiftscore.functions.time import archive_date, event_time, parse_due_date
+from shiftscore.operators.joins import broadcast_if_small
 from shiftscore.operators.facts import ORDER_COLUMNS
 
 CATEGORICAL = ("owner_company", "subcategory", "source", "mode")
@@ -67,7 +68,9 @@ def with_reporter_history(keys: DataFrame) -> DataFrame:
         "reporter_id", F.col("day").alias("first_day"),
         F.coalesce(F.sum("_new").over(w), F.lit(0)).cast("double").alias("prior_keys"),
         F.coalesce(F.sum("_late").over(w), F.lit(0)).cast("double").alias("prior_overdue"))
-    out = keys.join(history, ["reporter_id", "first_day"], "left")
+    # One row per reporter and day: broadcast when small, so a reporter
+    # with a third of all keys does not skew a shuffle join.
+    out = keys.join(broadcast_if_small(history), ["reporter_id", "first_day"], "left")
     return out.withColumn("prior_rate", (F.col("prior_overdue") + 1) / (F.col("prior_keys") + 2))
 
 

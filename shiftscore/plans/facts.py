@@ -9,7 +9,7 @@ from shiftscore.functions.time import event_time, iso_week_key
 from shiftscore.operators import ageing, clean
 from shiftscore.operators import facts as fx
 from shiftscore.operators.activity import activity_union as _activity_union
-from shiftscore.operators.activity import weekly_counts
+from shiftscore.operators.activity import COUNT_INPUT_COLUMNS, weekly_counts
 from shiftscore.plans.params import DEFAULT_RUN, RunParameters
 from shiftscore.sources.tables import LANDED_TABLES, read_table
 
@@ -89,7 +89,7 @@ def activity_union(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, base_dir: str, datasets, flag: bool = True) -> DataFrame:
-    return weekly_counts(fx.load_facts(spark, base_dir, datasets, flag=flag))
+    return weekly_counts(fx.load_facts(spark, base_dir, datasets, COUNT_INPUT_COLUMNS, flag))
 
 
 def finding_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftscore.functions.time import iso_week_key_of_date
 from shiftscore.operators import facts as fx
-from shiftscore.operators.activity import weekly_counts
+from shiftscore.operators.activity import COUNT_INPUT_COLUMNS, weekly_counts
 from shiftscore.operators.roster import roster_rows, with_layer
 from shiftscore.operators.scoring import SCORECARD_COLUMNS, score
 from shiftscore.policy import DEFAULT_POLICY, ScoringPolicy
@@ -18,8 +18,8 @@ SCORECARD_VIEW = "scorecard"
 
 
 def all_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keyed facts of all four datasets."""
-    return fx.load_facts(spark, base_dir)
+    """Keyed facts of all four datasets, with the columns the counts read."""
+    return fx.load_facts(spark, base_dir, text_columns=COUNT_INPUT_COLUMNS)
 
 
 def roster(spark: SparkSession, base_dir: str) -> DataFrame:
