@@ -1,5 +1,6 @@
 """End-to-end jobs: streams, the daily run, estimates, ranking, risk."""
 
+import os
 import tempfile
 
 from pyspark.sql import Window
@@ -90,3 +91,30 @@ def test_risk_model_runs_on_odd_rows(spark, odd):
     scored = risk.score(risk.train(prepared, analysis.RISK_CUTOFF), prepared,
                         analysis.RISK_CUTOFF)
     assert scored.where("risk < 0 OR risk > 1 OR risk IS NULL").count() == 0
+
+
+def test_daily_run_crash_publishes_nothing_and_restart_resumes(spark, sf0001, monkeypatch):
+    from shiftscore.operators import report
+    from shiftscore.plans import daily
+    from shiftscore.sources import storage
+
+    root = tempfile.mkdtemp(prefix="daily-crash-")
+    real = report.delivery_manifest
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(report, "delivery_manifest", crash)
+    try:
+        daily.daily_run(spark, sf0001, root=root)
+    except RuntimeError:
+        pass
+    assert storage.published_run(spark, root) is None
+    run_dirs = [os.path.join(dp, d) for dp, ds, _ in os.walk(root) for d in ds
+                if d == "scorecard"]
+    assert run_dirs and not any(os.path.exists(os.path.join(os.path.dirname(r), "outbox"))
+                                for r in run_dirs)
+    monkeypatch.setattr(report, "delivery_manifest", real)
+    outbox = as_bag(daily.daily_run(spark, sf0001, root=root).collect())
+    assert storage.published_run(spark, root) is not None
+    assert outbox == as_bag(reports.delivery_manifest(spark, sf0001).collect())
