@@ -6,9 +6,9 @@ rows into staging and promote them into the facts; merge the delivered
 archives into the same staging and promote again (stored week keys stay);
 build the roster; score the configured week from the stored facts; build
 the watchlist, the department reports and the outbox. Every table is
-written below ``<root>/runs/<batch_id>/<input tag>``; finished tables are skipped when
-a stopped run is started again, and the views and the publish log are
-updated only after every write has succeeded.
+written below ``<root>/runs/<batch_id>/<input tag>``; finished tables are
+skipped when a stopped run is started again, and the views and the publish
+log are updated only after every write has succeeded.
 """
 
 from __future__ import annotations
@@ -79,8 +79,7 @@ def daily_run(spark: SparkSession, base_dir: str, run: RunParameters = DEFAULT_R
     storage.write_once(spark, path("member_dialects"), lambda: ar.dialect_summary(records))
     archive_changes = export_change_rows(records, batch=2)
     staging = storage.write_once(spark, path("staging"), lambda: merge_changes(
-        archive_changes.withColumn("batch", F.lit(2)), staging1, run.batch_id + "_archives",
-        run.as_of), ["dataset"])
+        archive_changes, staging1, run.batch_id + "_archives", run.as_of), ["dataset"])
     touched = staging.where(F.col("batch_id") == run.batch_id + "_archives")
     facts_raw = storage.write_once(spark, path("facts"), lambda: upsert_facts(facts1, touched),
                                    ["dataset", "week_key"])
