@@ -40,9 +40,10 @@ def export_stream_ingest(spark: SparkSession, base_dir: str,
     aggs.append(F.max_by(F.concat_ws("::", "archive", "member"), order).alias("source_file"))
     aggs.append(F.min_by(iso_week_key(ts), F.when(ts.isNotNull(), order)).alias("week_key"))
     root = state_dir or work_dir(spark, "export_ingest", base_dir)
-    run_keyed_state(changes, ["dataset", "record_key"], aggs, os.path.join(root, "log"),
-                    os.path.join(root, "checkpoint"), "export_ingest")
-    state = latest_state(spark, os.path.join(root, "log"), ["dataset", "record_key"])
+    schema = run_keyed_state(changes, ["dataset", "record_key"], aggs,
+                             os.path.join(root, "log"), os.path.join(root, "checkpoint"),
+                             "export_ingest")
+    state = latest_state(spark, os.path.join(root, "log"), ["dataset", "record_key"], schema)
     facts = state.withColumn("event_ts", event_time())
     facts = fx.with_flag(facts, fx.flag_lookup(spark, base_dir))
     return fx.fact_projection(facts)

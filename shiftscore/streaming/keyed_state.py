@@ -8,6 +8,10 @@ the keys it changed; ``foreachBatch`` writes them to ``epoch=<id>`` of an
 append-only log, overwriting that one epoch folder, so a replayed epoch
 after a failure replaces its own output instead of doubling it. Reading
 the log keeps, per key, the row of the newest epoch.
+
+Compaction bounds what a reader scans: once enough epochs accumulate, the
+current state is written as a base snapshot named by its last epoch, and
+readers take the newest complete base plus only the epochs after it.
 """
 
 from __future__ import annotations
@@ -17,11 +21,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+# Log epochs after the newest base that trigger a compaction.
+COMPACT_AFTER_EPOCHS = 50
 
 
 def run_keyed_state(stream: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
-                    log_dir: str, checkpoint_dir: str, query_name: str) -> None:
-    """Process everything available, keeping ``aggs`` per ``keys``."""
+                    log_dir: str, checkpoint_dir: str, query_name: str,
+                    compact_after: int = COMPACT_AFTER_EPOCHS) -> StructType:
+    """Process everything available, keeping ``aggs`` per ``keys``, then
+    compact the log when it has grown past ``compact_after`` epochs.
+    Returns the schema of the state rows."""
     state = stream.groupBy(*keys).agg(*aggs)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
@@ -32,11 +44,68 @@ def run_keyed_state(stream: DataFrame, keys: Sequence[str], aggs: Sequence[Colum
              .option("checkpointLocation", checkpoint_dir).queryName(query_name)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    spark = stream.sparkSession
+    _, epochs = _inputs(spark, log_dir)
+    if len(epochs) > compact_after:
+        compact_state(spark, log_dir, keys)
+    return state.schema
+
+
+def _base_dir(log_dir: str) -> str:
+    return log_dir.rstrip("/") + "_base"
+
 
+def _epoch_folders(spark: SparkSession, folder: str, committed: bool) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("epoch="):
+            if committed and not fs.exists(jvm.org.apache.hadoop.fs.Path(
+                    status.getPath(), "_SUCCESS")):
+                continue
+            out.append(int(name[len("epoch="):]))
+    return sorted(out)
 
-def latest_state(spark: SparkSession, log_dir: str, keys: Sequence[str]) -> DataFrame:
-    """Per key, the state row written by the newest epoch."""
-    log = spark.read.parquet(log_dir)
+
+def _inputs(spark: SparkSession, log_dir: str) -> tuple[int | None, list[int]]:
+    """The newest complete base epoch and the log epochs after it."""
+    bases = _epoch_folders(spark, _base_dir(log_dir), committed=True)
+    base = bases[-1] if bases else None
+    epochs = [e for e in _epoch_folders(spark, log_dir, committed=True)
+              if base is None or e > base]
+    return base, epochs
+
+
+def latest_state(spark: SparkSession, log_dir: str, keys: Sequence[str],
+                 schema: StructType | None = None) -> DataFrame:
+    """Per key, the state row written by the newest epoch (empty, with
+    ``schema``, when nothing has been written yet)."""
+    base, epochs = _inputs(spark, log_dir)
+    paths = ([os.path.join(_base_dir(log_dir), f"epoch={base}")] if base is not None else [])
+    paths += [os.path.join(log_dir, f"epoch={e}") for e in epochs]
+    if not paths:
+        if schema is None:
+            raise LookupError(f"no state written below {log_dir}")
+        return spark.createDataFrame([], schema)
+    parts = [spark.read.parquet(p) for p in paths]
+    log = parts[0]
+    for part in parts[1:]:
+        log = log.unionByName(part)
     values = [c for c in log.columns if c not in (*keys, "epoch")]
     latest = F.max_by(F.struct(*values), F.col("epoch"))
     return log.groupBy(*keys).agg(latest.alias("_s")).select(*keys, "_s.*")
+
+
+def compact_state(spark: SparkSession, log_dir: str, keys: Sequence[str]) -> None:
+    """Write the current state as a base snapshot named by its last epoch."""
+    _, epochs = _inputs(spark, log_dir)
+    if not epochs:
+        return
+    state = latest_state(spark, log_dir, keys).withColumn("epoch", F.lit(epochs[-1]))
+    state.write.mode("overwrite").parquet(
+        os.path.join(_base_dir(log_dir), f"epoch={epochs[-1]}"))

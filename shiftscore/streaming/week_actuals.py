@@ -56,9 +56,10 @@ def streaming_week_actuals(spark: SparkSession, base_dir: str,
     order = F.struct("archive", "member", "row_ord")
     last = F.max_by(F.struct(*[F.col(c) for c in VALUES]), order).alias("last")
     root = state_dir or work_dir(spark, "week_actuals", base_dir)
-    run_keyed_state(union, ["dataset", "record_key"], [last], os.path.join(root, "log"),
-                    os.path.join(root, "checkpoint"), "week_actuals")
-    state = latest_state(spark, os.path.join(root, "log"), ["dataset", "record_key"])
+    schema = run_keyed_state(union, ["dataset", "record_key"], [last],
+                             os.path.join(root, "log"), os.path.join(root, "checkpoint"),
+                             "week_actuals")
+    state = latest_state(spark, os.path.join(root, "log"), ["dataset", "record_key"], schema)
     facts = state.select("dataset", "record_key", "last.*")
     facts = facts.withColumn("event_ts", event_time()).withColumn(
         "week_key", iso_week_key("event_ts"))

@@ -118,3 +118,13 @@ def test_daily_run_crash_publishes_nothing_and_restart_resumes(spark, sf0001, mo
     outbox = as_bag(daily.daily_run(spark, sf0001, root=root).collect())
     assert storage.published_run(spark, root) is not None
     assert outbox == as_bag(reports.delivery_manifest(spark, sf0001).collect())
+
+
+def test_stream_state_compaction_keeps_results(spark, sf0001):
+    from shiftscore.streaming.keyed_state import compact_state
+    state = tempfile.mkdtemp(prefix="compact-")
+    first = as_bag(streaming_week_actuals(spark, sf0001, max_files_per_trigger=1,
+                                          state_dir=state).collect())
+    compact_state(spark, os.path.join(state, "log"), ["dataset", "record_key"])
+    assert os.path.isdir(os.path.join(state, "log_base"))
+    assert as_bag(streaming_week_actuals(spark, sf0001, state_dir=state).collect()) == first
