@@ -42,22 +42,20 @@ def weekly_counts(facts: DataFrame) -> DataFrame:
     Facts without a week or with a blank person are left out. One row per
     group with at least one fact; a count with no fact is 0.
     """
-    ds = F.col("dataset")
-    source = norm_upper("source")
-    mode = norm_upper("mode")
-    moded = ds != "coachings"
-    base = (facts.withColumn("person_id", trim_spaces("person_id"))
-            .where(F.col("week_key").isNotNull())
-            .where(F.col("person_id").isNotNull() & (F.col("person_id") != "")))
+    source, mode = "upper(trim(source))", "upper(trim(mode))"
+    post = ", ".join(f"'{m}'" for m in POST_EVENT_MODES)
+    real = ", ".join(f"'{m}'" for m in REAL_TIME_MODES)
     counts = {
-        "inspection": (ds == "findings") & (source == "INSPEKSI"),
-        "hazard": (ds == "findings") & (source == "HAZARD"),
-        "flagged": (ds == "findings") & F.coalesce(F.col("flagged"), F.lit(False)),
-        "oak": ds == "oak",
-        "observation": ds == "observations",
-        "coaching": ds == "coachings",
-        "post_event": moded & mode.isin(*POST_EVENT_MODES),
-        "real_time": moded & mode.isin(*REAL_TIME_MODES),
+        "inspection": f"dataset = 'findings' AND {source} = 'INSPEKSI'",
+        "hazard": f"dataset = 'findings' AND {source} = 'HAZARD'",
+        "flagged": "dataset = 'findings' AND coalesce(flagged, false)",
+        "oak": "dataset = 'oak'",
+        "observation": "dataset = 'observations'",
+        "coaching": "dataset = 'coachings'",
+        "post_event": f"dataset <> 'coachings' AND {mode} IN ({post})",
+        "real_time": f"dataset <> 'coachings' AND {mode} IN ({real})",
     }
+    base = (facts.withColumn("person_id", F.expr("trim(person_id)"))
+            .where("week_key IS NOT NULL AND person_id IS NOT NULL AND person_id <> ''"))
     return base.groupBy("week_key", "person_id").agg(
-        *[F.count_if(cond).alias(name) for name, cond in counts.items()])
+        *[F.expr(f"count_if({cond})").alias(name) for name, cond in counts.items()])

@@ -123,10 +123,9 @@ def with_flag(facts: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def enrich(facts: DataFrame) -> DataFrame:
     """Add event_ts, week_key and source_file."""
-    ts = event_time()
-    return (facts.withColumn("event_ts", ts)
-            .withColumn("week_key", iso_week_key("event_ts"))
-            .withColumn("source_file", F.concat_ws("::", "archive", "member")))
+    out = facts.withColumn("event_ts", event_time())
+    return out.withColumns({"week_key": iso_week_key("event_ts"),
+                            "source_file": F.expr("concat_ws('::', archive, member)")})
 
 
 def load_facts(spark: SparkSession, base_dir: str,
