@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shiftscore.functions.text import clean_key, strip_ws
 from shiftscore.operators.facts import DATE_PART_COLUMNS
+from shiftscore.operators.joins import broadcast_if_small
 from shiftscore.operators.merge import STAGE_VALUES, has
 from shiftscore.sources.archives import clean_header_name, route_dataset
 
@@ -81,29 +82,49 @@ def _position(labels: tuple[str, ...]) -> F.Column:
     return pos
 
 
-def _value(pos: F.Column) -> F.Column:
-    raw = F.when(pos > 0, F.get("fields", pos - 1))
-    return F.when(raw != "", raw)
-
-
 def _as_int(text: F.Column) -> F.Column:
     number = strip_ws(text).try_cast("double")
     return F.when(number == F.floor(number), number).try_cast("int")
 
 
-def _mapped(records: DataFrame, batch: int) -> DataFrame:
-    rows = member_names(records.where(F.col("row_ord") > 0))
+def member_layout(records: DataFrame) -> DataFrame:
+    """One row per member with a usable header: its dataset and the
+    1-based field position of the key and of every mapped column (0 when
+    the member lacks it). Resolved once per member, not per record."""
+    heads = member_names(records.where(F.col("row_ord") == 0)).where(
+        F.col("header").isNotNull())
+    return heads.select("archive", "member", "dataset",
+                        *[c.alias(name) for name, c in _positions()])
+
+
+def _positions() -> list[tuple[str, F.Column]]:
+    """Position columns of the key and every mapped column, from ``names``."""
     key_pos = (F.when(F.col("dataset") == "findings", _position(KEY_LABELS["findings"]))
                .when(F.col("dataset") == "oak", _position(KEY_LABELS["oak"]))
                .otherwise(_position(KEY_LABELS["observations"])))
-    cols = [F.col("dataset"), clean_key(_value(key_pos)).alias("record_key"),
+    return [("_pos_key", key_pos), *[(f"_pos_{c}", _position(LABELS[c])) for c in STAGE_VALUES]]
+
+
+def _field(pos: str) -> F.Column:
+    return F.expr(f"CASE WHEN {pos} > 0 THEN nullif(get(fields, {pos} - 1), '') END")
+
+
+def _mapped(records: DataFrame, batch: int) -> DataFrame:
+    if records.isStreaming:
+        # A stream cannot join a layout derived from itself; resolve the
+        # positions on each record instead.
+        rows = member_names(records.where(F.col("row_ord") > 0))
+        rows = rows.select("*", *[c.alias(c_name) for c_name, c in _positions()])
+    else:
+        layout = broadcast_if_small(member_layout(records))
+        rows = records.where(F.col("row_ord") > 0).join(layout, ["archive", "member"])
+    cols = [F.col("dataset"), clean_key(_field("_pos_key")).alias("record_key"),
             F.lit(batch).alias("batch"), F.col("archive"), F.col("member"),
             F.col("row_ord")]
     for c in STAGE_VALUES:
-        pos = _position(LABELS[c])
-        value = _value(pos)
+        value = _field(f"_pos_{c}")
         cols += [_as_int(value).alias(c) if c in DATE_PART_COLUMNS else value.alias(c),
-                 (pos > 0).alias(has(c))]
+                 (F.col(f"_pos_{c}") > 0).alias(has(c))]
     return rows.select(*cols)
 
 
