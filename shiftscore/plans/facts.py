@@ -76,6 +76,12 @@ def watchlist_order(spark: SparkSession, base_dir: str, run: RunParameters = DEF
         "task_id", "time_to_due", "rank")
 
 
+def watchlist_by_reporter(spark: SparkSession, base_dir: str,
+                          run: RunParameters = DEFAULT_RUN) -> DataFrame:
+    """Watchlist findings per ISO week and reporter, overdue and due soon."""
+    return ageing.watchlist_by_reporter(findings(spark, base_dir), run.as_of, run.company)
+
+
 def company_overdue_summary(spark: SparkSession, base_dir: str,
                             run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """Open, in-progress, due-soon, past-due and overdue counts per company."""

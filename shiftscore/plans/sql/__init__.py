@@ -23,6 +23,7 @@ _NEEDS = {
     "oak_counts": _FACTS, "mode_counts": _FACTS, "dedup_keep_last": _FACTS,
     "lineage_stamp": _FACTS,
     "overdue_watchlist": (*_FACTS, "watch_cte"), "watchlist_order": (*_FACTS, "watch_cte"),
+    "watchlist_by_reporter": (*_FACTS, "watch_cte"),
     "streaming_week_actuals": _COUNTS,
     "iso_week_key": (), "key_clean": (), "role_filter": (), "blank_key_filter": (),
     "load_rejects": (), "late_row_audit": (), "duplicate_key_audit": (),
