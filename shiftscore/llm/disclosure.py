@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftscore.llm.documents import id_and_text
+from shiftscore.llm.filters import BITS, key_filter
 from shiftscore.session import cut_lineage
 
 # Kinds in the order in which findings at the same place are listed.
@@ -29,8 +30,6 @@ CONTEXT = 80
 # information content and occurs near it in so many different texts.
 MIN_DISCLOSURE = 0.8
 MIN_TEXTS = 3
-# Bits of the filter that tells which terms need counting; fixed at any size.
-FILTER_BITS = 1 << 23
 
 _SPANS = "array<struct<start: long, rank: int, end: long>>"
 
@@ -89,16 +88,7 @@ def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     A filter of fixed size says which words can be among the terms, so that
     few others are shuffled; those that slip through join with nothing.
     """
-    # Spark's bitmap functions count bits from 1.
-    bits = terms.select((F.pmod("term", F.lit(FILTER_BITS)) + 1).alias("bit"))
-    buckets = bits.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
-    size = 4096
-    wanted = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in buckets:
-        at = (row["bucket"] - 1) * size
-        wanted[at:at + size] = np.frombuffer(row["bits"], np.uint8)
-    known = docs.sparkSession.sparkContext.broadcast(np.unpackbits(wanted, bitorder="little"))
+    known = key_filter(terms.select(F.col("term").alias("key")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wanted = known.value
@@ -107,7 +97,7 @@ def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
             for text in batch["text"]:
                 words = set(_TERM.findall(text.lower()))
                 hashed = np.fromiter(map(_hash, words), np.int64, len(words))
-                found.append(hashed[wanted[hashed % FILTER_BITS] > 0])
+                found.append(hashed[wanted[hashed % BITS] > 0])
             terms, counts = np.unique(np.concatenate(found), return_counts=True)
             yield pd.DataFrame({"term": terms, "documents": counts})
 

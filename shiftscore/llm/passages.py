@@ -14,12 +14,13 @@ from shiftscore.llm.blocks import (BLOCK_KEYS, bucket_blocks, deal_blocks, index
                                    spanning_links, whole_groups)
 from shiftscore.llm.components import connected_components
 from shiftscore.llm.documents import id_and_text
+from shiftscore.llm.filters import BITS, key_filter
 from shiftscore.session import cut_lineage
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# Ten bands of four minima find 99.5 % of the pairs at similarity 0.8.
-BANDS, ROWS = 10, 4
+# Six bands of three minima find 98.6 % of the pairs at similarity 0.8.
+BANDS, ROWS = 6, 3
 # One changed word leaves no shorter paragraph than this at similarity 0.8
 # unless it is among the first or last words; shorter ones repeat exactly.
 MIN_NEAR_WORDS = 25
@@ -45,30 +46,50 @@ def _bands(shingles: np.ndarray) -> np.ndarray:
     least = np.full(BANDS * ROWS, np.iinfo(np.uint64).max)
     for at in range(0, len(shingles), 4096):
         np.minimum(least, (shingles[at:at + 4096, None] * _FACTORS).min(axis=0), out=least)
-    return (least.reshape(BANDS, ROWS) * _FACTORS[:ROWS]).sum(axis=1).view(np.int64)
+    hashed = (least.reshape(BANDS, ROWS) * _FACTORS[:ROWS]).sum(axis=1)
+    return (hashed >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _lines(text: str) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """``(start, end, words, id, words in normal form)`` of lines with words."""
+    start = 0
+    for line in text.split("\n"):
+        words = line.encode("utf-8", "surrogatepass").lower().split()
+        if words:
+            plain = b" ".join(words)
+            yield start, start + len(line), len(words), xxhash.xxh3_64_intdigest(plain) - (1 << 63), plain
+        start += len(line) + 1
 
 
 def _paragraphs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Lines with words: place, words, hash, and for longer ones their text
-    in normal form and its bands."""
+    """Each paragraph's place and hash, and for longer ones their bands."""
     for batch in batches:
         rows = []
         for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
-            start = number = 0
-            for line in text.split("\n"):
-                words = line.encode("utf-8", "surrogatepass").lower().split()
-                if words:
-                    plain = b" ".join(words)
-                    near = len(words) >= MIN_NEAR_WORDS
-                    rows.append((row, doc_id, number, start, start + len(line), len(words),
-                                 xxhash.xxh3_64_intdigest(plain) - (1 << 63),
-                                 plain if near else None, _bands(_shingles(plain)) if near else None))
-                    number += 1
-                start += len(line) + 1
-        out = pd.DataFrame(rows, columns=["row", "doc_id", "number", "start", "end", "words", "id", "plain", "bands"])
+            for number, (start, end, words, key, plain) in enumerate(_lines(text)):
+                bands = _bands(_shingles(plain)) if words >= MIN_NEAR_WORDS else None
+                rows.append((row, doc_id, number, start, end, words, key, bands))
+        out = pd.DataFrame(rows, columns=["row", "doc_id", "number", "start", "end", "words", "id", "bands"])
         yield out.astype({"doc_id": "Int64"})
 
 
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(id, plain, bands)`` of the paragraphs in ``wanted`` (``id``), which
+    are few: only they are shuffled."""
+    known = key_filter(wanted.select(F.col("id").alias("key")))
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        flags = known.value
+        for batch in batches:
+            found = {key: plain for text in batch["text"] for _, _, words, key, plain in _lines(text)
+                     if words >= MIN_NEAR_WORDS and flags[key % BITS]}
+            yield pd.DataFrame({"id": list(found), "plain": list(found.values()),
+                                "bands": [_bands(_shingles(p)) for p in found.values()]})
+
+    return (docs.select("text").mapInPandas(pick, "id long, plain binary, bands array<int>")
+            .join(wanted, "id", "left_semi").dropDuplicates(["id"]))
+
+
 def _link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Compare the paragraphs that share a band by exact Jaccard similarity,
     once per pair."""
@@ -111,16 +132,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     place); the others can be removed. Documents without such passages, null and
     empty texts have no rows. Repeated rows count as documents of their own.
     """
-    lines = cut_lineage(id_and_text(docs).withColumn("row", F.monotonically_increasing_id()).mapInPandas(
-        _paragraphs, "row long, doc_id long, number int, start long, end long, words int, id long, "
-                     "plain binary, bands array<long>"))
-    texts = cut_lineage(lines.where("plain is not null").groupBy("id").agg(
-        F.any_value("bands").alias("bands"), F.any_value("plain").alias("plain")))
-    entries = texts.select("id", F.posexplode("bands").alias("table", "bucket"))
-    shared = entries.join(bucket_blocks(entries), ["table", "bucket"])
+    docs = id_and_text(docs)
+    lines = cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
+        _paragraphs, "row long, doc_id long, number int, start long, end long, words int, id long, bands array<int>"))
+    entries = (lines.where("bands is not null").groupBy("id").agg(F.any_value("bands").alias("bands"))
+               .select("id", F.posexplode("bands").alias("table", "bucket")))
+    shared = cut_lineage(entries.join(bucket_blocks(entries), ["table", "bucket"]))
+    texts = _texts(docs, shared.select("id").distinct())
     pairs = deal_blocks(shared.join(texts, "id")).mapInPandas(_link, "a long, b long")
     classes = connected_components(cut_lineage(pairs))
-    classed = (lines.drop("plain", "bands").join(classes, F.col("id") == F.col("node"), "left")
+    classed = (lines.drop("bands").join(classes, F.col("id") == F.col("node"), "left")
                .withColumn("class_id", F.coalesce("component", "id")).drop("id", "node", "component"))
     place = F.struct("doc_id", "row", "number")
     repeated = (classed.groupBy("class_id").agg(F.count("*").alias("times"), F.min(place).alias("first"))
