@@ -83,8 +83,8 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             found = {key: plain for text in batch["text"] for _, _, words, key, plain in _lines(text)
                      if words >= MIN_NEAR_WORDS and flags[key % BITS]}
-            yield pd.DataFrame({"id": list(found), "plain": list(found.values()),
-                                "bands": [_bands(_shingles(p)) for p in found.values()]})
+            rows = [(key, plain, _bands(_shingles(plain))) for key, plain in found.items()]
+            yield pd.DataFrame(rows, columns=["id", "plain", "bands"])
 
     return (docs.select("text").mapInPandas(pick, "id long, plain binary, bands array<int>")
             .join(wanted, "id", "left_semi").dropDuplicates(["id"]))

@@ -114,9 +114,10 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float, seed: int = 5)
     parts = F.col("embedding").cast("array<double>")
     finite = F.forall(parts, lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))
     usable = F.coalesce(finite & F.exists(parts, lambda v: v != 0), F.lit(False))
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), parts.alias("vector"), usable.alias("usable"))
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"),
+                          usable.alias("usable"))
     # Adding 0 turns -0.0 into 0.0, so that equal vectors hash alike.
-    key = F.sha2(F.concat_ws(",", F.transform("vector", lambda v: (v + F.lit(0.0)).cast("string"))), 256)
+    key = F.sha2(F.concat_ws(",", F.transform("vector", lambda v: (v.cast("double") + F.lit(0.0)).cast("string"))), 256)
     keyed = cut_lineage(rows.select("vec_id", F.when(F.col("usable"), key).alias("key"),
                                     F.when(F.col("usable"), F.col("vector")).alias("vector")))
     classes = cut_lineage(keyed.where("key is not null").groupBy("key").agg(
