@@ -98,7 +98,7 @@ def overdue_daily_trend(findings_rows: DataFrame, first_day: dt.date,
         clean_key("task_id").alias("record_key"), archive_date("archive").alias("_day"),
         F.struct(*ORDER_COLUMNS).alias("_ord"),
         trim_spaces("owner_company").alias("company"),
-        (norm_upper("status") == "OVERDUE").alias("overdue"))
+        F.coalesce(norm_upper("status") == "OVERDUE", F.lit(False)).alias("overdue"))
         .where(F.col("record_key").isNotNull() & F.col("_day").isNotNull()))
     daily = rows.groupBy("record_key", "_day").agg(
         F.max_by(F.struct("company", "overdue"), "_ord").alias("_s"), F.max("_ord").alias("_ord"))
@@ -153,20 +153,19 @@ def roster_coverage(roster: DataFrame, counts: DataFrame, max_layer: int = 4,
 
 def unrostered_activity(facts: DataFrame, roster: DataFrame) -> DataFrame:
     """Facts of people on no roster that week, for weeks that have one."""
-    from shiftscore.operators.joins import broadcast_if_small
     people = roster.select(iso_week_key_of_date("week_start").alias("week_key"),
                            "person_id").distinct()
     weeks = people.select("week_key").distinct()
     f = (facts.withColumn("person_id", trim_spaces("person_id"))
          .where(F.col("week_key").isNotNull() & F.col("person_id").isNotNull()
                 & (F.col("person_id") != "")))
-    f = f.join(broadcast_if_small(weeks), "week_key", "left_semi")
-    # The roster's people-weeks are a small list; broadcasting it keeps the
-    # facts (where one person may hold a third of all rows) unshuffled.
-    f = f.join(broadcast_if_small(people), ["week_key", "person_id"], "left_anti")
     ds = F.col("dataset")
-    return f.groupBy("week_key", "person_id").agg(
+    # Counting first leaves one row per person and week to join, however
+    # much one person reports.
+    counts = f.groupBy("week_key", "person_id").agg(
         F.count_if(ds == "findings").alias("n_findings"),
         F.count_if(ds == "observations").alias("n_observations"),
         F.count_if(ds == "coachings").alias("n_coachings"),
         F.count_if(ds == "oak").alias("n_oak"))
+    return (counts.join(weeks, "week_key", "left_semi")
+            .join(people, ["week_key", "person_id"], "left_anti"))

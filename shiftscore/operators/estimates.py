@@ -29,7 +29,7 @@ def close_time_quantiles(findings: DataFrame, history: DataFrame,
     """Days from event to first CLOSED status per owner company:
     exact count, estimated median and 90th percentile."""
     closed = (history.where(F.col("status") == "CLOSED").groupBy("record_key")
-              .agg(F.min("valid_from").alias("_closed")))
+              .agg(F.min_by("valid_from", "seq").alias("_closed")))
     rows = (findings.where(F.col("event_ts").isNotNull())
             .select("record_key", trim_spaces("owner_company").alias("owner_company"),
                     F.to_date("event_ts").alias("_event"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shiftscore.functions.text import clean_key, strip_ws
 from shiftscore.operators.facts import DATE_PART_COLUMNS
-from shiftscore.operators.joins import broadcast_if_small
 from shiftscore.operators.merge import STAGE_VALUES, has
 from shiftscore.sources.archives import clean_header_name, route_dataset
 
@@ -62,12 +61,14 @@ def member_names(records: DataFrame) -> DataFrame:
 
 
 def key_alias_summary(records: DataFrame) -> DataFrame:
-    """Per findings member: the key column and whether 'Task' was renamed."""
+    """Per findings member: the key column and whether 'Task' was renamed.
+
+    Members without a usable header have no key column."""
     heads = member_names(records.where(F.col("row_ord") == 0)).where(
-        (F.col("dataset") == "findings") & F.col("header").isNotNull())
+        F.col("dataset") == "findings")
     raw = F.transform("header", lambda n: clean_header_name(n))
-    has_task = F.array_contains(raw, TASK_LABEL)
-    has_alias = F.array_contains(raw, TASK_ALIAS)
+    has_task = F.coalesce(F.array_contains(raw, TASK_LABEL), F.lit(False))
+    has_alias = F.coalesce(F.array_contains(raw, TASK_ALIAS), F.lit(False))
     return heads.select(
         "archive", "member",
         F.when(has_task | has_alias, F.lit(TASK_LABEL)).alias("key_column"),
@@ -116,7 +117,7 @@ def _mapped(records: DataFrame, batch: int) -> DataFrame:
         rows = member_names(records.where(F.col("row_ord") > 0))
         rows = rows.select("*", *[c.alias(c_name) for c_name, c in _positions()])
     else:
-        layout = broadcast_if_small(member_layout(records))
+        layout = member_layout(records)
         rows = records.where(F.col("row_ord") > 0).join(layout, ["archive", "member"])
     cols = [F.col("dataset"), clean_key(_field("_pos_key")).alias("record_key"),
             F.lit(batch).alias("batch"), F.col("archive"), F.col("member"),

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from shiftscore.functions.text import clean_key_sql, norm_upper
 from shiftscore.functions.time import event_time, iso_week_key
-from shiftscore.operators.joins import broadcast_if_small
 from shiftscore.sources.tables import LANDED_TABLES, read_table
 
 DATASETS = ("findings", "observations", "coachings", "oak")
@@ -114,7 +113,7 @@ def with_flag(facts: DataFrame, lookup: DataFrame) -> DataFrame:
     case-variant entries never repeat fact rows; non-findings get NULL.
     """
     keyed = facts.withColumn("_sub_key", norm_upper("subcategory"))
-    joined = keyed.join(broadcast_if_small(lookup),
+    joined = keyed.join(lookup,
                         keyed["_sub_key"] == lookup["_flag_key"], "left")
     flagged = F.when(F.col("dataset") == "findings",
                      F.col("_flag_key").isNotNull())

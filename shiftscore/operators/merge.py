@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from shiftscore.functions.time import as_timestamp_ntz, event_time, iso_week_key
 from shiftscore.operators.facts import DATE_PART_COLUMNS, TEXT_COLUMNS
-from shiftscore.operators.joins import broadcast_if_small
 
 STAGE_VALUES = (*TEXT_COLUMNS, *DATE_PART_COLUMNS)
 STAGE_KEY = ("dataset", "record_key")
@@ -68,7 +67,7 @@ def merge_changes(changes: DataFrame, stored: DataFrame | None, batch_id: str,
     """
     if stored is None:
         return _merge(changes, None, batch_id, loaded_at)
-    keys = broadcast_if_small(changes.select(*STAGE_KEY).distinct())
+    keys = changes.select(*STAGE_KEY).distinct()
     touched = stored.join(keys, list(STAGE_KEY), "left_semi")
     untouched = stored.join(keys, list(STAGE_KEY), "left_anti")
     merged = _merge(changes, touched, batch_id, loaded_at)
@@ -118,7 +117,7 @@ def upsert_facts(stored_facts: DataFrame | None, staged_batch: DataFrame) -> Dat
         "_computed_week", iso_week_key(event_time()))
     if stored_facts is None:
         return new.withColumn("week_key", F.col("_computed_week")).drop("_computed_week")
-    keys = broadcast_if_small(new.select(*STAGE_KEY))
+    keys = new.select(*STAGE_KEY)
     old = stored_facts.join(keys, list(STAGE_KEY), "left_semi").select(
         *STAGE_KEY, F.col("week_key").alias("_stored_week"))
     touched = (new.join(old, list(STAGE_KEY), "left")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from shiftscore.functions.display import band, id_stamp, parse_percent, percent_text
 from shiftscore.functions.time import as_timestamp_ntz
-from shiftscore.operators.joins import broadcast_if_small
 from shiftscore.operators.ranking import global_rank
 from shiftscore.operators.roster import layer_number
 from shiftscore.operators.scoring import SCORECARD_COLUMNS
@@ -63,7 +62,7 @@ def report_departments(scorecard: DataFrame) -> DataFrame:
     order. The list is at most one row per department."""
     depts = report_rows(scorecard).where(F.col("department").isNotNull()) \
         .select("department").distinct()
-    return global_rank(depts, [F.asc("department")], "ord")
+    return depts.withColumn("ord", F.row_number().over(Window.orderBy("department")).cast("int"))
 
 
 def with_captions(df: DataFrame, as_of: str, prefix: str = TITLE_PREFIX) -> DataFrame:
@@ -146,7 +145,7 @@ def delivery_manifest(departments: DataFrame, recipients: DataFrame, as_of: str,
                               F.regexp_replace("department", " ", "_"), F.lit(".png")))
     # Every recipient receives every report: the product of the two
     # de-duplicated lists is the required output, not an intermediate.
-    pairs = targets.crossJoin(broadcast_if_small(files))
+    pairs = targets.crossJoin(files)
     seq = F.row_number().over(Window.partitionBy("recipient").orderBy("file_name", "department"))
     return pairs.select("recipient", seq.cast("int").alias("seq"), "department",
                         "file_name", "caption")

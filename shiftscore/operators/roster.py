@@ -8,7 +8,7 @@ a partial aggregation that needs a single shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftscore.functions.time import iso_week_key_of_date, monday_of
@@ -72,3 +72,30 @@ def with_layer(roster: DataFrame, min_layer: int = 1, max_layer: int = 4) -> Dat
 def with_week_key(roster: DataFrame) -> DataFrame:
     """Add the ISO week key of the roster week."""
     return roster.withColumn("week_key", iso_week_key_of_date("week_start"))
+
+
+def roster_rejects(cells: DataFrame, min_layer: int = 1, max_layer: int = 4) -> DataFrame:
+    """Roster rows left out of scoring, with the reasons in ``reasons``.
+
+    ``bad_id``: no ID; ``no_layer``: the layer label holds no number;
+    ``unscored_layer``: its number is outside the scored tiers. Only faults
+    that still stand are listed: a person's row must be the one the weekly
+    roster keeps, and a row without an ID must be from the block's latest
+    fetch of the week. Blank rows are no faults.
+    """
+    lines = roster_lines(cells).withColumn("week_start", monday_of("fetched_at"))
+    block = Window.partitionBy("week_start", "block")
+    person = Window.partitionBy("week_start", "block", "nik")
+    place = F.struct("fetched_at", "row_ord")
+    standing = F.when(F.col("nik").isNull(), F.col("fetched_at") == F.max("fetched_at").over(block)).otherwise(
+        place == F.max(place).over(person))
+    layer = layer_number("layer")
+    reasons = F.array_compact(F.array(
+        F.when(F.col("nik").isNull(), "bad_id"), F.when(layer.isNull(), "no_layer"),
+        F.when(~layer.between(min_layer, max_layer), "unscored_layer")))
+    filled = F.coalesce(*[F.col(c.lower()) for c in NAMED_COLUMNS]).isNotNull()
+    return (lines.withColumn("standing", standing).where(F.col("standing") & filled)
+            .select("week_start", "block", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "tab",
+                    F.col("row_ord").cast("int").alias("row_ord"), F.col("nik").alias("person_id"),
+                    F.col("nama").alias("name"), "layer", reasons.alias("reasons"))
+            .where(F.size("reasons") > 0))

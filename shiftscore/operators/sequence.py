@@ -19,34 +19,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftscore.operators.joins import SINGLE_TASK_BYTES, fits_one_task
 from shiftscore.session import cut_lineage
 
 
-def _change_points_by_key(rows: DataFrame, key: str, order: Sequence[str], value: str,
-                          carry: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(*order)
-    starts = rows.withColumn("_first", F.row_number().over(w) == 1).withColumn(
-        "_lag", F.lag(value).over(w)).where(
-        F.col("_first") | ~F.col("_lag").eqNullSafe(F.col(value)))
-    return starts.select(key, *order, value, carry,
-                         F.row_number().over(w).cast("int").alias("seq"),
-                         F.lead(carry).over(w).alias("next_carry"))
-
-
 def change_points(rows: DataFrame, key: str, order: Sequence[str], value: str,
-                  carry: str, partitions: int | None = None,
-                  max_single_task_bytes: int = SINGLE_TASK_BYTES) -> DataFrame:
+                  carry: str, partitions: int | None = None) -> DataFrame:
     """Rows where ``value`` differs from the previous row of the same key
     (NULL equals NULL; a key's first row always counts).
 
     Returns ``key``, the order columns, ``value``, ``carry``, ``seq`` (1-based
     per key) and ``next_carry``, the ``carry`` of the key's next change
     point (NULL for the last). ``rows`` must be unique on (key, order).
-    Inputs estimated to fit one task use a plain window per key.
     """
-    if fits_one_task(rows, max_single_task_bytes):
-        return _change_points_by_key(rows, key, order, value, carry)
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [key, *order]
@@ -102,9 +86,10 @@ def change_points(rows: DataFrame, key: str, order: Sequence[str], value: str,
     out = (starts.join(F.broadcast(offsets), "_pid", "left")
            .join(F.broadcast(following), "_pid", "left")
            .withColumn("_local_seq", F.row_number().over(local_s))
-           .withColumn("_local_next", F.lead(carry).over(local_s)))
+           .withColumn("_local_next", F.lead(F.struct(carry)).over(local_s)))
     seq = F.col("_local_seq") + F.when(F.col("_ok") == F.col(key), F.col("_run")).otherwise(0)
-    next_carry = F.coalesce(F.col("_local_next"),
-                            F.when(F.col("_nk") == F.col(key), F.col("_fc")))
+    # A next change whose carry is NULL is still the next change.
+    next_carry = F.when(F.col("_local_next").isNotNull(), F.col("_local_next")[carry]).when(
+        F.col("_nk") == F.col(key), F.col("_fc"))
     return out.select(key, *order, value, carry, seq.cast("int").alias("seq"),
                       next_carry.alias("next_carry"))

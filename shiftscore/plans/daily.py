@@ -36,7 +36,7 @@ from shiftscore.sources import archives as ar
 from shiftscore.sources import storage
 from shiftscore.sources.roster import missing_header_columns
 from shiftscore.sources.config import active_week
-from shiftscore.sources.tables import LANDED_TABLES, read_table
+from shiftscore.sources.tables import LANDED_TABLES, read_table, table_path
 
 
 def _landed_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,14 +51,20 @@ def _landed_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+# Tables whose files identify a run.
+INPUT_TABLES = (*LANDED_TABLES.values(), "export_archives", "roster_cells", "week_config",
+                "flag_subcategories", "recipients")
+
+
 def daily_run(spark: SparkSession, base_dir: str, run: RunParameters = DEFAULT_RUN,
               policy: ScoringPolicy = DEFAULT_POLICY, root: str | None = None) -> DataFrame:
     """Run the whole daily job and return the outbox it wrote."""
     week = active_week(spark, base_dir)  # fails before any write
     root = root or output_root(spark)
-    # A run is identified by its batch id and its inputs: restarting the
-    # same pair resumes, another input folder never reuses its tables.
-    source_tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    # A run is identified by its batch id and its input files: restarting the
+    # same pair resumes, and changed or other inputs never reuse its tables.
+    source_tag = hashlib.sha1(repr(storage.file_states(spark, [
+        table_path(base_dir, name) for name in INPUT_TABLES])).encode()).hexdigest()[:12]
     run_dir = os.path.join(root, "runs", run.batch_id, source_tag)
 
     def path(name: str) -> str:

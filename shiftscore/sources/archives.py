@@ -77,6 +77,21 @@ def archive_members(archives: DataFrame) -> DataFrame:
     return archives.select("archive", "content").mapInArrow(_list_members, MEMBER_SCHEMA)
 
 
+def _read_csv(text: str, delimiter: str):
+    """The first record that isn't blank, and a reader of those after it.
+
+    A byte-order mark is set aside while the header is parsed, so that it
+    doesn't hide the quote after it. Fields may have any length.
+    """
+    csv.field_size_limit(sys.maxsize)
+    marked = text.startswith("\ufeff")
+    reader = csv.reader(io.StringIO(text[marked:], newline=""), delimiter=delimiter)
+    header = next(filter(None, reader), None)
+    if marked and header:
+        header[0] = "\ufeff" + header[0]
+    return header, reader
+
+
 def detect_dialect(data: bytes, delimiters=DELIMITERS, encodings=ENCODINGS):
     """Return ``(delimiter, encoding, text, header)`` or Nones."""
     for delimiter in delimiters:
@@ -85,8 +100,7 @@ def detect_dialect(data: bytes, delimiters=DELIMITERS, encodings=ENCODINGS):
                 text = data.decode(encoding)
             except UnicodeDecodeError:
                 continue
-            reader = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)
-            header = next(reader, None)
+            header, _ = _read_csv(text, delimiter)
             if header is not None and len(header) > 1:
                 return delimiter, encoding, text, header
     return None, None, None, None
@@ -120,8 +134,7 @@ def _parse_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             # rows (or without a usable dialect) are still reported.
             out = {"row_ord": [0], "fields": [None]}
             if text is not None:
-                reader = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)
-                next(reader, None)
+                _, reader = _read_csv(text, delimiter)
                 row_ord = 0
                 for record in reader:
                     if not record:

@@ -25,6 +25,18 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_states(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of every file below ``paths``."""
+    jvm, conf, found = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        files = hpath.getFileSystem(conf).listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     return _fs_exists(spark, os.path.join(path, "_SUCCESS"))
 

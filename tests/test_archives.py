@@ -9,7 +9,7 @@ import zipfile
 import pyarrow.parquet as pq
 import pytest
 
-from shiftscore.operators.exports import export_change_rows
+from shiftscore.operators.exports import export_change_rows, key_alias_summary
 from shiftscore.operators.merge import merge_changes
 from shiftscore.plans import exports
 from shiftscore.sources import archives as ar
@@ -217,3 +217,21 @@ def test_dialect_override(spark):
                                       "encoding string")
     forced = ar.dialect_summary(ar.member_records(members, overrides)).first()
     assert (forced.delimiter, forced.encoding, forced.n_columns) == (";", "utf-8", 2)
+
+
+def test_no_member_or_row_is_lost(spark):
+    """Made-up members: a very long field, a blank first line, a byte-order
+    mark before a quoted header, and one without a dialect."""
+    content = _zip([
+        ("long.csv", "#Task,Deskripsi\n1," + "x" * 200_000 + "\n2,y\n"), ("blank.csv", "\n#Task,Status\n3,OPEN\n"),
+        ("mark.csv", "\ufeff\"#Task\",Status\n4,OPEN\n"), ("none.csv", "just text\n")])
+    archives = spark.createDataFrame([("CAR.zip", content)], "archive string, content binary")
+    records = ar.member_records(ar.archive_members(archives))
+    summary = {r.member: (r.n_columns, r.n_rows) for r in ar.dialect_summary(records).collect()}
+    assert summary == {"long.csv": (2, 2), "blank.csv": (2, 1), "mark.csv": (2, 1), "none.csv": (0, 0)}
+    names = {(r.member, r.name) for r in ar.header_fields(records).collect() if r.col_ord == 1}
+    assert names == {(m, "#Task") for m in ("long.csv", "blank.csv", "mark.csv")}
+    keys = {r.member: (r.key_column, r.renamed) for r in key_alias_summary(records).collect()}
+    assert keys == {"long.csv": ("#Task", False), "blank.csv": ("#Task", False), "mark.csv": ("#Task", False),
+                    "none.csv": (None, False)}
+    assert {r.record_key for r in export_change_rows(records, 1).collect()} == {"1", "2", "3", "4"}

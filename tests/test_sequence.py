@@ -37,9 +37,16 @@ def test_hot_key_split_over_partitions(spark, partitions):
             rows.append((k, i, rnd.choice(["X", "Y"]), f"{k}{i}"))
     df = spark.createDataFrame(rows, "k string, o int, v string, c string")
     if partitions is None:
-        got = change_points(df, "k", ["o"], "v", "c")  # one task: window per key
+        got = change_points(df, "k", ["o"], "v", "c")
     else:
-        got = change_points(df, "k", ["o"], "v", "c", partitions=partitions,
-                            max_single_task_bytes=0)
+        got = change_points(df, "k", ["o"], "v", "c", partitions=partitions)
     got = sorted((r.k, r.o, r.v, r.c, r.seq, r.next_carry) for r in got.collect())
     assert got == brute_force(rows)
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_next_change_without_a_carry_is_the_next_change(spark, tmp_path, partitions):
+    rows = [("k", 1, "A", "a"), ("k", 2, "B", None), ("k", 3, "C", "c")]
+    spark.createDataFrame(rows, "k string, o int, v string, c string").write.parquet(str(tmp_path / "rows"))
+    got = change_points(spark.read.parquet(str(tmp_path / "rows")), "k", ["o"], "v", "c", partitions=partitions)
+    assert [r.next_carry for r in got.orderBy("o").collect()] == [None, "c", None]
