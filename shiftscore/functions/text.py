@@ -82,5 +82,12 @@ def norm_upper(col: Column | str) -> Column:
     return F.upper(F.trim(_c(col)))
 
 
+def name_key(col: Column | str) -> Column:
+    """A person's name as it is compared: outer white space removed, inner
+    runs of it made one space, upper-cased."""
+    spaced = F.translate(_c(col), WHITESPACE, " " * len(WHITESPACE))
+    return F.upper(F.trim(F.regexp_replace(spaced, " +", " ")))
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

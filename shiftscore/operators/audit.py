@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftscore.functions.text import clean_key, norm_upper, trim_spaces
+from shiftscore.functions.text import clean_key, name_key, norm_upper, trim_spaces
 from shiftscore.functions.time import (archive_date, event_time, iso_week_key,
                                        iso_week_key_of_date, monday_of)
 from shiftscore.operators.facts import DATASETS, KEY_COLUMN, ORDER_COLUMNS
@@ -169,3 +169,52 @@ def unrostered_activity(facts: DataFrame, roster: DataFrame) -> DataFrame:
         F.count_if(ds == "oak").alias("n_oak"))
     return (counts.join(weeks, "week_key", "left_semi")
             .join(people, ["week_key", "person_id"], "left_anti"))
+
+
+def uncredited_findings(findings: DataFrame, roster: DataFrame) -> DataFrame:
+    """Findings that credit nobody on that week's roster, with a suggestion.
+
+    Kept are findings of rostered weeks whose trimmed ``person_id`` is
+    missing or on no roster row of the week. ``suggested_id`` is the one
+    rostered person of the reporter's name; none or several give NULL.
+    """
+    people = roster.select(iso_week_key_of_date("week_start").alias("week_key"),
+                           "person_id", name_key("name").alias("_name")).distinct()
+    listed = people.select("week_key", F.col("person_id").alias("_listed")).distinct()
+    names = (people.where(F.col("_name") != "").groupBy("week_key", "_name")
+             .agg(F.count_distinct("person_id").alias("_n"), F.min("person_id").alias("_id")))
+    kept = (findings.join(people.select("week_key").distinct(), "week_key", "left_semi")
+            .withColumns({"_listed": trim_spaces("person_id"), "_name": name_key("reporter")})
+            .join(listed, ["week_key", "_listed"], "left_anti"))
+    return kept.join(names, ["week_key", "_name"], "left").select(
+        "record_key", "week_key", "person_id", "reporter",
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_candidates"),
+        F.when(F.col("_n") == 1, F.col("_id")).alias("suggested_id"))
+
+
+def facts_known_by_week_end(rows: DataFrame) -> DataFrame:
+    """Facts as they stood on the Sunday ending the week they count in.
+
+    ``rows`` are keyed landed rows of any dataset. A row is known from the
+    week its archive was exported in (always, if the archive name has no
+    date). Per key, the newest known row changes only in weeks that bring
+    one, so rows are first reduced to one per key and week of export; a
+    running maximum over those gives each version and the weeks it stood.
+    A version counts if its event week is one of them.
+    """
+    place = F.struct("archive", "member", "row_ord")
+    values = F.struct("archive", "member", "row_ord", *[c for c in rows.columns if c not in (
+        "dataset", "record_key", "archive", "member", "row_ord", "raw_key")])
+    known = F.coalesce(monday_of(archive_date("archive")), F.lit("0001-01-01").cast("date"))
+    weekly = rows.withColumn("_known", known).groupBy("dataset", "record_key", "_known").agg(
+        F.max_by(values, place).alias("_row"))
+    key = Window.partitionBy("dataset", "record_key").orderBy("_known")
+    latest = F.max_by("_row", F.struct("_row.archive", "_row.member", "_row.row_ord")).over(
+        key.rowsBetween(Window.unboundedPreceding, 0))
+    versions = weekly.select("dataset", "record_key", "_known", latest.alias("_row"),
+                             F.lead("_known").over(key).alias("_until"))
+    facts = versions.select("dataset", "record_key", "_known", "_until", "_row.*").withColumn(
+        "event_ts", event_time())
+    week = monday_of("event_ts")
+    return (facts.where((week >= F.col("_known")) & (F.col("_until").isNull() | (week < F.col("_until"))))
+            .withColumn("week_key", iso_week_key("event_ts")).drop("_known", "_until"))

@@ -45,6 +45,29 @@ def change_rows(rows: DataFrame, batch: int, present: Sequence[str] | None = Non
     return rows.select(*cols)
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Change rows reduced to the last one per key and set of columns.
+
+    Rows of files with the same columns overwrite each other wholesale, so
+    only the last of them can still matter. The result merges to the same
+    values as all of ``changes``, and merges again with rows that arrive
+    later but belong earlier, which makes it the standing staging table.
+    """
+    layout = [has(c) for c in STAGE_VALUES]
+    rest = [c for c in changes.columns if c not in (*STAGE_KEY, *layout)]
+    last = F.max_by(F.struct(*rest), F.struct(*ORDER)).alias("_last")
+    return changes.groupBy(*STAGE_KEY, *layout).agg(last).select(*STAGE_KEY, *layout, "_last.*")
+
+
+def add_changes(standing: DataFrame, new: DataFrame) -> DataFrame:
+    """The standing change rows after adding ``new`` ones (both reduced by
+    ``latest_changes``). Rows of keys without news pass through."""
+    keys = new.select(*STAGE_KEY).distinct()
+    touched = standing.join(keys, list(STAGE_KEY), "left_semi")
+    return (standing.join(keys, list(STAGE_KEY), "left_anti")
+            .unionByName(latest_changes(touched.unionByName(new))))
+
+
 def stored_as_changes(stored: DataFrame) -> DataFrame:
     """Stored staging rows as the oldest changes, every column present."""
     cols = [F.col("dataset"), F.col("record_key"), F.lit(0).alias("batch"),
@@ -124,7 +147,7 @@ def upsert_facts(stored_facts: DataFrame | None, staged_batch: DataFrame) -> Dat
                .withColumn("week_key", F.coalesce("_stored_week", "_computed_week"))
                .drop("_computed_week", "_stored_week"))
     untouched = stored_facts.join(keys, list(STAGE_KEY), "left_anti")
-    return untouched.unionByName(touched.select(*untouched.columns))
+    return untouched.unionByName(touched, allowMissingColumns=True)
 
 
 # Columns the enrichment derives on every fact table, and their types.

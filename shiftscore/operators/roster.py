@@ -53,6 +53,16 @@ def roster_rows(cells: DataFrame) -> DataFrame:
         F.col("_r.fetched_at").cast("timestamp_ntz").alias("updated_at"))
 
 
+def merge_rosters(standing: DataFrame | None, new: DataFrame) -> DataFrame:
+    """The standing weekly roster after adding newer fetches: per week, block
+    and person, the row of the latest fetch."""
+    if standing is None:
+        return new
+    rest = [c for c in ROSTER_COLUMNS if c not in ROSTER_KEY]
+    return (standing.unionByName(new).groupBy(*ROSTER_KEY)
+            .agg(F.max_by(F.struct(*rest), "updated_at").alias("_r")).select(*ROSTER_KEY, "_r.*"))
+
+
 def layer_number(layer: Column | str) -> Column:
     """Integer of all ASCII digits of the layer label; NULL without digits.
 

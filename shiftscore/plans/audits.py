@@ -44,3 +44,10 @@ def unrostered_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activity of people on no roster that week, per dataset."""
     return audit.unrostered_activity(fx.load_facts(spark, base_dir, flag=False),
                                      roster(spark, base_dir))
+
+
+def uncredited_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Findings whose reporter is on no roster that week, with the rostered
+    person of the same name where there is exactly one."""
+    findings = fx.load_facts(spark, base_dir, ["findings"], ["reporter"], flag=False)
+    return audit.uncredited_findings(findings, roster(spark, base_dir))

@@ -174,3 +174,26 @@ def weekly_shortfall(spark: SparkSession, base_dir: str) -> DataFrame:
     return shortfalls(_scored_week(spark, base_dir)).select(
         "week_key", "person_id", "block", "department", "indicator", "plan", "actual",
         "remaining")
+
+
+def score_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whose weekly total changed after the week closed, because exports
+    arrived late or were corrected: the total as reported on the week's
+    Sunday next to the current one, with the activities behind each."""
+    from shiftscore.operators.audit import facts_known_by_week_end
+    rows = None
+    for ds in fx.DATASETS:
+        part = fx.keyed_rows(fx.landed_rows(spark, base_dir, ds, [*COUNT_INPUT_COLUMNS, "role"]), ds)
+        rows = part if rows is None else rows.unionByName(part)
+    reported = fx.with_flag(facts_known_by_week_end(rows), fx.flag_lookup(spark, base_dir))
+    activities = F.expr("CAST(inspection_actual + hazard_actual + oak_actual + observation_actual"
+                        " + coaching_actual AS BIGINT)")
+    key = ["week_key", "block", "person_id"]
+    now = scored_rows(spark, base_dir).select(
+        *key, "name", "department", F.col("total_ach").alias("current_total"),
+        activities.alias("current_activities"))
+    then = scored_rows(spark, base_dir, facts=reported).select(
+        *key, F.col("total_ach").alias("reported_total"), activities.alias("reported_activities"))
+    return now.join(then, key).where("reported_total <> current_total").select(
+        *key, "name", "department", "reported_total", "current_total",
+        "reported_activities", "current_activities")

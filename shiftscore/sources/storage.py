@@ -37,6 +37,15 @@ def file_states(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, in
     return sorted(found)
 
 
+def _has_data(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     return _fs_exists(spark, os.path.join(path, "_SUCCESS"))
 
@@ -46,10 +55,17 @@ def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     """Write ``build()`` to ``path`` unless a committed copy is there; then
     read it back, so later steps start from the stored table."""
     if not is_committed(spark, path):
-        writer = build().write.mode("overwrite")
+        rows = build()
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+            # Bring each partition's rows together first, or every task would
+            # leave a small file in every partition; large ones are split.
+            writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        else:
+            writer = rows.write
+        writer.mode("overwrite").parquet(path)
+    if partition_by and not _has_data(spark, path):
+        # Without rows a partitioned write leaves no file to read the columns from.
+        build().limit(0).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -61,11 +77,15 @@ def publish(spark: SparkSession, root: str, batch_id: str, run_dir: str) -> None
     row.write.mode("append").parquet(os.path.join(root, PUBLISH_LOG))
 
 
-def published_run(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest published run, or None."""
+def published_run(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """Folder of the newest published run, or None; with ``before``, of the
+    newest one whose batch id is smaller."""
     log = os.path.join(root, PUBLISH_LOG)
     if not _fs_exists(spark, log):
         return None
-    latest = (spark.read.parquet(log).orderBy(F.desc("batch_id"), F.desc("published_at"))
+    runs = spark.read.parquet(log)
+    if before is not None:
+        runs = runs.where(F.col("batch_id") < before)
+    latest = (runs.orderBy(F.desc("batch_id"), F.desc("published_at"))
               .select("run_dir").limit(1).collect())
     return latest[0]["run_dir"] if latest else None
