@@ -35,6 +35,7 @@ _NEEDS = {
     "layer_parse": _ROSTER, "special_cohort_flag": _ROSTER,
     "active_week_scope": ("facts_cte", "roster_cte", "weekly_scope_cte"),
     "unrostered_activity": ("facts_cte", "roster_cte"),
+    "uncredited_findings": ("facts_cte", "roster_cte"),
     "roster_coverage": ("facts_cte", "roster_cte"),
     "weekly_scorecard": _WEEK, "roster_actuals_join": _WEEK, "attendance_gate": _WEEK,
     "proportional_target_split": _WEEK, "layer_targets": _WEEK, "mode_targets": _WEEK,
