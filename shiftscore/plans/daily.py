@@ -14,7 +14,6 @@ updated only after every write has succeeded.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from functools import reduce
 
@@ -33,25 +32,20 @@ from shiftscore.operators.scoring import SCORECARD_COLUMNS, score
 from shiftscore.plans.facts import WATCHLIST_VIEW, overdue_watchlist
 from shiftscore.plans.params import DEFAULT_RUN, YEAR_END_RUN, RunParameters
 from shiftscore.plans.scorecard import SCORECARD_VIEW, weekly_scorecard
+from shiftscore.plans.store import input_tag
 from shiftscore.policy import DEFAULT_POLICY, ScoringPolicy
 from shiftscore.session import output_root
 from shiftscore.sources import archives as ar
 from shiftscore.sources import storage
 from shiftscore.sources.config import active_week
 from shiftscore.sources.roster import missing_header_columns
-from shiftscore.sources.tables import LANDED_TABLES, read_table, table_path
+from shiftscore.sources.tables import LANDED_TABLES, read_table
 
 # Tables whose files identify a run.
 INPUT_TABLES = (*LANDED_TABLES.values(), "export_archives", "roster_cells", "week_config",
                 "flag_subcategories", "recipients")
 
 
-def _input_tag(spark: SparkSession, base_dir: str, *more: object) -> str:
-    """Short name of the input files as they are now, and of ``more``."""
-    files = storage.file_states(spark, [table_path(base_dir, name) for name in INPUT_TABLES])
-    return hashlib.sha1(repr((files, more)).encode()).hexdigest()[:12]
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
@@ -117,7 +111,7 @@ def _run(spark: SparkSession, base_dir: str, run: RunParameters, policy: Scoring
     # continues: restarting the same one resumes, any other starts anew.
     rebuilt = storage.published_run(spark, previous) if previous else None
     run_dir = os.path.join(root, "runs", run.batch_id,
-                           _input_tag(spark, base_dir, run, policy, previous, rebuilt))
+                           input_tag(spark, base_dir, INPUT_TABLES, run, policy, previous, rebuilt))
 
     def write(name, build, partition_by=()):
         return storage.write_once(spark, os.path.join(run_dir, name), build, partition_by)
@@ -164,7 +158,7 @@ def _run(spark: SparkSession, base_dir: str, run: RunParameters, policy: Scoring
     watch = write("watchlist", lambda: ageing.overdue_watchlist(
         facts.where(F.col("dataset") == "findings"), run.as_of, run.company))
     write("department_reports", lambda: report.department_reports(
-        card, run.as_of, run.max_report_rows, run.title_prefix), ["department"])
+        card, run.as_of, run.max_report_rows, run.title_prefix))
     depts = write("report_departments", lambda: report.report_departments(card))
     write("outbox", lambda: report.delivery_manifest(
         depts, read_table(spark, base_dir, "recipients"), run.as_of, run.title_prefix))
@@ -266,7 +260,7 @@ def publish_views(spark: SparkSession, base_dir: str, run: RunParameters = DEFAU
     Both results are written before either view changes, so readers never
     meet a failing or half-new pair. Returns each view with its row count.
     """
-    folder = os.path.join(root or output_root(spark), "views", _input_tag(spark, base_dir, run))
+    folder = os.path.join(root or output_root(spark), "views", input_tag(spark, base_dir, INPUT_TABLES, run))
     results = {
         SCORECARD_VIEW: lambda: weekly_scorecard(spark, base_dir, publish=False),
         WATCHLIST_VIEW: lambda: overdue_watchlist(spark, base_dir, run, publish=False)}

@@ -3,17 +3,20 @@ and promote into facts."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftscore.functions.time import archive_date, event_time, iso_week_key
 from shiftscore.operators import facts as fx
-from shiftscore.operators.exports import export_change_rows, key_alias_summary
-from shiftscore.operators.merge import (STAGE_VALUES, change_rows, derived_columns,
-                                        evolve_schema, merge_changes, upsert_facts)
+from shiftscore.operators.exports import export_change_rows, export_rejects, key_alias_summary
+from shiftscore.operators.merge import (STAGE_KEY, add_changes, change_rows, derived_columns,
+                                        evolve_schema, latest_changes, merge_changes, upsert_facts)
 from shiftscore.plans.params import DEFAULT_RUN, RunParameters
+from shiftscore.plans.store import job_tables
 from shiftscore.sources import archives as ar
-from shiftscore.sources.tables import read_table
+from shiftscore.sources.tables import LANDED_TABLES, read_table
 
 
 def _archives(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,41 +66,71 @@ def staged_facts(staged: DataFrame, lookup: DataFrame | None, week_key: bool = T
 
 def daily_export_load(spark: SparkSession, base_dir: str,
                       run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Every delivered archive merged into empty staging, as facts."""
-    changes = export_change_rows(_records(spark, base_dir), batch=1)
-    staged = merge_changes(changes, None, run.batch_id, run.as_of)
-    return staged_facts(staged, fx.flag_lookup(spark, base_dir))
+    """Every delivered archive merged into empty staging, as facts.
+
+    Writes the decoded records, each member's dialect, the rejects, staging
+    and the facts by dataset and week.
+    """
+    write = job_tables(spark, base_dir, "export_load", ["export_archives", "flag_subcategories"], run)
+    records = write("member_records", lambda: _records(spark, base_dir))
+    write("member_dialects", lambda: ar.dialect_summary(records))
+    write("rejects", lambda: export_rejects(records))
+    staged = write("staging", lambda: merge_changes(
+        export_change_rows(records, batch=1), None, run.batch_id, run.as_of), ["dataset"])
+    facts = write("facts", lambda: staged_facts(staged, fx.flag_lookup(spark, base_dir)),
+                  ["dataset", "week_key"])
+    return facts.select(*fx.FACT_COLUMNS)
 
 
 def staging_upsert(spark: SparkSession, base_dir: str,
                    run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Oak members merged into an empty staging table."""
-    records = _records(spark, base_dir).where(ar.route_dataset("archive") == "oak")
-    staged = merge_changes(export_change_rows(records, batch=1), None, run.batch_id, run.as_of)
+    """Oak members merged into an empty staging table, written as a snapshot."""
+    write = job_tables(spark, base_dir, "oak_staging", ["export_archives"], run)
+    records = write("member_records", lambda: ar.member_records(ar.archive_members(
+        _archives(spark, base_dir).where(ar.route_dataset("archive") == "oak"))))
+    staged = write("staging", lambda: merge_changes(
+        export_change_rows(records, batch=1), None, run.batch_id, run.as_of))
     return staged.select("record_key", "person_id", "role", "mode", "source_file")
 
 
 def fact_upsert(spark: SparkSession, base_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """Two successive batches of findings: staging merge, then fact upsert
-    that keeps the week key of facts that already have one."""
+    that keeps the week key of facts that already have one.
+
+    Staging and facts are written after each batch, and the next one starts
+    from the stored tables.
+    """
+    write = job_tables(spark, base_dir, "fact_upsert", ["finding_rows"], run)
     rows = fx.keyed_rows(fx.landed_rows(spark, base_dir, "findings"), "findings")
-    day = F.date_format(archive_date("archive"), "yyyyMMdd")
-    first = change_rows(rows.where(day < run.second_batch_from), batch=1)
-    second = change_rows(rows.where(~(day < run.second_batch_from) | day.isNull()), batch=2)
-    staged1 = merge_changes(first, None, "batch1", run.as_of)
-    facts1 = upsert_facts(None, staged1)
-    staged2 = merge_changes(second, staged1, "batch2", run.as_of)
-    facts2 = upsert_facts(facts1, staged2.where(F.col("batch_id") == "batch2"))
-    return facts2.select("record_key", event_time().alias("event_ts"), "week_key", "status")
+    early = F.coalesce(F.date_format(archive_date("archive"), "yyyyMMdd") < run.second_batch_from, F.lit(False))
+
+    def promoted(staged: DataFrame, stored: DataFrame | None) -> DataFrame:
+        return upsert_facts(stored, merge_changes(staged, None, run.batch_id, run.as_of)).drop("source_file")
+
+    first = write("staging_1", lambda: latest_changes(change_rows(rows.where(early), batch=1)))
+    facts = write("facts_1", lambda: promoted(first, None))
+    second = write("changes_2", lambda: latest_changes(change_rows(rows.where(~early), batch=1)))
+    staging = write("staging_2", lambda: add_changes(first, second))
+    touched = staging.join(second.select(*STAGE_KEY).distinct(), list(STAGE_KEY), "left_semi")
+    return write("facts_2", lambda: promoted(touched, facts)).select(
+        "record_key", event_time().alias("event_ts"), "week_key", "status")
 
 
 def schema_evolve(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The derived columns each fact table holds after evolution."""
-    rows = []
+    """The derived columns each stored fact table holds after evolution.
+
+    Fact tables are written with their source columns; those that the
+    enrichment fills are then added as NULLs, without rewriting a value.
+    """
+    write = job_tables(spark, base_dir, "schema_evolve", list(LANDED_TABLES.values()))
+    held = []
     for ds in fx.DATASETS:
-        base = fx.keyed_rows(fx.landed_rows(spark, base_dir, ds), ds).select(
-            "dataset", "record_key", *STAGE_VALUES)
-        evolved = evolve_schema(evolve_schema(base, ds), ds)
-        for name, _ in derived_columns(ds).items():
-            rows.append((ds, name, evolved.schema[name].dataType.simpleString()))
-    return spark.createDataFrame(rows, "dataset string, column_name string, data_type string")
+        stored = write(ds, lambda: fx.load_facts(spark, base_dir, [ds], flag=False).drop(
+            *derived_columns(ds), "flagged"))
+        evolved = evolve_schema(stored, ds)
+        listed = F.inline(F.array(*[F.struct(
+            F.lit(ds).alias("dataset"), F.lit(c).alias("column_name"),
+            F.lit(evolved.schema[c].dataType.simpleString()).alias("data_type"))
+            for c in evolved.columns if c not in stored.columns]))
+        held.append(evolved.agg(F.count(F.lit(1)).alias("n_rows")).select(listed))
+    return reduce(DataFrame.unionByName, held)

@@ -5,21 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftscore.functions.time import event_time, iso_week_key
+from shiftscore.functions.time import as_timestamp_ntz, event_time, iso_week_key
 from shiftscore.operators import ageing, clean
 from shiftscore.operators import facts as fx
 from shiftscore.operators.activity import activity_union as _activity_union
 from shiftscore.operators.activity import COUNT_INPUT_COLUMNS, weekly_counts
 from shiftscore.plans.params import DEFAULT_RUN, RunParameters
+from shiftscore.plans.store import job_tables
 from shiftscore.sources.tables import LANDED_TABLES, read_table
 
 FINDING_DETAIL_COLUMNS = (*fx.CORE_TEXT_COLUMNS, "owner", "created_text", "reporter",
                           "reporter_company", "description", "photo")
 
 
-def landed_rows_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keyed, enriched facts of the four landed tables (one load)."""
-    return fx.fact_projection(fx.load_facts(spark, base_dir))
+def landed_rows_load(spark: SparkSession, base_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
+    """Keyed, enriched facts of the four landed tables (one load).
+
+    Writes staging by dataset with its lineage, the facts by dataset and
+    week, and the rejects.
+    """
+    write = job_tables(spark, base_dir, "landed_load", [*LANDED_TABLES.values(), "flag_subcategories"], run)
+    staged = write("staging", lambda: fx.load_facts(spark, base_dir, text_columns=fx.TEXT_COLUMNS, flag=False)
+                   .drop("flagged").withColumns({"batch_id": F.lit(run.batch_id),
+                                                 "loaded_at": as_timestamp_ntz(run.as_of)}), ["dataset"])
+    facts = write("facts", lambda: fx.fact_projection(fx.with_flag(staged, fx.flag_lookup(spark, base_dir))),
+                  ["dataset", "week_key"])
+    write("rejects", lambda: clean.load_rejects(spark, base_dir))
+    return facts.select(*fx.FACT_COLUMNS)
 
 
 def findings(spark: SparkSession, base_dir: str, detail: bool = False) -> DataFrame:
@@ -156,4 +168,5 @@ def lineage_stamp(spark: SparkSession, base_dir: str, run: RunParameters = DEFAU
 
 def load_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed rows with a bad key, impossible time or unreadable due date."""
-    return clean.load_rejects(spark, base_dir)
+    write = job_tables(spark, base_dir, "load_rejects", list(LANDED_TABLES.values()))
+    return write("rejects", lambda: clean.load_rejects(spark, base_dir))

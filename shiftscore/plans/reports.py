@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftscore.operators import report as rp
 from shiftscore.plans.params import DEFAULT_RUN, RunParameters
 from shiftscore.plans.scorecard import weekly_scorecard
-from shiftscore.sources.tables import read_table
+from shiftscore.plans.store import job_tables
+from shiftscore.sources.tables import LANDED_TABLES, read_table
+
+# Tables the scorecard is computed from.
+CARD_TABLES = (*LANDED_TABLES.values(), "flag_subcategories", "roster_cells", "week_config")
 
 
 def _card(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,9 +51,12 @@ def localized_caption(spark: SparkSession, base_dir: str,
 
 def department_reports(spark: SparkSession, base_dir: str,
                        run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Every department's report rows with rank, title and caption."""
-    return rp.department_reports(_card(spark, base_dir), run.as_of, run.max_report_rows,
-                                 run.title_prefix)
+    """Every department's report rows with rank, title and caption, written
+    as one table beside the ordered department list."""
+    write = job_tables(spark, base_dir, "reports", CARD_TABLES, run)
+    card = write("scorecard", lambda: _card(spark, base_dir))
+    write("departments", lambda: rp.report_departments(card))
+    return write("reports", lambda: rp.department_reports(card, run.as_of, run.max_report_rows, run.title_prefix))
 
 
 def achievement_band(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,7 +85,9 @@ def report_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delivery_manifest(spark: SparkSession, base_dir: str,
                       run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """The outbox: every recipient paired with every report, in file order."""
-    depts = rp.report_departments(_card(spark, base_dir))
-    return rp.delivery_manifest(depts, read_table(spark, base_dir, "recipients"),
-                                run.as_of, run.title_prefix)
+    """The outbox: every recipient paired with every report, in file order.
+    It is written as a table; nothing is sent."""
+    write = job_tables(spark, base_dir, "outbox", [*CARD_TABLES, "recipients"], run)
+    return write("outbox", lambda: rp.delivery_manifest(
+        rp.report_departments(_card(spark, base_dir)), read_table(spark, base_dir, "recipients"),
+        run.as_of, run.title_prefix))

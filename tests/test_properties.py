@@ -61,7 +61,7 @@ def test_python_runs_only_in_archive_decoding(spark, sf001):
                scorecard.scorecard_all_weeks(spark, sf001)):
         plan = _plan(df)
         assert "Python" not in plan and "MapInArrow" not in plan
-    assert "MapInArrow" in _plan(exports.daily_export_load(spark, sf001))
+    assert "MapInArrow" in _plan(exports.csv_dialect_scan(spark, sf001))
 
 
 def test_week_filter_prunes_stored_fact_partitions(spark, sf0001):
