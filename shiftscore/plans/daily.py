@@ -117,7 +117,7 @@ def _run(spark: SparkSession, base_dir: str, run: RunParameters, policy: Scoring
         return storage.write_once(spark, os.path.join(run_dir, name), build, partition_by)
 
     def before(name):
-        return spark.read.parquet(os.path.join(previous, name)) if previous else None
+        return storage.stored_table(spark, os.path.join(previous, name)) if previous else None
 
     new = _Delivery(spark, base_dir, run, before("applied_files"))
     decoded = ar.member_records(ar.archive_members(new.archives))
@@ -175,7 +175,7 @@ def daily_run(spark: SparkSession, base_dir: str, run: RunParameters = DEFAULT_R
               policy: ScoringPolicy = DEFAULT_POLICY, root: str | None = None) -> DataFrame:
     """Run the whole daily job from empty tables; return the outbox it wrote."""
     run_dir = _run(spark, base_dir, run, policy, root or output_root(spark), None)
-    return spark.read.parquet(os.path.join(run_dir, "outbox"))
+    return storage.stored_table(spark, os.path.join(run_dir, "outbox"))
 
 
 def continue_daily_run(spark: SparkSession, base_dir: str, run: RunParameters,
@@ -185,7 +185,7 @@ def continue_daily_run(spark: SparkSession, base_dir: str, run: RunParameters,
     run starts empty. Returns the outbox."""
     root = root or output_root(spark)
     run_dir = _run(spark, base_dir, run, policy, root, storage.published_run(spark, root, run.batch_id))
-    return spark.read.parquet(os.path.join(run_dir, "outbox"))
+    return storage.stored_table(spark, os.path.join(run_dir, "outbox"))
 
 
 def _two_runs(spark: SparkSession, base_dir: str, root: str | None) -> str:
@@ -201,19 +201,19 @@ def incremental_daily_run(spark: SparkSession, base_dir: str, root: str | None =
     Values are those of a single run over everything; a fact keeps the week
     it was first counted in.
     """
-    return fx.fact_projection(spark.read.parquet(
-        os.path.join(_two_runs(spark, base_dir, root), "facts")))
+    return fx.fact_projection(storage.stored_table(spark, os.path.join(
+        _two_runs(spark, base_dir, root), "facts")))
 
 
 def standing_facts(spark: SparkSession, run_dir: str) -> DataFrame:
     """A run's facts, with the weeks rebuilt since then in place of the old."""
-    facts = spark.read.parquet(os.path.join(run_dir, "facts"))
+    facts = storage.stored_table(spark, os.path.join(run_dir, "facts"))
     rebuilt = storage.published_run(spark, run_dir)
     if rebuilt is None:
         return facts
-    weeks = _weeks(spark.read.parquet(os.path.join(rebuilt, "weeks_to_rescore")))
+    weeks = _weeks(storage.stored_table(spark, os.path.join(rebuilt, "weeks_to_rescore")))
     return facts.where(~F.coalesce(F.col("week_key").isin(weeks), F.lit(False))).unionByName(
-        spark.read.parquet(os.path.join(rebuilt, "facts")))
+        storage.stored_table(spark, os.path.join(rebuilt, "facts")))
 
 
 def _weeks(table: DataFrame) -> list[str]:
@@ -242,7 +242,7 @@ def rebuild_week_keys(spark: SparkSession, base_dir: str, cutoff_hours: int = 6,
     """
     run_dir = _two_runs(spark, base_dir, root)
     out = os.path.join(run_dir, "week_rebuilds", f"{cutoff_hours}h")
-    facts = spark.read.parquet(os.path.join(run_dir, "facts"))
+    facts = storage.stored_table(spark, os.path.join(run_dir, "facts"))
     moves = storage.write_once(spark, os.path.join(out, "moves"), lambda: moved_weeks(facts, cutoff_hours))
     weeks = storage.write_once(spark, os.path.join(out, "weeks_to_rescore"), lambda: moves.select(
         F.explode(F.array("old_week", "new_week")).alias("week_key")).where("week_key IS NOT NULL").distinct())
@@ -279,4 +279,4 @@ def published_table(spark: SparkSession, name: str, root: str | None = None) ->
     run_dir = storage.published_run(spark, root)
     if run_dir is None:
         raise LookupError(f"no published run below {root}")
-    return spark.read.parquet(os.path.join(run_dir, name))
+    return storage.stored_table(spark, os.path.join(run_dir, name))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftscore.functions.time import iso_week_key_of_date
 from shiftscore.operators import facts as fx
 from shiftscore.operators.activity import COUNT_INPUT_COLUMNS, weekly_counts
 from shiftscore.operators.roster import roster_rows, with_layer
-from shiftscore.operators.scoring import SCORECARD_COLUMNS, score
+from shiftscore.operators.scoring import SCORECARD_COLUMNS, score, with_cohort, with_targets
 from shiftscore.policy import DEFAULT_POLICY, ScoringPolicy
 from shiftscore.sources.config import ActiveWeek, active_week
 from shiftscore.sources.tables import read_table
@@ -112,15 +112,22 @@ def proportional_target_split(spark: SparkSession, base_dir: str) -> DataFrame:
         "person_id", "block", "is_special", "inspection_plan", "hazard_plan")
 
 
+def _tier_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The configured week's roster with targets that depend on tier and
+    attendance only, so no fact is read."""
+    rows = with_cohort(scored_roster(spark, base_dir, active_week(spark, base_dir)))
+    return with_targets(rows.withColumns({"inspection_actual": F.lit(0), "hazard_actual": F.lit(0)}))
+
+
 def layer_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Oak, observation and coaching targets of each scored row."""
-    return _scored_week(spark, base_dir).select(
+    return _tier_targets(spark, base_dir).select(
         "person_id", "block", "layer_num", "oak_plan", "observation_plan", "coaching_plan")
 
 
 def mode_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Post-event and real-time targets of each scored row."""
-    return _scored_week(spark, base_dir).select(
+    return _tier_targets(spark, base_dir).select(
         "person_id", "block", "layer_num", "post_event_plan", "real_time_plan")
 
 
@@ -148,11 +155,9 @@ def composite_score(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_week_over_week(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each scored week's total next to the same person's and block's
     total of the week starting seven days earlier."""
-    cur = scored_rows(spark, base_dir).select("week_start", "week_key", "block", "person_id",
-                                              "total_ach")
-    prev = cur.select(F.date_add("week_start", 7).alias("week_start"), "block", "person_id",
-                      F.col("total_ach").alias("prev_total"))
-    out = cur.join(prev, ["week_start", "block", "person_id"], "left")
+    seven_days_before = (Window.partitionBy("block", "person_id").orderBy(F.unix_date("week_start"))
+                         .rangeBetween(-7, -7))
+    out = scored_rows(spark, base_dir).withColumn("prev_total", F.max("total_ach").over(seven_days_before))
     return out.select("week_key", "block", "person_id", "total_ach", "prev_total",
                       (F.col("total_ach") - F.col("prev_total")).cast("int").alias("delta"))
 

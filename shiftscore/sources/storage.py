@@ -2,7 +2,7 @@
 
 Each run writes its tables below its own folder; a table counts as written
 once Spark's commit marker ``_SUCCESS`` exists, so a restarted run skips
-finished tables and rewrites unfinished ones. A run becomes visible only
+finished tables and writes unfinished ones anew. A run becomes visible only
 when a row naming it is appended to the publish log.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,27 +47,53 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    return _fs_exists(spark, os.path.join(path, "_SUCCESS"))
+def _attempts(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the writes of a table, oldest first."""
+    if not _fs_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().toString() for status in fs.listStatus(hpath))
+
+
+def _committed(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest finished write of a table, or None."""
+    done = [a for a in _attempts(spark, path) if _fs_exists(spark, os.path.join(a, "_SUCCESS"))]
+    return done[-1] if done else None
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by ``write_once``."""
+    folder = _committed(spark, path)
+    if folder is None:
+        raise LookupError(f"no finished table at {path}")
+    return spark.read.parquet(folder)
 
 
 def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame],
                partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``build()`` to ``path`` unless a committed copy is there; then
-    read it back, so later steps start from the stored table."""
-    if not is_committed(spark, path):
-        rows = build()
+    """Write ``build()`` below ``path`` unless a finished copy is there; then
+    read it back, so later steps start from the stored table.
+
+    Every write has a folder of its own, so what a stopped run left is
+    passed over and nothing is ever overwritten.
+    """
+    def attempt() -> str:
+        return os.path.join(path, f"{len(_attempts(spark, path)):04d}-{uuid.uuid4().hex}")
+
+    folder = _committed(spark, path)
+    if folder is None:
+        rows, folder = build(), attempt()
         if partition_by:
             # Bring each partition's rows together first, or every task would
             # leave a small file in every partition; large ones are split.
-            writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+            rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
         else:
-            writer = rows.write
-        writer.mode("overwrite").parquet(path)
-    if partition_by and not _has_data(spark, path):
+            rows.write.parquet(folder)
+    if partition_by and not _has_data(spark, folder):
         # Without rows a partitioned write leaves no file to read the columns from.
-        build().limit(0).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        build().limit(0).write.parquet(attempt())
+    return stored_table(spark, path)
 
 
 def publish(spark: SparkSession, root: str, batch_id: str, run_dir: str) -> None:

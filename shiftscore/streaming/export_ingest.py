@@ -39,7 +39,7 @@ def export_stream_ingest(spark: SparkSession, base_dir: str,
     aggs = [F.max_by(F.col(c), F.when(F.col(has(c)), order)).alias(c) for c in STAGE_VALUES]
     aggs.append(F.max_by(F.concat_ws("::", "archive", "member"), order).alias("source_file"))
     aggs.append(F.min_by(iso_week_key(ts), F.when(ts.isNotNull(), order)).alias("week_key"))
-    root = state_dir or work_dir(spark, "export_ingest", base_dir)
+    root = state_dir or work_dir(spark, "export_ingest", base_dir, ["export_archives"])
     schema = run_keyed_state(changes, ["dataset", "record_key"], aggs,
                              os.path.join(root, "log"), os.path.join(root, "checkpoint"),
                              "export_ingest")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from shiftscore.functions.time import event_time, iso_week_key
 from shiftscore.operators import facts as fx
 from shiftscore.operators.activity import weekly_counts
 from shiftscore.session import checkpoint_root
-from shiftscore.sources.tables import LANDED_TABLES, stream_table
+from shiftscore.sources.storage import file_states
+from shiftscore.sources.tables import LANDED_TABLES, is_directory, stream_table, table_path
 from shiftscore.streaming.keyed_state import latest_state, run_keyed_state
 
 VALUES = ("archive", "member", "row_ord", "person_id", "mode", "source", "subcategory",
@@ -39,9 +41,16 @@ def _stream_rows(spark: SparkSession, base_dir: str, dataset: str,
     return rows.select("dataset", "record_key", *VALUES)
 
 
-def work_dir(spark: SparkSession, job: str, base_dir: str) -> str:
-    """State folder of one streaming job over one source folder."""
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+def work_dir(spark: SparkSession, job: str, base_dir: str, tables: Iterable[str]) -> str:
+    """State folder of one streaming job over the given tables.
+
+    A table that is a folder grows by new files and keeps its state. One
+    that is a single file can only change by being rewritten, which a file
+    stream would overlook, so the state starts anew with each version of it.
+    """
+    paths = [table_path(base_dir, name) for name in tables]
+    source = [path if is_directory(spark, path) else file_states(spark, [path]) for path in paths]
+    tag = hashlib.sha1(repr(source).encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "streams", job, tag)
 
 
@@ -55,7 +64,7 @@ def streaming_week_actuals(spark: SparkSession, base_dir: str,
         union = rows if union is None else union.unionByName(rows)
     order = F.struct("archive", "member", "row_ord")
     last = F.max_by(F.struct(*[F.col(c) for c in VALUES]), order).alias("last")
-    root = state_dir or work_dir(spark, "week_actuals", base_dir)
+    root = state_dir or work_dir(spark, "week_actuals", base_dir, LANDED_TABLES.values())
     schema = run_keyed_state(union, ["dataset", "record_key"], [last],
                              os.path.join(root, "log"), os.path.join(root, "checkpoint"),
                              "week_actuals")

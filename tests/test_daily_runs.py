@@ -38,7 +38,7 @@ def test_two_runs_leave_the_tables_of_one(spark, roots):
 
 def test_facts_keep_the_week_they_were_first_counted_in(spark, roots):
     split = roots[0]
-    first = spark.read.parquet(storage.published_run(spark, split, DEFAULT_RUN.batch_id) + "/facts")
+    first = storage.stored_table(spark, storage.published_run(spark, split, DEFAULT_RUN.batch_id) + "/facts")
     kept = first.where("week_key IS NOT NULL").select("dataset", "record_key", F.col("week_key").alias("first"))
     now = _facts(spark, split).join(kept, ["dataset", "record_key"])
     assert now.count() == kept.count() > 0
@@ -64,7 +64,7 @@ def test_rebuilt_weeks_start_at_the_cutoff_hour(spark, sf0001, tmp_path):
     moves = daily.rebuild_week_keys(spark, sf0001, 6, root=root)
     run_dir = storage.published_run(spark, root)
     own, standing = (df.select("dataset", "record_key", "event_ts", "week_key") for df in (
-        spark.read.parquet(run_dir + "/facts"), daily.standing_facts(spark, run_dir)))
+        storage.stored_table(spark, run_dir + "/facts"), daily.standing_facts(spark, run_dir)))
     assert moves.count() > 0
     assert daily.moved_weeks(standing, 6).count() == 0
     expected = own.join(moves.select("dataset", "record_key", "new_week"), ["dataset", "record_key"], "left")

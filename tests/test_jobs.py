@@ -128,3 +128,13 @@ def test_stream_state_compaction_keeps_results(spark, sf0001):
     compact_state(spark, os.path.join(state, "log"), ["dataset", "record_key"])
     assert os.path.isdir(os.path.join(state, "log_base"))
     assert as_bag(streaming_week_actuals(spark, sf0001, state_dir=state).collect()) == first
+
+
+def test_stream_sees_a_rewritten_table(spark, sf0001, tmp_path):
+    import pyarrow.parquet as pq
+    archives = pq.read_table(f"{sf0001}/export_archives.parquet")
+    (tmp_path / "flag_subcategories.parquet").symlink_to(f"{sf0001}/flag_subcategories.parquet")
+    for rows in (archives.slice(0, archives.num_rows - 1), archives):
+        pq.write_table(rows, tmp_path / "export_archives.parquet")
+        got = export_stream_ingest(spark, str(tmp_path))
+        assert as_bag(got.collect()) == as_bag(exports.daily_export_load(spark, str(tmp_path)).collect())
