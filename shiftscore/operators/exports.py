@@ -38,12 +38,13 @@ LABELS = {
     "hour": ("Jam",),
     "minute": ("Menit",),
 }
-# Business-key label per dataset; findings accept "Task" when "#Task" is absent.
+# Business-key label per dataset, matched exactly; a member without it loads
+# nothing. Findings accept "Task" when "#Task" is absent.
 KEY_LABELS = {
-    "findings": ("#Task",),
-    "observations": ("No ID", "No Id"),
-    "coachings": ("No ID", "No Id"),
-    "oak": ("No Id", "No ID"),
+    "findings": "#Task",
+    "observations": "No ID",
+    "coachings": "No ID",
+    "oak": "No Id",
 }
 TASK_LABEL, TASK_ALIAS = "#Task", "Task"
 ROLE_LABEL = "Tipe Observer"
@@ -100,9 +101,8 @@ def member_layout(records: DataFrame) -> DataFrame:
 
 def _positions() -> list[tuple[str, F.Column]]:
     """Position columns of the key and every mapped column, from ``names``."""
-    key_pos = (F.when(F.col("dataset") == "findings", _position(KEY_LABELS["findings"]))
-               .when(F.col("dataset") == "oak", _position(KEY_LABELS["oak"]))
-               .otherwise(_position(KEY_LABELS["observations"])))
+    key_pos = F.coalesce(*[F.when(F.col("dataset") == ds, F.array_position("names", label))
+                           for ds, label in KEY_LABELS.items()])
     return [("_pos_key", key_pos), *[(f"_pos_{c}", _position(LABELS[c])) for c in STAGE_VALUES]]
 
 

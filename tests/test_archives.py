@@ -9,7 +9,7 @@ import zipfile
 import pyarrow.parquet as pq
 import pytest
 
-from shiftscore.operators.exports import export_change_rows, key_alias_summary
+from shiftscore.operators.exports import export_change_rows, export_rejects, key_alias_summary
 from shiftscore.operators.merge import merge_changes
 from shiftscore.plans import exports
 from shiftscore.sources import archives as ar
@@ -23,8 +23,7 @@ LABELS = {
     "Tipe Observer": "role", "Tahun": "year", "Bulan": "month", "Tanggal": "day", "Jam": "hour",
     "Menit": "minute",
 }
-KEYS = {"findings": ["#Task"], "observations": ["No ID", "No Id"],
-        "coachings": ["No ID", "No Id"], "oak": ["No Id", "No ID"]}
+KEYS = {"findings": "#Task", "observations": "No ID", "coachings": "No ID", "oak": "No Id"}
 
 
 def route(name):
@@ -74,13 +73,12 @@ def brute_force_load(archive_rows):
         if ds == "findings" and "#Task" not in names:
             names = ["#Task" if n == "Task" else n for n in names]
         rows = list(csv.reader(io.StringIO(text, newline=""), delimiter=delim))[1:]
-        key_label = next((k for k in KEYS[ds] if k in names), None)
         for rec in rows:
             if not rec:
                 continue
             get = {n: (rec[i] if i < len(rec) and rec[i] != "" else None)
                    for i, n in reversed(list(enumerate(names)))}
-            key = clean_key(get.get(key_label)) if key_label else None
+            key = clean_key(get.get(KEYS[ds]))
             if key is None:
                 continue
             if ds == "oak" and "Tipe Observer" in names and (
@@ -235,3 +233,17 @@ def test_no_member_or_row_is_lost(spark):
     assert keys == {"long.csv": ("#Task", False), "blank.csv": ("#Task", False), "mark.csv": ("#Task", False),
                     "none.csv": (None, False)}
     assert {r.record_key for r in export_change_rows(records, 1).collect()} == {"1", "2", "3", "4"}
+
+
+def test_only_the_dataset_s_own_key_label_counts(spark):
+    """Made-up members: another dataset's key label is no key, also beside
+    the right one."""
+    archives = spark.createDataFrame([
+        ("OAK.zip", _zip([("both.csv", "No ID,No Id\n1,2\n"), ("other.csv", "No ID,Jenis TP\n3,x\n")])),
+        ("Coaching.zip", _zip([("both.csv", "No Id,No ID\n4,5\n"), ("other.csv", "No Id,NPK Coach\n6,7\n")])),
+    ], "archive string, content binary")
+    records = ar.member_records(ar.archive_members(archives))
+    assert {(r.dataset, r.record_key) for r in export_change_rows(records, 1).collect()} == {
+        ("oak", "2"), ("coachings", "5")}
+    assert {(r.dataset, r.member, tuple(r.reasons)[0]) for r in export_rejects(records).collect()
+            if "bad_key" in r.reasons} == {("oak", "other.csv", "bad_key"), ("coachings", "other.csv", "bad_key")}
