@@ -1,7 +1,9 @@
-"""Passages that repeat across documents, found paragraph by paragraph."""
+"""Passages that repeat across documents, found paragraph by paragraph and,
+within other paragraphs, sentence by sentence."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +26,11 @@ BANDS, ROWS = 6, 3
 # One changed word leaves no shorter paragraph than this at similarity 0.8
 # unless it is among the first or last words; shorter ones repeat exactly.
 MIN_NEAR_WORDS = 25
-# Least words of a repeated passage: paragraphs in a row count together.
+# Least words of a repeated passage: sentences in a row count together.
 MIN_PASSAGE_WORDS = 50
 
+_SENTENCE = re.compile(r"[^\x20\t-\r].*?(?:[.!?](?=[\x20\t-\r])|\Z)", re.DOTALL)
+
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = _rng.integers(0, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -50,26 +54,42 @@ def _bands(shingles: np.ndarray) -> np.ndarray:
     return (hashed >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def _plain(text: str) -> bytes:
+    """Normal form: words in lower case (ASCII), one space between them."""
+    return b" ".join(text.encode("utf-8", "surrogatepass").lower().split())
+
+
+def _key(plain: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(plain) - (1 << 63)
+
+
 def _lines(text: str) -> Iterator[tuple[int, int, int, int, bytes]]:
     """``(start, end, words, id, words in normal form)`` of lines with words."""
     start = 0
     for line in text.split("\n"):
-        words = line.encode("utf-8", "surrogatepass").lower().split()
-        if words:
-            plain = b" ".join(words)
-            yield start, start + len(line), len(words), xxhash.xxh3_64_intdigest(plain) - (1 << 63), plain
+        plain = _plain(line)
+        if plain:
+            yield start, start + len(line), plain.count(b" ") + 1, _key(plain), plain
         start += len(line) + 1
 
 
-def _paragraphs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each paragraph's place and hash, and for longer ones their bands."""
+def _sentences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each sentence's place and hash, with the number of its paragraph's first
+    sentence and the paragraph's hash; the first one of a longer paragraph
+    carries its bands."""
     for batch in batches:
         rows = []
         for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
-            for number, (start, end, words, key, plain) in enumerate(_lines(text)):
-                bands = _bands(_shingles(plain)) if words >= MIN_NEAR_WORDS else None
-                rows.append((row, doc_id, number, start, end, words, key, bands))
-        out = pd.DataFrame(rows, columns=["row", "doc_id", "number", "start", "end", "words", "id", "bands"])
+            number = 0
+            for start, end, words, line_id, plain in _lines(text):
+                bands, line = _bands(_shingles(plain)) if words >= MIN_NEAR_WORDS else None, number
+                for m in _SENTENCE.finditer(text, start, end):
+                    sentence = _plain(m[0])
+                    rows.append((row, doc_id, line, number, m.start(), m.end(), sentence.count(b" ") + 1,
+                                 _key(sentence), line_id, bands if number == line else None))
+                    number += 1
+        out = pd.DataFrame(rows, columns=["row", "doc_id", "line", "number", "start", "end", "words", "id",
+                                          "line_id", "bands"])
         yield out.astype({"doc_id": "Int64"})
 
 
@@ -126,34 +146,49 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     row per occurrence; places are code points, ends exclusive. Paragraphs are
     lines with words. Two of them are alike if they are equal but for ASCII
     case and white space, or if their shingles of five words have a Jaccard
-    similarity of 0.8; what is connected by likeness is one class. A passage is
-    a run of paragraphs that have their like elsewhere. ``kept`` marks passages
-    of which at least half the words occur there first (by ``doc_id`` and
-    place); the others can be removed. Documents without such passages, null and
-    empty texts have no rows. Repeated rows count as documents of their own.
+    similarity of 0.8; what is connected by likeness is one class. Where a
+    passage was set into another paragraph, its sentences are alike if they are
+    equal in the same sense. A passage is a run of sentences that have their like
+    elsewhere, or whose paragraph has. ``kept`` marks passages of which at least
+    half the words occur there first (by ``doc_id`` and place); the others can be
+    removed. Documents without such passages, null and empty texts have no rows.
+    Repeated rows count as documents of their own.
     """
     docs = id_and_text(docs)
-    lines = cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
-        _paragraphs, "row long, doc_id long, number int, start long, end long, words int, id long, bands array<int>"))
-    entries = (lines.where("bands is not null").groupBy("id").agg(F.any_value("bands").alias("bands"))
-               .select("id", F.posexplode("bands").alias("table", "bucket")))
+    sentences = cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
+        _sentences, "row long, doc_id long, line int, number int, start long, end long, words int, id long, "
+                    "line_id long, bands array<int>"))
+    lines = sentences.where("number = line").select("row", "doc_id", "line", "line_id", "bands")
+    entries = (lines.where("bands is not null").groupBy("line_id").agg(F.any_value("bands").alias("bands"))
+               .select(F.col("line_id").alias("id"), F.posexplode("bands").alias("table", "bucket")))
     shared = cut_lineage(entries.join(bucket_blocks(entries), ["table", "bucket"]))
     texts = _texts(docs, shared.select("id").distinct())
     pairs = deal_blocks(shared.join(texts, "id")).mapInPandas(_link, "a long, b long")
     classes = connected_components(cut_lineage(pairs))
-    classed = (lines.drop("bands").join(classes, F.col("id") == F.col("node"), "left")
-               .withColumn("class_id", F.coalesce("component", "id")).drop("id", "node", "component"))
-    place = F.struct("doc_id", "row", "number")
-    repeated = (classed.groupBy("class_id").agg(F.count("*").alias("times"), F.min(place).alias("first"))
-                .where("times > 1").drop("times"))
-    # A run's paragraphs have consecutive numbers.
+    # Equal lines are reduced to one row each before they meet their class.
+    place = F.struct("doc_id", "row", "line")
+    distinct = lines.groupBy("line_id").agg(F.count("*").alias("times"), F.min(place).alias("first"))
+    classed = cut_lineage(distinct.join(classes, F.col("line_id") == F.col("node"), "left").where(
+        "times > 1 or node is not null").select(
+        "line_id", "first", F.coalesce("component", "line_id").alias("class_id")))
+    firsts = classed.groupBy("class_id").agg(F.min("first").alias("line_first"))
+    like_lines = classed.select("line_id", "class_id").join(firsts, "class_id")
+    like_sentences = (sentences.groupBy("id").agg(
+        F.count("*").alias("times"), F.min(F.struct("doc_id", "row", "number")).alias("first"))
+        .where("times > 1").drop("times"))
+    found = (sentences.drop("bands").join(like_sentences, "id", "left").join(like_lines, "line_id", "left")
+             .where("first is not null or class_id is not null"))
+    own = ((F.col("first").isNull() | F.col("first").eqNullSafe(F.struct("doc_id", "row", "number")))
+           & (F.col("line_first").isNull() | F.col("line_first").eqNullSafe(place)))
+    # A run's sentences have consecutive numbers.
     in_row = Window.partitionBy("row").orderBy("number")
-    runs = (classed.join(repeated, "class_id")
-            .withColumn("run", F.col("number") - F.row_number().over(in_row)))
+    runs = found.select("row", "doc_id", "line", "start", "end", "words", own.alias("own"),
+                        F.coalesce("class_id", "id").alias("class_id"),
+                        (F.col("number") - F.row_number().over(in_row)).alias("run"))
     return (runs.groupBy("row", "doc_id", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-        F.count("*").alias("paragraphs"), F.collect_set("class_id").alias("class_ids"),
-        F.sum(F.when(F.col("first").eqNullSafe(place), F.col("words")).otherwise(0)).alias("own_words"))
+        F.count_distinct("line").alias("paragraphs"), F.collect_set("class_id").alias("class_ids"),
+        F.sum(F.when(F.col("own"), F.col("words")).otherwise(0)).alias("own_words"))
         .where(F.col("words") >= MIN_PASSAGE_WORDS)
         .select("doc_id", "start", "end", "words", "paragraphs", F.array_sort("class_ids").alias("class_ids"),
                 (2 * F.col("own_words") >= F.col("words")).alias("kept")))
