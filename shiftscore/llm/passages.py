@@ -1,5 +1,5 @@
-"""Passages that repeat across documents, found paragraph by paragraph and,
-within other paragraphs, sentence by sentence."""
+"""Passages that repeat across documents, found paragraph by paragraph,
+sentence by sentence and, where they begin or end within one, word by word."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftscore.llm.blocks import (BLOCK_KEYS, bucket_blocks, deal_blocks, index_pairs,
@@ -26,15 +26,24 @@ BANDS, ROWS = 6, 3
 # One changed word leaves no shorter paragraph than this at similarity 0.8
 # unless it is among the first or last words; shorter ones repeat exactly.
 MIN_NEAR_WORDS = 25
-# Least words of a repeated passage: sentences in a row count together.
+# Least words of a repeated passage: what lies in a row counts together.
 MIN_PASSAGE_WORDS = 50
+# Equal stretches of GRAM + REACH - 1 = 24 words share a picked gram, so a
+# passage of 50 words is found even if a word in its middle was changed.
+GRAM, REACH = 12, 13
+# Most words that may differ between two repeated stretches of one passage.
+MAX_CHANGED = 3
 
 _SENTENCE = re.compile(r"[^\x20\t-\r].*?(?:[.!?](?=[\x20\t-\r])|\Z)", re.DOTALL)
 
+_WORD = re.compile(r"[^\x20\t-\r]+")
+
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = _rng.integers(0, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+_GRAM_PLACES = _rng.integers(0, 1 << 63, GRAM, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 
 def _shingles(paragraph: bytes) -> np.ndarray:
     """Hashes of the paragraph's shingles of five words."""
@@ -73,24 +82,161 @@ def _lines(text: str) -> Iterator[tuple[int, int, int, int, bytes]]:
         start += len(line) + 1
 
 
-def _sentences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each sentence's place and hash, with the number of its paragraph's first
-    sentence and the paragraph's hash; the first one of a longer paragraph
-    carries its bands."""
+def _picked_grams(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the text's words, and places and ids of the grams picked from
+    it: the least of every ``REACH`` grams in a row."""
+    words = text.encode("utf-8", "surrogatepass").lower().split()
+    if len(words) < MIN_PASSAGE_WORDS:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    n = len(words) - GRAM + 1
+    mixed = sum(hashed[k:k + n] * _GRAM_PLACES[k] for k in range(GRAM))
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * _GRAM_PLACES[0]
+    rows = np.lib.stride_tricks.sliding_window_view(mixed, REACH)
+    places = np.unique(rows.argmin(axis=1) + np.arange(len(rows)))
+    return hashed, places, mixed[places].view(np.int64)
+
+
+def _gram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many texts each picked gram is."""
     for batch in batches:
-        rows = []
-        for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
-            number = 0
-            for start, end, words, line_id, plain in _lines(text):
-                bands, line = _bands(_shingles(plain)) if words >= MIN_NEAR_WORDS else None, number
-                for m in _SENTENCE.finditer(text, start, end):
-                    sentence = _plain(m[0])
-                    rows.append((row, doc_id, line, number, m.start(), m.end(), sentence.count(b" ") + 1,
-                                 _key(sentence), line_id, bands if number == line else None))
-                    number += 1
-        out = pd.DataFrame(rows, columns=["row", "doc_id", "line", "number", "start", "end", "words", "id",
-                                          "line_id", "bands"])
-        yield out.astype({"doc_id": "Int64"})
+        found = [np.unique(_picked_grams(text)[2]) for text in batch["text"]]
+        ids, times = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+        yield pd.DataFrame({"id": ids, "times": times})
+
+
+def _stretches(text: str, flags: np.ndarray, breaks: np.ndarray) -> Iterator[tuple]:
+    """``(place, start, end, id, before, after, starts, ends, breaks)`` of the
+    grams that other texts may have: with the words before (nearest first) and
+    after them, where these start and end, and which words begin a line."""
+    hashed, places, ids = _picked_grams(text)
+    wanted = flags[ids % BITS] > 0
+    if not wanted.any():
+        return
+    spans = np.array([m.span() for m in _WORD.finditer(text)])
+    short = (hashed >> np.uint64(32)).astype("<u4")
+    for at, key in zip(places[wanted].tolist(), ids[wanted].tolist()):
+        low, end, high = max(0, at - REACH), at + GRAM, at + GRAM + REACH
+        yield (at, spans[at, 0], spans[end - 1, 1], key, short[low:at][::-1].tobytes(), short[end:high].tobytes(),
+               _packed(spans[at, 0] - spans[low:at, 0][::-1]), _packed(spans[end:high, 1] - spans[end - 1, 1]),
+               breaks[np.searchsorted(breaks, low):np.searchsorted(breaks, high)].tolist())
+
+
+def _packed(steps: np.ndarray) -> bytes:
+    return steps.astype("<u2" if steps.max(initial=0) < 1 << 16 else "<u8").tobytes()
+
+
+def _unpacked(steps: bytes, words: int) -> np.ndarray:
+    return np.frombuffer(steps, "<u2" if len(steps) == 2 * words else "<u8")
+
+
+_PARTS = ("row long, doc_id long, line int, number int, place int, start long, end long, words int, id long, "
+          "line_id long, bands array<int>, before binary, after binary, starts binary, ends binary, breaks array<int>")
+
+
+def _parts(docs: DataFrame) -> DataFrame:
+    """Sentences, and grams that are in several texts (those with ``before``).
+
+    Each sentence has its place and hash, the number of its paragraph's first
+    sentence and the paragraph's hash; the first one of a longer paragraph
+    carries its bands. ``place`` counts the words before it.
+    """
+    known = key_filter(docs.select("text").mapInPandas(_gram_counts, "id long, times long")
+                       .groupBy("id").agg(F.sum("times").alias("times")).where("times > 1")
+                       .select(F.col("id").alias("key")))
+    columns = [c.split()[0] for c in _PARTS.split(", ")]
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
+                number, place, breaks = 0, 0, []
+                for start, end, words, line_id, plain in _lines(text):
+                    bands, line = _bands(_shingles(plain)) if words >= MIN_NEAR_WORDS else None, number
+                    breaks.append(place)
+                    for m in _SENTENCE.finditer(text, start, end):
+                        sentence = _plain(m[0])
+                        n = sentence.count(b" ") + 1
+                        rows.append((row, doc_id, line, number, place, m.start(), m.end(), n, _key(sentence), line_id,
+                                     bands if number == line else None, None, None, None, None, None))
+                        number, place = number + 1, place + n
+                for at, start, end, key, *around in _stretches(text, known.value, np.array(breaks, np.int64)):
+                    rows.append((row, doc_id, None, None, at, start, end, GRAM, key, None, None, *around))
+            out = pd.DataFrame(rows, columns=columns)
+            yield out.astype({"doc_id": "Int64", "line": "Int32", "number": "Int32", "line_id": "Int64"})
+
+    return cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()).mapInPandas(split, _PARTS))
+
+
+def _longest(ids: np.ndarray, context: pd.Series) -> np.ndarray:
+    """How many words of its context each gram shares with an equal gram at
+    most: in sorted order, the neighbours share most."""
+    order = pd.DataFrame({"id": ids, "context": context.to_numpy()}).sort_values(["id", "context"]).index.to_numpy()
+    sizes = context.str.len().to_numpy(np.int64)[order] // 4
+    words = np.frombuffer(b"".join(c.ljust(4 * REACH, b"\0") for c in context.to_numpy()[order]), "<u4").reshape(-1, REACH)
+    same = np.logical_and.accumulate(words[1:] == words[:-1], axis=1).sum(axis=1)
+    same = np.where(ids[order][1:] == ids[order][:-1], np.minimum(same, np.minimum(sizes[1:], sizes[:-1])), 0)
+    out = np.zeros(len(ids), np.int64)
+    out[order] = np.maximum(np.append(same, 0), np.insert(same, 0, 0))
+    return out
+
+
+def _extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Extend equal grams of different texts word by word, as far as they agree."""
+    for rows, _ in whole_groups(batches, ["id"]):
+        ids = rows["id"].to_numpy(np.int64)
+        texts = rows.groupby("id")["row"]
+        rows = rows.assign(own=rows["row"] == texts.transform("first"))
+        left, right = _longest(ids, rows["before"]), _longest(ids, rows["after"])
+        shared = (texts.transform("max") != texts.transform("min")).to_numpy()
+        out = []
+        for r, a, b in zip(rows[shared].itertuples(), left[shared].tolist(), right[shared].tolist()):
+            start = r.start - int(_unpacked(r.starts, len(r.before) // 4)[a - 1]) if a else r.start
+            end = r.end + int(_unpacked(r.ends, len(r.after) // 4)[b - 1]) if b else r.end
+            out.append((r.row, r.doc_id, r.place - a, start, end, GRAM + a + b, r.own, r.id, False,
+                        [p for p in r.breaks if r.place - a <= p < r.place + GRAM + b]))
+        yield pd.DataFrame(out, columns=_COVERED_COLUMNS).astype({"doc_id": "Int64"})
+
+
+_COVERED = ("row long, doc_id long, place int, start long, end long, words int, own boolean, class_id long, "
+            "whole boolean, breaks array<int>")
+_COVERED_COLUMNS = [c.split()[0] for c in _COVERED.split(", ")]
+
+
+def _join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Passages: what repeats in a row, but for a few changed words."""
+    for rows, bounds in whole_groups(batches, ["row"]):
+        out = []
+        place, words, start, end, own, class_id, whole = (rows[c].to_numpy() for c in (
+            "place", "words", "start", "end", "own", "class_id", "whole"))
+        stop, breaks, doc_ids = place + words, rows["breaks"].to_numpy(), rows["doc_id"]
+        for first, last in zip(bounds[:-1], bounds[1:]):
+            base = place[first:last].min()
+            # 0: occurs once, 1: a copy, 2: the first occurrence. Whole
+            # sentences decide over stretches, and copies over the first.
+            state = np.zeros(stop[first:last].max() - base, np.int8)
+            inside = np.zeros(len(state), bool)
+            rank = np.where(whole[first:last], 2, 0) + ~own[first:last].astype(bool)
+            for i in (first + np.argsort(rank, kind="stable")).tolist():
+                span = slice(place[i] - base, stop[i] - base)
+                # Stretches name a class only where they reach beyond sentences.
+                state[span] = 2 if own[i] else 1
+                inside[span] |= whole[i]
+            at = np.flatnonzero(state)
+            cuts = np.flatnonzero(np.diff(at) > 1 + MAX_CHANGED)
+            lows, highs = at[np.append(0, cuts + 1)], at[np.append(cuts, len(at) - 1)] + 1
+            run = np.searchsorted(lows, place[first:last] - base, side="right") - 1
+            for k in np.flatnonzero(highs - lows >= MIN_PASSAGE_WORDS).tolist():
+                low, high = int(lows[k]), int(highs[k])
+                members = (first + np.flatnonzero(run == k)).tolist()
+                found = {b for i in members for b in breaks[i] if low < b - base < high}
+                classes = {int(class_id[i]) for i in members
+                           if whole[i] or not inside[place[i] - base:stop[i] - base].all()}
+                part = state[low:high]
+                out.append((doc_ids.iloc[first], min(start[i] for i in members), max(end[i] for i in members),
+                            high - low, 1 + len(found), sorted(classes), bool(2 * (part == 2).sum() >= (part > 0).sum())))
+        yield pd.DataFrame(out, columns=["doc_id", "start", "end", "words", "paragraphs", "class_ids", "kept"]).astype(
+            {"doc_id": "Int64"})
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -148,16 +294,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     case and white space, or if their shingles of five words have a Jaccard
     similarity of 0.8; what is connected by likeness is one class. Where a
     passage was set into another paragraph, its sentences are alike if they are
-    equal in the same sense. A passage is a run of sentences that have their like
-    elsewhere, or whose paragraph has. ``kept`` marks passages of which at least
-    half the words occur there first (by ``doc_id`` and place); the others can be
-    removed. Documents without such passages, null and empty texts have no rows.
-    Repeated rows count as documents of their own.
+    equal in the same sense, and stretches of 24 equal words or more count from
+    their first to their last word. A passage is what has its like elsewhere in
+    a row, with at most three other words between two parts. ``kept`` marks
+    passages of which at least half the words occur there first (by ``doc_id``
+    and place); the others can be removed. Documents without such passages, null
+    and empty texts have no rows. Repeated rows count as documents of their own.
     """
     docs = id_and_text(docs)
-    sentences = cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
-        _sentences, "row long, doc_id long, line int, number int, start long, end long, words int, id long, "
-                    "line_id long, bands array<int>"))
+    parts = _parts(docs)
+    sentences = parts.where("before is null").drop("before", "after", "starts", "ends", "breaks")
     lines = sentences.where("number = line").select("row", "doc_id", "line", "line_id", "bands")
     entries = (lines.where("bands is not null").groupBy("line_id").agg(F.any_value("bands").alias("bands"))
                .select(F.col("line_id").alias("id"), F.posexplode("bands").alias("table", "bucket")))
@@ -180,15 +326,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
              .where("first is not null or class_id is not null"))
     own = ((F.col("first").isNull() | F.col("first").eqNullSafe(F.struct("doc_id", "row", "number")))
            & (F.col("line_first").isNull() | F.col("line_first").eqNullSafe(place)))
-    # A run's sentences have consecutive numbers.
-    in_row = Window.partitionBy("row").orderBy("number")
-    runs = found.select("row", "doc_id", "line", "start", "end", "words", own.alias("own"),
-                        F.coalesce("class_id", "id").alias("class_id"),
-                        (F.col("number") - F.row_number().over(in_row)).alias("run"))
-    return (runs.groupBy("row", "doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-        F.count_distinct("line").alias("paragraphs"), F.collect_set("class_id").alias("class_ids"),
-        F.sum(F.when(F.col("own"), F.col("words")).otherwise(0)).alias("own_words"))
-        .where(F.col("words") >= MIN_PASSAGE_WORDS)
-        .select("doc_id", "start", "end", "words", "paragraphs", F.array_sort("class_ids").alias("class_ids"),
-                (2 * F.col("own_words") >= F.col("words")).alias("kept")))
+    breaks = F.when(F.col("number") == F.col("line"), F.array("place")).otherwise(F.expr("CAST(array() AS array<int>)"))
+    alike = found.select("row", "doc_id", "place", "start", "end", "words", own.alias("own"),
+                         F.coalesce("class_id", "id").alias("class_id"), F.lit(True).alias("whole"), breaks.alias("breaks"))
+    stretches = (parts.where("before is not null")
+                 .select("row", "doc_id", "place", "start", "end", "id", "before", "after", "starts", "ends", "breaks")
+                 .repartition("id").sortWithinPartitions("id", "doc_id", "row", "place").mapInPandas(_extend, _COVERED))
+    return (alike.unionByName(stretches).repartition("row").sortWithinPartitions("row").mapInPandas(
+        _join_up, "doc_id long, start long, end long, words int, paragraphs int, class_ids array<long>, kept boolean"))
