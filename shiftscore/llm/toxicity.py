@@ -13,6 +13,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftscore.llm.filters import BITS, key_filter
+
 # Most labelled documents of each class that the classifier learns from.
 SAMPLE = 3000
 # Hashed embeddings: one per word and one per word start, which words with
@@ -24,8 +26,9 @@ STEPS, BATCH, RATE = 300, 64, 0.05
 # The languages' thresholds let through at most this share of clean documents.
 FALSE_ALARMS = 0.002
 DEFAULT_THRESHOLD = 0.7
-# Documents of a language that it takes to calibrate its own threshold.
-MIN_CALIBRATION = 200
+# Clean documents that it takes to calibrate a threshold: with fewer, a single
+# one that scores high would decide.
+MIN_CALIBRATION = math.ceil(1 / FALSE_ALARMS)
 
 _WORD = re.compile(r"\w+")
 
@@ -57,6 +60,8 @@ class ToxicityModel:
     biases: np.ndarray
     output: np.ndarray
     thresholds: dict[str, float]
+    # For languages without a threshold of their own.
+    default: float = DEFAULT_THRESHOLD
 
     @classmethod
     def new(cls, seed: int) -> ToxicityModel:
@@ -150,25 +155,42 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 3) -> Toxicit
     return model
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray, langs: np.ndarray) -> dict[str, float]:
+def calibrate(clean: DataFrame) -> tuple[dict[str, float], float]:
     """Lowest threshold per language, of at least one half, that few clean
-    documents reach; languages with few documents keep the default."""
-    out = {}
-    for lang in np.unique(langs):
-        clean = np.sort(scores[(langs == lang) & (labels == 0)])
-        if len(clean) >= MIN_CALIBRATION:
-            allowed = int(FALSE_ALARMS * len(clean))
-            out[str(lang)] = float(max(0.5, np.nextafter(clean[-1 - allowed], 2)))
-    return out
+    documents (``lang``, ``score``) reach, and that of all languages together
+    for those with too few documents."""
+    found = (clean.rollup("lang").agg(F.grouping("lang").alias("all"), F.count("*").alias("n"),
+                                      F.percentile_approx("score", 1 - FALSE_ALARMS, 100_000).alias("score"))
+             .where(F.col("n") >= MIN_CALIBRATION).collect())
+    values = {(r["all"], r["lang"]): float(max(0.5, np.nextafter(r["score"], 2))) for r in found}
+    return {lang: v for (whole, lang), v in values.items() if not whole}, values.get((1, None), DEFAULT_THRESHOLD)
+
+
+def _unseen_scores(docs: DataFrame, clean: DataFrame, seen: set[int], model: ToxicityModel) -> DataFrame:
+    """``(lang, score)`` of the ``clean`` documents that the model didn't learn from."""
+    wanted = key_filter(clean.select(F.col("doc_id").alias("key")))
+    known = docs.sparkSession.sparkContext.broadcast((model, seen))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        (learnt, used), words = known.value, WordRows()
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy(np.int64)
+            batch = batch[(wanted.value[ids % BITS] > 0) & ~batch["doc_id"].isin(used).to_numpy()]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"],
+                                "score": [learnt.score(words.text(t)) for t in batch["text"]]}).astype({"score": "float64"})
+
+    return (docs.where("doc_id is not null").mapInPandas(score, "doc_id long, lang string, score double")
+            .join(clean, "doc_id", "left_semi").select("lang", "score"))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A classifier learnt from labelled documents.
 
-    ``labels`` holds ``doc_id`` and ``toxic``; at most 3,000 documents of each
-    class are used, picked by a hash of their ids, so reruns agree. A quarter
-    of them only calibrates the languages' thresholds. Without any labels the
-    model scores every text alike.
+    ``labels`` holds ``doc_id`` and ``toxic``; it learns from at most 3,000
+    documents of each class, picked by a hash of their ids, so reruns agree. All
+    clean documents that it didn't learn from, a quarter of the sample among them,
+    calibrate the languages' thresholds. Without any labels the model scores
+    every text alike.
     """
     picked = F.xxhash64(F.lit("toxicity"), "doc_id")
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
@@ -185,18 +207,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             yield batch
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
-    sample = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", lang.alias("lang"))
-              .join(F.broadcast(some), "doc_id")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", lang.alias("lang"))
+    sample = (docs.join(F.broadcast(some), "doc_id")
               .mapInPandas(rows, "doc_id long, lang string, toxic int, rows binary").toPandas())
     sample = sample.sort_values(["doc_id", "rows"], ignore_index=True)
     if sample.empty:
         return ToxicityModel.new(0)
     texts = [np.frombuffer(r, np.int32) for r in sample["rows"]]
-    toxic, langs = sample["toxic"].to_numpy(), sample["lang"].to_numpy()
     held = np.array([xxhash.xxh32_intdigest(str(i)) % 4 == 0 for i in sample["doc_id"]])
-    model = train([t for t, h in zip(texts, held) if not h], toxic[~held])
-    scores = np.array([model.score(t) for t, h in zip(texts, held) if h])
-    model.thresholds = calibrate(scores, toxic[held], langs[held])
+    model = train([t for t, h in zip(texts, held) if not h], sample["toxic"].to_numpy()[~held])
+    clean = known.where("toxic = 0").select("doc_id")
+    model.thresholds, model.default = calibrate(_unseen_scores(docs, clean, set(sample["doc_id"][~held].tolist()), model))
     return model
 
 
@@ -215,7 +236,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity"
 
 def threshold(model: ToxicityModel, lang: F.Column) -> F.Column:
     """The score from which a document of this language is rejected."""
-    out = F.lit(DEFAULT_THRESHOLD)
+    out = F.lit(model.default)
     for name, value in model.thresholds.items():
         out = F.when(lang == name, value).otherwise(out)
     return out

@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 import corpus_pipeline
+from shiftscore.llm import toxicity
 from shiftscore.llm.toxicity import learn_toxicity, reject_toxic, score_toxicity
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -36,6 +37,21 @@ def test_held_out_accuracy(spark):
     assert {r["doc_id"] for r in kept.collect()} >= {i for i, s in scores.items() if s < 0.5}
 
 
+def test_thresholds_come_from_all_clean_documents(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE", 150)
+    rows, labels = corpus(1600)
+    scored = []
+    monkeypatch.setattr(toxicity, "calibrate", lambda clean: scored.append(clean.count()) or ({}, 0.7))
+    learn_toxicity(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert 1200 - 150 <= scored[0] < 1200
+
+
+def test_one_high_score_sets_no_threshold(spark):
+    scores = [("en", 0.6)] * 999 + [("en", 0.99)] + [("de", 0.55)] * 99 + [("de", 0.98)]
+    own, default = toxicity.calibrate(spark.createDataFrame(scores, "lang string, score double"))
+    assert set(own) == {"en"} and 0.6 < own["en"] < 0.601 and 0.6 < default < 0.601
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark, ODD_ROWS)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
