@@ -22,12 +22,13 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_TERM = re.compile(r"[^\W\d_]{4,}")
+# Words and codes, such as names or customer numbers. Those of two or three
+# letters count if they have a capital or a digit, so that "and" is no name.
+_TERM = re.compile(r"[^\W_]{2,}")
+LONG_TERM = 4
 
-# Characters on either side of a mention in which terms count as its context.
-CONTEXT = 80
 # A term discloses an entity if it reveals this share of the entity's
-# information content and occurs near it in so many different texts.
+# information content and occurs with it in so many different texts.
 MIN_DISCLOSURE = 0.8
 MIN_TEXTS = 3
 
@@ -62,24 +63,31 @@ def _hash(value: str) -> int:
     return xxhash.xxh3_64_intdigest(value.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
+def _terms(text: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """Terms outside personal data in lower case, with their places."""
+    parts, at = [], 0
+    for start, _, end in base:
+        parts += [text[at:start], " " * (end - max(at, start))]
+        at = max(at, end)
+    for m in _TERM.finditer("".join(parts) + text[at:]):
+        term = m[0].lower()
+        if len(m[0]) >= LONG_TERM or term != m[0] or _DIGIT.search(term):
+            yield term, m.start(), m.end()
+
+
 def _mentions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Personal data of each text, and the terms around each mention."""
+    """Personal data of each text: places, and hashes of what is mentioned with
+    those of the terms in the same text."""
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            base, near = personal_data(text), []
-            for start, rank, end in base:
-                value = text[start:end].lower() if rank == 0 else "".join(_DIGIT.findall(text[start:end]))
-                low, high = max(0, start - CONTEXT), min(len(text), end + CONTEXT)
-                for m in _TERM.finditer(text, low, high):
-                    # A term cut by the window's edge isn't one, nor is a part of personal data.
-                    whole = not (m.start() == low and low and text[low - 1].isalpha()) and not (
-                        m.end() == high and high < len(text) and text[high].isalpha())
-                    if whole and not any(a < m.end() and m.start() < b for a, _, b in base):
-                        near.append({"entity": _hash(f"{rank}:{value}"), "term": _hash(m[0].lower()),
-                                     "start": m.start(), "end": m.end()})
-            rows.append((doc_id, _hash(text), [{"start": s, "rank": r, "end": e} for s, r, e in base], near))
-        yield pd.DataFrame(rows, columns=["doc_id", "text_key", "base", "near"]).astype({"doc_id": "Int64"})
+            base = personal_data(text)
+            values = {f"{rank}:" + (text[start:end].lower() if rank == 0 else "".join(_DIGIT.findall(text[start:end])))
+                      for start, rank, end in base}
+            terms = {term for term, _, _ in _terms(text, base)} if base else ()
+            rows.append((doc_id, _hash(text), [{"start": s, "rank": r, "end": e} for s, r, e in base],
+                         [_hash(v) for v in values], [_hash(t) for t in terms]))
+        yield pd.DataFrame(rows, columns=["doc_id", "text_key", "base", "entities", "terms"]).astype({"doc_id": "Int64"})
 
 
 def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -92,10 +100,12 @@ def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wanted = known.value
+        if not wanted.any():
+            return
         for batch in batches:
             found = [np.zeros(0, np.int64)]
             for text in batch["text"]:
-                words = set(_TERM.findall(text.lower()))
+                words = {term for term, _, _ in _terms(text, personal_data(text))}
                 hashed = np.fromiter(map(_hash, words), np.int64, len(words))
                 found.append(hashed[wanted[hashed % BITS] > 0])
             terms, counts = np.unique(np.concatenate(found), return_counts=True)
@@ -105,20 +115,41 @@ def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
             .groupBy("term").agg(F.sum("documents").alias("documents")).join(terms, "term"))
 
 
+def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(doc_id, text_key, start, end)`` of every occurrence of ``terms``."""
+    known = key_filter(terms.select(F.col("term").alias("key")))
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        wanted = known.value
+        if not wanted.any():
+            return
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                for term, start, end in _terms(text, personal_data(text)):
+                    if wanted[(key := _hash(term)) % BITS]:
+                        rows.append((doc_id, _hash(text), key, start, end))
+            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "term", "start", "end"]).astype({"doc_id": "Int64"})
+
+    return docs.mapInPandas(find, "doc_id long, text_key long, term long, start long, end long").join(terms, "term", "left_semi")
+
+
 def disclosing_terms(docs: DataFrame, mentions: DataFrame, n_docs: int) -> DataFrame:
     """``(entity, term, disclosure)`` for terms that reveal an entity.
 
     ``disclosure`` is the pointwise mutual information of term and entity
     over all documents, as a share of the entity's information content: 1 if
-    the term occurs near the entity only, 0 if it says nothing about it.
+    the term occurs with the entity only, 0 if it says nothing about it.
     """
-    near = mentions.select("doc_id", "text_key", F.explode("near").alias("n")).select(
-        "doc_id", "text_key", "n.entity", "n.term").distinct()
+    named = mentions.select("text_key", "terms", F.explode("entities").alias("entity"))
+    entities = (named.groupBy("entity", "text_key").agg(F.count("*").alias("documents"))
+                .groupBy("entity").agg(F.count("*").alias("texts"), F.sum("documents").alias("mentioned"))
+                .where(F.col("texts") >= MIN_TEXTS).select("entity", "mentioned"))
+    near = named.join(entities, "entity", "left_semi").select("entity", "text_key", F.explode("terms").alias("term"))
     # Copies of a text are one piece of evidence, but count as documents.
     texts = near.groupBy("entity", "term", "text_key").agg(F.count("*").alias("documents"))
     joint = cut_lineage(texts.groupBy("entity", "term").agg(
         F.count("*").alias("texts"), F.sum("documents").alias("together")).where(F.col("texts") >= MIN_TEXTS))
-    entities = near.select("doc_id", "text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("mentioned"))
     terms = _document_counts(docs, joint.select("term").distinct())
     shared = F.log(F.col("together") * float(n_docs) / F.col("mentioned") / F.col("documents"))
     content = F.log(F.lit(float(n_docs)) / F.col("mentioned"))
@@ -131,22 +162,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_key, spans)``, with ``spans`` as ``array<struct<start,
     rank, end>>`` in order; one row per input row.
 
-    Ranks name the ``KINDS``. ``term`` marks words near a mention that give
-    the mentioned address or number away even when it is removed, as measured
-    over the whole corpus. Places are code points, ends exclusive. Null and
+    Ranks name the ``KINDS``. ``term`` marks words that give an address or
+    number away even when it is removed, as measured over the whole corpus,
+    wherever they occur. Places are code points, ends exclusive. Null and
     empty texts have no spans.
     """
     docs = id_and_text(docs)
     mentions = cut_lineage(docs.mapInPandas(
         _mentions, f"doc_id long, text_key long, base {_SPANS}, "
-                   "near array<struct<entity: long, term: long, start: long, end: long>>"))
-    flagged = disclosing_terms(docs, mentions, mentions.count())
-    terms = (mentions.where(F.size("near") > 0).select("doc_id", "text_key", F.explode("near").alias("n"))
-             .select("doc_id", "text_key", "n.*").join(flagged, ["entity", "term"])
+                   "entities array<long>, terms array<long>"))
+    flagged = cut_lineage(disclosing_terms(docs, mentions, mentions.count()).select("term").distinct())
+    terms = (_occurrences(docs, flagged)
              .groupBy("doc_id", "text_key")
              .agg(F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("rank"), "end")).alias("terms")))
     same = F.col("m.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("m.text_key") == F.col("t.text_key"))
-    return mentions.alias("m").join(terms.alias("t"), same, "left").select(
+    return mentions.drop("terms").alias("m").join(terms.alias("t"), same, "left").select(
         "m.doc_id", "m.text_key",
         F.array_sort(F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.concat("base", "terms"))).alias("spans"))
 
