@@ -7,18 +7,22 @@ operators return them in full.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftscore.llm import disclosure, secrets
+from shiftscore.llm.codebooks import compress_vectors
 from shiftscore.llm.documents import read_documents
+from shiftscore.llm.languages import learn_languages, predict_language
 from shiftscore.llm.licenses import find_licenses
 from shiftscore.llm.mixing import mix_sources
 from shiftscore.llm.packing import pack_documents
 from shiftscore.llm.passages import repeated_passages
 from shiftscore.llm.phrases import compare_with_edits
+from shiftscore.llm.ranking import rank_documents
 from shiftscore.llm.simhash import near_duplicates
 from shiftscore.llm.toxicity import learn_toxicity, score_toxicity, threshold
 from shiftscore.llm.vectors import near_duplicate_vectors
@@ -38,6 +42,16 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def piece_file() -> str:
+    """The vocabulary that languages are told apart by, in ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def held_out_documents() -> Column:
+    """Whether a document is in the third that no classifier learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
 def _listed(spans: Column, kinds: tuple[str, ...]) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     names = F.array(*[F.lit(k) for k in kinds])
@@ -96,7 +110,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, by a classifier that never learns from
     the third of the documents held out by ``crc32(doc_id) mod 3 = 1``."""
     docs = read_documents(spark, base_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    held_out = held_out_documents()
     model = learn_toxicity(docs, spark.read.parquet(table_path(base_dir, "labels")).where(~held_out))
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
     return score_toxicity(docs.select("doc_id", "text", lang.alias("lang")), model, "score").select(
@@ -113,3 +127,28 @@ def vector_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's tokens packed into training sequences."""
     return pack_documents(read_documents(spark, base_dir), tokenizer_file(), SEQUENCE_TOKENS)
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, by piece probabilities that are never
+    learnt from the held-out third of the documents."""
+    docs = read_documents(spark, base_dir)
+    model = learn_languages(docs.where(~held_out_documents()), piece_file())
+    return predict_language(docs.select("doc_id", "text"), model, "found").select(
+        "doc_id", held_out_documents().alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding as eight codebook entries, with the error this makes
+    and that of all vectors with its label."""
+    codes, books = compress_vectors(spark.read.parquet(table_path(base_dir, "embeddings")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    errors = codes.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    text = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", text.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def ranked_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return rank_documents(read_documents(spark, base_dir), spark.read.parquet(table_path(base_dir, "benchmark")))
