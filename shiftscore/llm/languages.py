@@ -37,7 +37,7 @@ WORD = regex.compile(rf"[\p{{L}}\p{{M}}]{{1,{LETTERS}}}")
 LONGEST_PIECE = 16
 # Words scored at a time, and tokens whose scores a task remembers.
 CHUNK = 1 << 14
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 # Tokens longer than this are remembered word by word.
 LONG_TOKEN = 40
 CHARACTERS = 1 << 22
@@ -171,8 +171,9 @@ def learn_languages(docs: DataFrame, vocabulary_file: str, sample: int = SAMPLE,
     """
     known = docs.where("lang is not null and doc_id is not null and text rlike '\\\\p{L}'").select(
         "doc_id", "text", F.col("lang").cast("string").alias("lang"))
-    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
-    picked = F.pmod(F.xxhash64(F.lit("languages"), "doc_id"), F.lit(1 << 30)) < F.lit(sample) / F.col("n") * (1 << 30)
+    shares = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    least = F.create_map(*[F.lit(v) for lang, n in shares.items() for v in (lang, int(sample / n * (1 << 30)))])
+    picked = F.pmod(F.xxhash64(F.lit("languages"), "doc_id"), F.lit(1 << 30)) < (F.element_at(least, F.col("lang")) if shares else 0)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -184,9 +185,8 @@ def learn_languages(docs: DataFrame, vocabulary_file: str, sample: int = SAMPLE,
                             found[word] += n
                 yield pd.DataFrame({"lang": lang, "word": list(found), "n": list(found.values())})
 
-    words = cut_lineage(known.join(sizes, "lang").where(picked).select("lang", "text")
+    words = cut_lineage(known.where(picked).select("lang", "text")
                         .mapInPandas(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    shares = {r["lang"]: r["n"] for r in sizes.collect()}
     languages = sorted(shares)
     pieces = Pieces(read_pieces(vocabulary_file))
     chances = np.full((pieces.count, len(languages)), 1 / pieces.count)
