@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Due dates are exported as day-monthname-year, such as 05-Jan-2024.
 DUE_DATE_FORMAT = "d-MMM-yyyy"
+DUE_DATE_SHAPE = "^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$"
 
 
 def as_timestamp_ntz(value: str | dt.datetime) -> Column:
@@ -57,7 +58,9 @@ def parse_due_date(text: Column | str) -> Column:
     digit year. Anything else, including impossible dates, gives NULL.
     """
     from shiftscore.functions.text import strip_ws
-    return F.try_to_date(strip_ws(text), DUE_DATE_FORMAT)
+    text = strip_ws(text)
+    # The format alone would also read days of more than two digits.
+    return F.try_to_date(F.when(text.rlike(DUE_DATE_SHAPE), text), DUE_DATE_FORMAT)
 
 
 def archive_date(archive: Column | str) -> Column:

@@ -18,25 +18,36 @@ from shiftscore.sources.archives import clean_header_name, route_dataset
 
 # Source-system header labels and the column each one fills.
 LABELS = {
-    "person_id": ("NPK Pelapor", "NPK Coach", "NPK Karyawan Observer"),
-    "reporter": ("Pelapor",),
-    "reporter_company": ("Perusahaan Pelapor",),
-    "source": ("Sumber Data",),
-    "subcategory": ("Sub Ketidaksesuaian",),
-    "mode": ("Jenis TP",),
-    "status": ("Status",),
-    "due_text": ("Due Date Penyelesaian",),
-    "owner_company": ("Perusahaan PIC",),
-    "owner": ("PIC",),
-    "created_text": ("Tanggal Pembuatan",),
-    "description": ("Deskripsi",),
-    "photo": ("Foto Laporan",),
-    "role": ("Tipe Observer",),
-    "year": ("Tahun",),
-    "month": ("Bulan",),
-    "day": ("Tanggal",),
-    "hour": ("Jam",),
-    "minute": ("Menit",),
+    "reporter": "Pelapor",
+    "reporter_company": "Perusahaan Pelapor",
+    "source": "Sumber Data",
+    "subcategory": "Sub Ketidaksesuaian",
+    "mode": "Jenis TP",
+    "status": "Status",
+    "due_text": "Due Date Penyelesaian",
+    "owner_company": "Perusahaan PIC",
+    "owner": "PIC",
+    "created_text": "Tanggal Pembuatan",
+    "description": "Deskripsi",
+    "photo": "Foto Laporan",
+    "role": "Tipe Observer",
+    "area": "Lokasi",
+    "coachee_id": "NPK Coachee",
+    "topic": "Topik",
+    "observee_id": "NPK Observee",
+    "year": "Tahun",
+    "month": "Bulan",
+    "day": "Tanggal",
+    "hour": "Jam",
+    "minute": "Menit",
+}
+# The acting person's label per dataset. A member may carry several people's
+# labels; only its dataset's own one names who is credited.
+PERSON_LABELS = {
+    "findings": "NPK Pelapor",
+    "observations": "NPK Pelapor",
+    "coachings": "NPK Coach",
+    "oak": "NPK Karyawan Observer",
 }
 # Business-key label per dataset, matched exactly; a member without it loads
 # nothing. Findings accept "Task" when "#Task" is absent.
@@ -76,17 +87,22 @@ def key_alias_summary(records: DataFrame) -> DataFrame:
         (~has_task & has_alias).alias("renamed"))
 
 
-def _position(labels: tuple[str, ...]) -> F.Column:
-    pos = None
-    for label in labels:
-        p = F.array_position("names", label)
-        pos = p if pos is None else F.when(pos > 0, pos).otherwise(p)
-    return pos
+def _position(column: str) -> F.Column:
+    """1-based header position of a column's label, 0 where it is missing."""
+    if column == "person_id":
+        return _own_position(PERSON_LABELS)
+    return F.array_position("names", LABELS[column]) if column in LABELS else F.lit(0)
+
+
+def _own_position(labels: dict[str, str]) -> F.Column:
+    """Position of the label that counts in the row's dataset."""
+    return F.coalesce(*[F.when(F.col("dataset") == ds, F.array_position("names", label))
+                        for ds, label in labels.items()])
 
 
 def _as_int(text: F.Column) -> F.Column:
-    number = strip_ws(text).try_cast("double")
-    return F.when(number == F.floor(number), number).try_cast("int")
+    """Whole numbers in digits, with ``.0`` behind them or not; else NULL."""
+    return F.regexp_extract(strip_ws(text), r"^([0-9]+)(\.0+)?$", 1).try_cast("int")
 
 
 def member_layout(records: DataFrame) -> DataFrame:
@@ -101,9 +117,7 @@ def member_layout(records: DataFrame) -> DataFrame:
 
 def _positions() -> list[tuple[str, F.Column]]:
     """Position columns of the key and every mapped column, from ``names``."""
-    key_pos = F.coalesce(*[F.when(F.col("dataset") == ds, F.array_position("names", label))
-                           for ds, label in KEY_LABELS.items()])
-    return [("_pos_key", key_pos), *[(f"_pos_{c}", _position(LABELS[c])) for c in STAGE_VALUES]]
+    return [("_pos_key", _own_position(KEY_LABELS)), *[(f"_pos_{c}", _position(c)) for c in STAGE_VALUES]]
 
 
 def _field(pos: str) -> F.Column:

@@ -41,7 +41,7 @@ KEY_COLUMN = {
 TEXT_COLUMNS = (
     "person_id", "mode", "source", "subcategory", "status", "due_text",
     "owner_company", "owner", "created_text", "reporter", "reporter_company",
-    "description", "photo", "role",
+    "description", "photo", "role", "area", "note", "coachee_id", "topic", "observee_id",
 )
 DATE_PART_COLUMNS = ("year", "month", "day", "hour", "minute")
 ORDER_COLUMNS = ("archive", "member", "row_ord")

@@ -3,6 +3,8 @@ and promote into facts."""
 
 from __future__ import annotations
 
+import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +12,13 @@ from pyspark.sql import functions as F
 
 from shiftscore.functions.time import archive_date, event_time, iso_week_key
 from shiftscore.operators import facts as fx
+from shiftscore.operators.deliveries import delivery_receipts
 from shiftscore.operators.exports import export_change_rows, export_rejects, key_alias_summary
 from shiftscore.operators.merge import (STAGE_KEY, add_changes, change_rows, derived_columns,
                                         evolve_schema, latest_changes, merge_changes, upsert_facts)
 from shiftscore.plans.params import DEFAULT_RUN, RunParameters
 from shiftscore.plans.store import job_tables
+from shiftscore.session import output_root
 from shiftscore.sources import archives as ar
 from shiftscore.sources.tables import LANDED_TABLES, read_table
 
@@ -82,6 +86,26 @@ def daily_export_load(spark: SparkSession, base_dir: str,
     return facts.select(*fx.FACT_COLUMNS)
 
 
+def load_delivery_folder(spark: SparkSession, folder: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
+    """Load all ZIP files of a folder and return a receipt per CSV member.
+
+    Damaged files are listed with their fault, and the others load. Staging
+    and the receipts are written below the output folder, anew in each call.
+    """
+    target = os.path.join(output_root(spark), "deliveries", run.batch_id, uuid.uuid4().hex)
+
+    def stored(name: str, rows: DataFrame, *by: str) -> DataFrame:
+        path = os.path.join(target, name)
+        rows.write.partitionBy(*by).parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    members = stored("members", ar.unpacked_members(ar.archive_folder(spark, folder)))
+    records = stored("member_records", ar.member_records(members.where("fault is null")))
+    changes = export_change_rows(records, batch=1)
+    stored("staging", merge_changes(changes, None, run.batch_id, run.as_of), "dataset")
+    return stored("receipts", delivery_receipts(members, records, changes))
+
+
 def staging_upsert(spark: SparkSession, base_dir: str,
                    run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """Oak members merged into an empty staging table, written as a snapshot."""

@@ -37,6 +37,11 @@ _NEEDS = {
     "unrostered_activity": ("facts_cte", "roster_cte"),
     "uncredited_findings": ("facts_cte", "roster_cte"),
     "roster_coverage": ("facts_cte", "roster_cte"),
+    "credit_rings": (*_FACTS, "credit_links_cte"),
+    "roster_as_of": (*_FACTS, *_ROSTER, "as_of_cte"), "activity_rollup": (*_FACTS, *_ROSTER, "as_of_cte"),
+    "open_while_absent": (*_FACTS, *_ROSTER, "status_periods_cte"),
+    "close_time_survival": (*_FACTS, "status_periods_cte"),
+    "reporter_name_match": (*_FACTS, *_ROSTER),
     "weekly_scorecard": _WEEK, "roster_actuals_join": _WEEK, "attendance_gate": _WEEK,
     "proportional_target_split": _WEEK, "layer_targets": _WEEK, "mode_targets": _WEEK,
     "flagged_target": _WEEK, "composite_score": _WEEK, "capped_achievement": _WEEK,

@@ -2,19 +2,21 @@
 landed AS (
     SELECT 'findings' AS dataset, archive, member, row_ord, task_id AS raw_key, person_id,
            mode, source, subcategory, status, due_text, owner_company, owner, created_text,
-           reporter, reporter_company, description, photo, year, month, day, hour, minute
+           reporter, reporter_company, description, photo, NULL AS coachee_id, NULL AS observee_id,
+           year, month, day, hour, minute
     FROM finding_rows
     UNION ALL
     SELECT 'observations', archive, member, row_ord, record_id, person_id, mode, NULL, NULL,
-           NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, year, month, day, hour, minute
+           NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, year, month, day, hour, minute
     FROM observation_rows
     UNION ALL
     SELECT 'coachings', archive, member, row_ord, record_id, person_id, NULL, NULL, NULL,
-           NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, year, month, day, hour, minute
+           NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, coachee_id, NULL,
+           year, month, day, hour, minute
     FROM coaching_rows
     UNION ALL
     SELECT 'oak', archive, member, row_ord, record_id, person_id, mode, NULL, NULL,
-           NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, year, month, day, hour, minute
+           NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, observee_id, year, month, day, hour, minute
     FROM oak_rows WHERE upper(role) = 'OBSERVER'
 ),
 keyed AS (
@@ -42,6 +44,7 @@ facts AS (
                SELECT 1 FROM flag_subcategories l
                WHERE upper(trim(l.subcategory)) = upper(trim(timed.subcategory))) END AS flagged,
            archive || '::' || member AS source_file,
-           owner, created_text, reporter, reporter_company, description, photo
+           owner, created_text, reporter, reporter_company, description, photo,
+           coachee_id, observee_id
     FROM timed
 )

@@ -1,6 +1,7 @@
 """Delivered ZIP archives of CSV exports.
 
-Archives arrive as rows ``(archive, modified_at, content)``. Unpacking and
+Archives arrive as ZIP files in a folder, or as rows ``(archive,
+modified_at, content)`` of a table. Unpacking and
 decoding need Python's ``zipfile`` and ``csv`` modules (Spark has no ZIP
 reader, and its ``decode`` rejects cp1252), so those two steps run inside
 ``mapInArrow`` tasks, one Arrow batch of archives or members at a time.
@@ -12,13 +13,16 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
+import struct
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftscore.functions.text import strip_ws
@@ -48,33 +52,68 @@ def route_dataset(archive: Column | str) -> Column:
             .otherwise("findings"))
 
 
+def archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ZIP files of a folder (``.zip`` in any case) as rows ``(archive,
+    modified_at, content)``; other files are passed over."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(folder)
+    return files.select(F.substring_index("path", "/", -1).alias("archive"), F.col("modificationTime").alias("modified_at"), "content")
+
+
 _MEMBER_ARROW = pa.schema([
     ("archive", pa.string()), ("member", pa.string()), ("member_ord", pa.int32()),
-    ("n_bytes", pa.int64()), ("content", pa.binary())])
+    ("n_bytes", pa.int64()), ("content", pa.binary()), ("fault", pa.string())])
+
+# What ``zipfile`` raises on damaged, encrypted or unsupported content.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError,
+           ValueError, RuntimeError)
+
+
+def _member(archive: str, name: str | None, ordinal: int, data: bytes | None, fault: str | None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(
+        {"archive": [archive], "member": [name], "member_ord": [ordinal],
+         "n_bytes": [None if data is None else len(data)], "content": [data], "fault": [fault]}, schema=_MEMBER_ARROW)
 
 
-def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Yield the CSV members of each archive, one output batch per member,
     so a task holds at most one archive and one member in memory."""
     for batch in batches:
         names = batch.column("archive")
         blobs = batch.column("content")
         for i in range(batch.num_rows):
-            archive = names[i].as_py()
-            with zipfile.ZipFile(io.BytesIO(blobs[i].as_py())) as zf:
-                for ordinal, info in enumerate(zf.infolist(), start=1):
-                    if info.is_dir() or not info.filename.lower().endswith(".csv"):
-                        continue
-                    data = zf.read(info)
-                    yield pa.RecordBatch.from_pydict(
-                        {"archive": [archive], "member": [info.filename],
-                         "member_ord": [ordinal], "n_bytes": [len(data)], "content": [data]},
-                        schema=_MEMBER_ARROW)
+            archive, found = names[i].as_py(), False
+            try:
+                packed = zipfile.ZipFile(io.BytesIO(blobs[i].as_py() or b""))
+            except _DAMAGE:
+                yield _member(archive, None, 0, None, "bad_archive")
+                continue
+            for ordinal, info in enumerate(packed.infolist(), start=1):
+                if info.is_dir() or not info.filename.lower().endswith(".csv"):
+                    continue
+                found = True
+                try:
+                    data, fault = packed.read(info), None
+                except _DAMAGE:
+                    data, fault = None, "bad_member"
+                yield _member(archive, info.filename, ordinal, data, fault)
+            if not found:
+                yield _member(archive, None, 0, None, "no_csv")
+
+
+def unpacked_members(archives: DataFrame) -> DataFrame:
+    """CSV members (names ending in .csv, any case) of each archive, and its
+    faults, so that one damaged file never stops the others.
+
+    ``fault`` is NULL for readable members. ``bad_archive`` (no readable list
+    of members) and ``no_csv`` stand for a whole archive, ``bad_member`` for
+    one whose bytes can't be unpacked or fail their checksum.
+    """
+    return archives.select("archive", "content").mapInArrow(_unpack, MEMBER_SCHEMA + ", fault string")
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
-    """One row per CSV member (name ending in .csv, any case) of each archive."""
-    return archives.select("archive", "content").mapInArrow(_list_members, MEMBER_SCHEMA)
+    """One row per readable CSV member of each archive."""
+    return unpacked_members(archives).where(F.col("fault").isNull()).drop("fault")
 
 
 def _read_csv(text: str, delimiter: str):

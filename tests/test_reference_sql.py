@@ -2,19 +2,20 @@
 
 import pytest
 
-from shiftscore.plans import (analysis, audits, daily, exports, facts, reports, roster,
+from shiftscore.plans import (analysis, audits, daily, exports, facts, people, reports, roster,
                               scorecard)
 from shiftscore.plans.sql import reference_names, reference_sql
 from shiftscore.streaming import week_actuals
 
 from .conftest import as_bag, duck
 
-MODULES = (facts, roster, scorecard, reports, audits, exports, analysis, daily)
+MODULES = (facts, roster, scorecard, reports, audits, exports, analysis, daily, people)
 # Jobs whose function name differs from the job name.
 RENAMED = {"iso_week_key": facts.iso_week_keys,
            "streaming_week_actuals": week_actuals.streaming_week_actuals}
-# The daily run writes tables; it is covered by its own test.
-SKIP = {"daily_run"}
+# The daily run writes tables, and the roll-up estimates a column; both have
+# tests of their own.
+SKIP = {"daily_run", "activity_rollup"}
 
 
 def job(name):
