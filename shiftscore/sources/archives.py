@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftscore.functions.text import strip_ws
+from shiftscore.sources.storage import empty_files
 
 # Delimiters and text encodings tried in this order; the first pair that
 # decodes the whole member and splits its header into several fields wins.
@@ -56,7 +57,9 @@ def archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ZIP files of a folder (``.zip`` in any case) as rows ``(archive,
     modified_at, content)``; other files are passed over."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(folder)
-    return files.select(F.substring_index("path", "/", -1).alias("archive"), F.col("modificationTime").alias("modified_at"), "content")
+    files = files.select(F.substring_index("path", "/", -1).alias("archive"), F.col("modificationTime").alias("modified_at"), "content")
+    empty = [(name, modified, b"") for name, modified in empty_files(spark, folder) if name.lower().endswith(".zip")]
+    return files.unionByName(spark.createDataFrame(empty, files.schema)) if empty else files
 
 
 _MEMBER_ARROW = pa.schema([

@@ -38,6 +38,15 @@ def file_states(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, in
     return sorted(found)
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, dt.datetime]]:
+    """Name and modification time (UTC) of the files without content in a
+    folder, which Spark's readers pass over."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [(f.getPath().getName(), dt.datetime.fromtimestamp(f.getModificationTime() / 1000, dt.timezone.utc))
+            for f in fs.listStatus(hpath) if f.isFile() and not f.getLen()]
+
+
 def _has_data(spark: SparkSession, path: str) -> bool:
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
