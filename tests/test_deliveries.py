@@ -1,7 +1,9 @@
 """Folders of ZIP files, some damaged; all records are made up."""
 
 import io
+import uuid
 import zipfile
+from dataclasses import replace
 
 from shiftscore.functions.time import parse_due_date
 from shiftscore.operators.exports import export_change_rows
@@ -29,15 +31,16 @@ def test_damaged_files_do_not_stop_the_others(spark, tmp_path):
              "F_OAK.zip": packed({"oak.csv": "No Id,Tipe Observer\n1,Observer\n2,Observee\n"}), "readme.md": b"no archive"}
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
-    found = {tuple(r)[:2]: tuple(r)[2:] for r in load_delivery_folder(spark, str(tmp_path)).collect()}
+    run = replace(DEFAULT_RUN, batch_id=uuid.uuid4().hex)
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in load_delivery_folder(spark, str(tmp_path), run).collect()}
     assert found == {
         ("A CAR+1%.zip", "one.csv"): ("findings", "loaded", 4, 2), ("A CAR+1%.zip", "two.CSV"): ("findings", "no_key", 1, 0),
         ("A CAR+1%.zip", "plain.csv"): ("findings", "no_dialect", 0, 0), ("B.ZIP", "bad.csv"): ("findings", "bad_member", 0, 0),
         ("B.ZIP", "fine.csv"): ("findings", "loaded", 1, 1), ("C.zip", None): ("findings", "bad_archive", 0, 0),
         ("D.zip", None): ("findings", "bad_archive", 0, 0), ("E.zip", None): ("findings", "no_csv", 0, 0),
         ("F_OAK.zip", "oak.csv"): ("oak", "loaded", 2, 1)}
-    staged = spark.read.parquet(f"{output_root(spark)}/deliveries/{DEFAULT_RUN.batch_id}/*/staging")
-    assert {"1", "2", "6"} <= {r["record_key"] for r in staged.collect()}
+    staged = spark.read.parquet(f"{output_root(spark)}/deliveries/{run.batch_id}/*/staging").where("dataset = 'findings'")
+    assert sorted((r["record_key"], r["status"]) for r in staged.collect()) == [("1", "CLOSED"), ("2", "OPEN"), ("6", "OPEN")]
 
 
 def staged_rows(spark, name, text):
