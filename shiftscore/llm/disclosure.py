@@ -17,8 +17,10 @@ from shiftscore.session import cut_lineage
 
 # Kinds in the order in which findings at the same place are listed.
 KINDS = ("email", "ip", "card", "phone", "term")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+# A run that can start an address is passed over as a whole where none follows,
+# so that long runs take no more than linear time; group 1 tells addresses.
+_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
+_IP = re.compile(r"[0-9]+(\.[0-9]+\.[0-9]+\.[0-9]+)?")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -40,15 +42,20 @@ def _luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _byte(digits: str) -> bool:
+    """Whether a number is at most 255; it may have any number of zeros in front."""
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or len(digits) == 3 and digits <= "255"
+
+
 def personal_data(text: str) -> list[tuple[int, int, int]]:
     """``(start, rank, end)`` of e-mail addresses, IP addresses, card and
     phone numbers; ``rank`` is the place in ``KINDS``."""
     found = []
     if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in _EMAIL.finditer(text)]
+        found += [(m.start(), 0, m.end()) for m in _EMAIL.finditer(text) if m[1]]
     if _DIGIT.search(text):
-        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-                  if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if m[1] and all(map(_byte, m[0].split(".")))]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 12 <= len(digits) <= 19 and _luhn(digits):

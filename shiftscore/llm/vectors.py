@@ -43,9 +43,11 @@ def table_plan(n_vectors: int, min_cosine: float) -> tuple[int, int]:
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
-    """Double-precision vectors of length 1; scaled first, so that squares
-    neither overflow nor vanish."""
-    x = np.stack([np.asarray(v, np.float64) for v in vectors])
+    """Double-precision vectors of norm 1, shorter ones filled up with zeros;
+    scaled first, so that squares neither overflow nor vanish."""
+    sizes = vectors.map(len).to_numpy()
+    x = np.zeros((len(sizes), sizes.max()))
+    x[np.arange(sizes.max()) < sizes[:, None]] = np.concatenate(vectors.to_numpy())
     x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
@@ -64,13 +66,13 @@ def _linker(min_cosine: float):
             x, ids = _unit(rows["vector"]), rows["id"].to_numpy(np.int64)
             copies, table = rows["copies"].to_numpy(np.int64), rows["table"].to_numpy(np.int64)
             own, left, right = (rows[c].to_numpy() for c in ("own", "left", "right"))
-            met = np.stack(rows["buckets"].to_numpy())
+            met, lengths = np.stack(rows["buckets"].to_numpy()), rows["vector"].map(len).to_numpy()
             near_i, near_j = [], []
             waiting, count = [], 0
 
             def check() -> None:
                 i, j = (np.concatenate(w) for w in zip(*waiting))
-                near = np.einsum("ij,ij->i", x[i], x[j]) >= min_cosine
+                near = (lengths[i] == lengths[j]) & (np.einsum("ij,ij->i", x[i], x[j]) >= min_cosine)
                 i, j = i[near], j[near]
                 earlier = (met[i] == met[j]) & (np.arange(met.shape[1]) < table[i][:, None])
                 fresh = ~earlier.any(axis=1)
