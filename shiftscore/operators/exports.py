@@ -125,14 +125,7 @@ def _field(pos: str) -> F.Column:
 
 
 def _mapped(records: DataFrame, batch: int) -> DataFrame:
-    if records.isStreaming:
-        # A stream cannot join a layout derived from itself; resolve the
-        # positions on each record instead.
-        rows = member_names(records.where(F.col("row_ord") > 0))
-        rows = rows.select("*", *[c.alias(c_name) for c_name, c in _positions()])
-    else:
-        layout = member_layout(records)
-        rows = records.where(F.col("row_ord") > 0).join(layout, ["archive", "member"])
+    rows = records.where(F.col("row_ord") > 0).join(member_layout(records), ["archive", "member"])
     cols = [F.col("dataset"), clean_key(_field("_pos_key")).alias("record_key"),
             F.lit(batch).alias("batch"), F.col("archive"), F.col("member"),
             F.col("row_ord")]

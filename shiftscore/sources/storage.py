@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 PUBLISH_LOG = "_published"
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -58,7 +58,7 @@ def _has_data(spark: SparkSession, path: str) -> bool:
 
 def _attempts(spark: SparkSession, path: str) -> list[str]:
     """Folders of the writes of a table, oldest first."""
-    if not _fs_exists(spark, path):
+    if not exists(spark, path):
         return []
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -67,7 +67,7 @@ def _attempts(spark: SparkSession, path: str) -> list[str]:
 
 def _committed(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest finished write of a table, or None."""
-    done = [a for a in _attempts(spark, path) if _fs_exists(spark, os.path.join(a, "_SUCCESS"))]
+    done = [a for a in _attempts(spark, path) if exists(spark, os.path.join(a, "_SUCCESS"))]
     return done[-1] if done else None
 
 
@@ -117,7 +117,7 @@ def published_run(spark: SparkSession, root: str, before: str | None = None) ->
     """Folder of the newest published run, or None; with ``before``, of the
     newest one whose batch id is smaller."""
     log = os.path.join(root, PUBLISH_LOG)
-    if not _fs_exists(spark, log):
+    if not exists(spark, log):
         return None
     runs = spark.read.parquet(log)
     if before is not None:

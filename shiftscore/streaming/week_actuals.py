@@ -1,10 +1,10 @@
 """Weekly activity counts maintained from streams of landed export rows.
 
 The four landed tables are read as file streams. Each row is cleaned as in
-the batch load (observer filter, key cleaning) and folded into per-key
-state holding the key's last row in export order, so a re-sent key counts
-once, in the week of its newest row, however late or out of order rows
-arrive. The counts are then one aggregation over the current state.
+the batch load (observer filter, key cleaning). Each batch stores the last
+row it holds of every key, and the last of these in export order counts. So
+a re-sent key counts once, in the week of its newest row, however late or
+out of order rows arrive.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from shiftscore.operators.activity import weekly_counts
 from shiftscore.session import checkpoint_root
 from shiftscore.sources.storage import file_states
 from shiftscore.sources.tables import LANDED_TABLES, is_directory, stream_table, table_path
-from shiftscore.streaming.keyed_state import latest_state, run_keyed_state
+from shiftscore.streaming.stored_rows import store_stream
 
 VALUES = ("archive", "member", "row_ord", "person_id", "mode", "source", "subcategory",
           "year", "month", "day", "hour", "minute")
@@ -54,6 +54,10 @@ def work_dir(spark: SparkSession, job: str, base_dir: str, tables: Iterable[str]
     return os.path.join(checkpoint_root(spark), "streams", job, tag)
 
 
+def _last_rows(rows: DataFrame) -> DataFrame:
+    return fx.keep_last(rows, ["dataset", "record_key"], fx.ORDER_COLUMNS, VALUES)
+
+
 def streaming_week_actuals(spark: SparkSession, base_dir: str,
                            max_files_per_trigger: int | None = None,
                            state_dir: str | None = None) -> DataFrame:
@@ -62,14 +66,9 @@ def streaming_week_actuals(spark: SparkSession, base_dir: str,
     for ds in fx.DATASETS:
         rows = _stream_rows(spark, base_dir, ds, max_files_per_trigger)
         union = rows if union is None else union.unionByName(rows)
-    order = F.struct("archive", "member", "row_ord")
-    last = F.max_by(F.struct(*[F.col(c) for c in VALUES]), order).alias("last")
     root = state_dir or work_dir(spark, "week_actuals", base_dir, LANDED_TABLES.values())
-    schema = run_keyed_state(union, ["dataset", "record_key"], [last],
-                             os.path.join(root, "log"), os.path.join(root, "checkpoint"),
-                             "week_actuals")
-    state = latest_state(spark, os.path.join(root, "log"), ["dataset", "record_key"], schema)
-    facts = state.select("dataset", "record_key", "last.*")
+    stored = store_stream(union, _last_rows, root, "week_actuals")
+    facts = _last_rows(stored)
     facts = facts.withColumn("event_ts", event_time()).withColumn(
         "week_key", iso_week_key("event_ts"))
     facts = fx.with_flag(facts, fx.flag_lookup(spark, base_dir))
