@@ -15,6 +15,7 @@ updated only after every write has succeeded.
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -260,7 +261,7 @@ def publish_views(spark: SparkSession, base_dir: str, run: RunParameters = DEFAU
     Both results are written before either view changes, so readers never
     meet a failing or half-new pair. Returns each view with its row count.
     """
-    folder = os.path.join(root or output_root(spark), "views", input_tag(spark, base_dir, INPUT_TABLES, run))
+    folder = os.path.join(root or output_root(spark), "views", uuid.uuid4().hex)
     results = {
         SCORECARD_VIEW: lambda: weekly_scorecard(spark, base_dir, publish=False),
         WATCHLIST_VIEW: lambda: overdue_watchlist(spark, base_dir, run, publish=False)}

@@ -20,7 +20,7 @@ from shiftscore.plans.params import DEFAULT_RUN, RunParameters
 from shiftscore.plans.store import job_tables
 from shiftscore.session import output_root
 from shiftscore.sources import archives as ar
-from shiftscore.sources.tables import LANDED_TABLES, read_table
+from shiftscore.sources.tables import read_table
 
 
 def _archives(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def daily_export_load(spark: SparkSession, base_dir: str,
     Writes the decoded records, each member's dialect, the rejects, staging
     and the facts by dataset and week.
     """
-    write = job_tables(spark, base_dir, "export_load", ["export_archives", "flag_subcategories"], run)
+    write = job_tables(spark, "export_load")
     records = write("member_records", lambda: _records(spark, base_dir))
     write("member_dialects", lambda: ar.dialect_summary(records))
     write("rejects", lambda: export_rejects(records))
@@ -109,7 +109,7 @@ def load_delivery_folder(spark: SparkSession, folder: str, run: RunParameters =
 def staging_upsert(spark: SparkSession, base_dir: str,
                    run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """Oak members merged into an empty staging table, written as a snapshot."""
-    write = job_tables(spark, base_dir, "oak_staging", ["export_archives"], run)
+    write = job_tables(spark, "oak_staging")
     records = write("member_records", lambda: ar.member_records(ar.archive_members(
         _archives(spark, base_dir).where(ar.route_dataset("archive") == "oak"))))
     staged = write("staging", lambda: merge_changes(
@@ -124,7 +124,7 @@ def fact_upsert(spark: SparkSession, base_dir: str, run: RunParameters = DEFAULT
     Staging and facts are written after each batch, and the next one starts
     from the stored tables.
     """
-    write = job_tables(spark, base_dir, "fact_upsert", ["finding_rows"], run)
+    write = job_tables(spark, "fact_upsert")
     rows = fx.keyed_rows(fx.landed_rows(spark, base_dir, "findings"), "findings")
     early = F.coalesce(F.date_format(archive_date("archive"), "yyyyMMdd") < run.second_batch_from, F.lit(False))
 
@@ -146,7 +146,7 @@ def schema_evolve(spark: SparkSession, base_dir: str) -> DataFrame:
     Fact tables are written with their source columns; those that the
     enrichment fills are then added as NULLs, without rewriting a value.
     """
-    write = job_tables(spark, base_dir, "schema_evolve", list(LANDED_TABLES.values()))
+    write = job_tables(spark, "schema_evolve")
     held = []
     for ds in fx.DATASETS:
         stored = write(ds, lambda: fx.load_facts(spark, base_dir, [ds], flag=False).drop(

@@ -24,7 +24,7 @@ def landed_rows_load(spark: SparkSession, base_dir: str, run: RunParameters = DE
     Writes staging by dataset with its lineage, the facts by dataset and
     week, and the rejects.
     """
-    write = job_tables(spark, base_dir, "landed_load", [*LANDED_TABLES.values(), "flag_subcategories"], run)
+    write = job_tables(spark, "landed_load")
     staged = write("staging", lambda: fx.load_facts(spark, base_dir, text_columns=fx.TEXT_COLUMNS, flag=False)
                    .drop("flagged").withColumns({"batch_id": F.lit(run.batch_id),
                                                  "loaded_at": as_timestamp_ntz(run.as_of)}), ["dataset"])
@@ -168,5 +168,5 @@ def lineage_stamp(spark: SparkSession, base_dir: str, run: RunParameters = DEFAU
 
 def load_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed rows with a bad key, impossible time or unreadable due date."""
-    write = job_tables(spark, base_dir, "load_rejects", list(LANDED_TABLES.values()))
+    write = job_tables(spark, "load_rejects")
     return write("rejects", lambda: clean.load_rejects(spark, base_dir))

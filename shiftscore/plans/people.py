@@ -9,7 +9,7 @@ from shiftscore.operators import history, network
 from shiftscore.operators.audit import finding_status_history
 from shiftscore.operators.roster import roster_rows
 from shiftscore.plans.store import job_tables
-from shiftscore.sources.tables import LANDED_TABLES, read_table
+from shiftscore.sources.tables import read_table
 
 
 def _links(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def roster_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def activity_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activities and people with all subtotals, from stored weekly summaries."""
-    write = job_tables(spark, base_dir, "activity_rollup", [*LANDED_TABLES.values(), "roster_cells"])
+    write = job_tables(spark, "activity_rollup")
     return history.activity_rollup(write("weekly_summaries", lambda: history.weekly_summaries(_placed(spark, base_dir))))
 
 

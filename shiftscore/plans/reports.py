@@ -53,7 +53,7 @@ def department_reports(spark: SparkSession, base_dir: str,
                        run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """Every department's report rows with rank, title and caption, written
     as one table beside the ordered department list."""
-    write = job_tables(spark, base_dir, "reports", CARD_TABLES, run)
+    write = job_tables(spark, "reports")
     card = write("scorecard", lambda: _card(spark, base_dir))
     write("departments", lambda: rp.report_departments(card))
     return write("reports", lambda: rp.department_reports(card, run.as_of, run.max_report_rows, run.title_prefix))
@@ -87,7 +87,7 @@ def delivery_manifest(spark: SparkSession, base_dir: str,
                       run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """The outbox: every recipient paired with every report, in file order.
     It is written as a table; nothing is sent."""
-    write = job_tables(spark, base_dir, "outbox", [*CARD_TABLES, "recipients"], run)
+    write = job_tables(spark, "outbox")
     return write("outbox", lambda: rp.delivery_manifest(
         rp.report_departments(_card(spark, base_dir)), read_table(spark, base_dir, "recipients"),
         run.as_of, run.title_prefix))

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftscore.functions.time import iso_week_key_of_date
+from shiftscore.operators.anonymous import anonymous_scores
 from shiftscore.operators import facts as fx
 from shiftscore.operators.activity import COUNT_INPUT_COLUMNS, weekly_counts
 from shiftscore.operators.roster import roster_rows, with_layer
 from shiftscore.operators.scoring import SCORECARD_COLUMNS, score, with_cohort, with_targets
 from shiftscore.policy import DEFAULT_POLICY, ScoringPolicy
+from shiftscore.session import output_root
 from shiftscore.sources.config import ActiveWeek, active_week
 from shiftscore.sources.tables import read_table
 
@@ -202,3 +207,16 @@ def score_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
     return now.join(then, key).where("reported_total <> current_total").select(
         *key, "name", "department", "reported_total", "current_total",
         "reported_activities", "current_activities")
+
+
+def anonymous_scorecard(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
+    """All weeks' scores for outsiders, with pseudonyms instead of people.
+
+    The secret behind the pseudonyms comes from ``spark.shiftscore.secret``;
+    without one a random secret is drawn, and no later run can match its
+    pseudonyms. The table is written to the folder ``public`` of its own.
+    """
+    secret = secret or spark.conf.get("spark.shiftscore.secret", None) or uuid.uuid4().hex
+    path = os.path.join(output_root(spark), "public", "scores", uuid.uuid4().hex)
+    anonymous_scores(scorecard_all_weeks(spark, base_dir), secret.encode()).write.parquet(path)
+    return spark.read.parquet(path)

@@ -28,7 +28,7 @@ _NEEDS = {
     "iso_week_key": (), "key_clean": (), "role_filter": (), "blank_key_filter": (),
     "load_rejects": (), "late_row_audit": (), "duplicate_key_audit": (),
     "finding_status_history": (), "overdue_daily_trend": (), "week_config_lookup": (),
-    "dataset_route": (), "fact_upsert": (),
+    "dataset_route": (), "fact_upsert": (), "stalled_findings": (),
     "roster_load": _ROSTER, "roster_tab_select": _ROSTER, "required_columns": _ROSTER,
     "roster_grid_to_table": _ROSTER, "null_token_clean": _ROSTER,
     "roster_block_union": _ROSTER, "roster_upsert": _ROSTER, "attendance_days": _ROSTER,

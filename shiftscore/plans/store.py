@@ -1,9 +1,10 @@
-"""Tables that a job writes, kept apart by the job's inputs and settings."""
+"""Tables that a job writes."""
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +20,14 @@ def input_tag(spark: SparkSession, base_dir: str, tables: Sequence[str], *settin
     return hashlib.sha1(repr((files, settings)).encode()).hexdigest()[:12]
 
 
-def job_tables(spark: SparkSession, base_dir: str, job: str, tables: Sequence[str],
-               *settings: object) -> Callable[..., DataFrame]:
+def job_tables(spark: SparkSession, job: str) -> Callable[..., DataFrame]:
     """A function ``write(name, build, partition_by=())`` that stores a table
     of ``job`` and returns it as stored.
 
-    Tables lie below ``<output root>/jobs/<job>/<input tag>``. Started again
-    on the same files and settings, a job goes on after its last finished
-    table; changed files give a new folder.
+    Tables lie below ``<output root>/jobs/<job>``, in a new folder for each
+    call of the job, so a result never stems from earlier code or inputs.
     """
-    folder = os.path.join(output_root(spark), "jobs", job, input_tag(spark, base_dir, tables, *settings))
+    folder = os.path.join(output_root(spark), "jobs", job, uuid.uuid4().hex)
 
     def write(name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         return storage.write_once(spark, os.path.join(folder, name), build, partition_by)

@@ -5,11 +5,11 @@ import pytest
 from shiftscore.plans import (analysis, audits, daily, exports, facts, people, reports, roster,
                               scorecard)
 from shiftscore.plans.sql import reference_names, reference_sql
-from shiftscore.streaming import week_actuals
+from shiftscore.streaming import stalled, week_actuals
 
 from .conftest import as_bag, duck
 
-MODULES = (facts, roster, scorecard, reports, audits, exports, analysis, daily, people)
+MODULES = (stalled, facts, roster, scorecard, reports, audits, exports, analysis, daily, people)
 # Jobs whose function name differs from the job name.
 RENAMED = {"iso_week_key": facts.iso_week_keys,
            "streaming_week_actuals": week_actuals.streaming_week_actuals}
