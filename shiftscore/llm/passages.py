@@ -1,9 +1,12 @@
-"""Passages that repeat across documents, found paragraph by paragraph,
-sentence by sentence and, where they begin or end within one, word by word."""
+"""Passages that repeat across documents.
+
+Paragraphs that share a MinHash band are compared by exact Jaccard similarity;
+those that share a stretch of words only, word by word. Equal paragraphs count
+as one in both comparisons, so that copies add no pairs.
+"""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,30 +31,29 @@ BANDS, ROWS = 6, 3
 MIN_NEAR_WORDS = 25
 # Least words of a repeated passage: what lies in a row counts together.
 MIN_PASSAGE_WORDS = 50
-# Equal stretches of GRAM + REACH - 1 = 24 words share a picked gram, so a
-# passage of 50 words is found even if a word in its middle was changed.
+# Of every REACH grams in a row the least is picked, so that equal stretches of
+# 24 words share a picked gram. A passage of 50 words is found even if a word in
+# its middle was changed.
 GRAM, REACH = 12, 13
+MIN_STRETCH = GRAM + REACH - 1
 # Most words that may differ between two repeated stretches of one passage.
 MAX_CHANGED = 3
 
-_SENTENCE = re.compile(r"[^\x20\t-\r].*?(?:[.!?](?=[\x20\t-\r])|\Z)", re.DOTALL)
-
-_WORD = re.compile(r"[^\x20\t-\r]+")
-
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_PLACES = _rng.integers(0, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PLACES = _rng.integers(0, 1 << 63, GRAM, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 
-_GRAM_PLACES = _rng.integers(0, 1 << 63, GRAM, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+def _hashed(plain: bytes) -> np.ndarray:
+    words = plain.split(b" ")
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def _shingles(paragraph: bytes) -> np.ndarray:
-    """Hashes of the paragraph's shingles of five words."""
-    words = paragraph.split(b" ")
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    n = max(len(words) - SHINGLE_WORDS + 1, 1)
-    mixed = sum(hashed[k:k + n] * _PLACES[k] for k in range(min(SHINGLE_WORDS, len(words))))
-    return mixed ^ (mixed >> np.uint64(29))
+def _runs(hashed: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words; of all words if there are fewer."""
+    n = max(len(hashed) - size + 1, 1)
+    mixed = sum(hashed[k:k + n] * _PLACES[k] for k in range(min(size, len(hashed))))
+    return (mixed ^ (mixed >> np.uint64(29))) * _PLACES[0]
 
 
 def _bands(shingles: np.ndarray) -> np.ndarray:
@@ -63,144 +65,83 @@ def _bands(shingles: np.ndarray) -> np.ndarray:
     return (hashed >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def _plain(text: str) -> bytes:
-    """Normal form: words in lower case (ASCII), one space between them."""
-    return b" ".join(text.encode("utf-8", "surrogatepass").lower().split())
-
-
-def _key(plain: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(plain) - (1 << 63)
+def _picked(hashed: np.ndarray) -> np.ndarray:
+    """The least of every ``REACH`` grams in a row."""
+    rows = np.lib.stride_tricks.sliding_window_view(_runs(hashed, GRAM), REACH)
+    return np.unique(rows.min(axis=1)).view(np.int64)
 
 
 def _lines(text: str) -> Iterator[tuple[int, int, int, int, bytes]]:
-    """``(start, end, words, id, words in normal form)`` of lines with words."""
+    """``(start, end, words, id, normal form)`` of lines with words: words in
+    lower case (ASCII), one space between them.
+
+    Ids begin with the magnitude of the length: of several lines, that with the
+    least id is one of the shortest.
+    """
     start = 0
     for line in text.split("\n"):
-        plain = _plain(line)
+        plain = b" ".join(line.encode("utf-8", "surrogatepass").lower().split())
         if plain:
-            yield start, start + len(line), plain.count(b" ") + 1, _key(plain), plain
+            words = plain.count(b" ") + 1
+            yield start, start + len(line), words, words.bit_length() << 58 | xxhash.xxh3_64_intdigest(plain) >> 6, plain
         start += len(line) + 1
 
 
-def _picked_grams(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the text's words, and places and ids of the grams picked from
-    it: the least of every ``REACH`` grams in a row."""
-    words = text.encode("utf-8", "surrogatepass").lower().split()
-    if len(words) < MIN_PASSAGE_WORDS:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    n = len(words) - GRAM + 1
-    mixed = sum(hashed[k:k + n] * _GRAM_PLACES[k] for k in range(GRAM))
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * _GRAM_PLACES[0]
-    rows = np.lib.stride_tricks.sliding_window_view(mixed, REACH)
-    places = np.unique(rows.argmin(axis=1) + np.arange(len(rows)))
-    return hashed, places, mixed[places].view(np.int64)
-
-
-def _gram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many texts each picked gram is."""
-    for batch in batches:
-        found = [np.unique(_picked_grams(text)[2]) for text in batch["text"]]
-        ids, times = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
-        yield pd.DataFrame({"id": ids, "times": times})
-
-
-def _stretches(text: str, flags: np.ndarray, breaks: np.ndarray) -> Iterator[tuple]:
-    """``(place, start, end, id, before, after, starts, ends, breaks)`` of the
-    grams that other texts may have: with the words before (nearest first) and
-    after them, where these start and end, and which words begin a line."""
-    hashed, places, ids = _picked_grams(text)
-    wanted = flags[ids % BITS] > 0
-    if not wanted.any():
-        return
-    spans = np.array([m.span() for m in _WORD.finditer(text)])
-    short = (hashed >> np.uint64(32)).astype("<u4")
-    for at, key in zip(places[wanted].tolist(), ids[wanted].tolist()):
-        low, end, high = max(0, at - REACH), at + GRAM, at + GRAM + REACH
-        yield (at, spans[at, 0], spans[end - 1, 1], key, short[low:at][::-1].tobytes(), short[end:high].tobytes(),
-               _packed(spans[at, 0] - spans[low:at, 0][::-1]), _packed(spans[end:high, 1] - spans[end - 1, 1]),
-               breaks[np.searchsorted(breaks, low):np.searchsorted(breaks, high)].tolist())
-
+_PARAGRAPHS = ("row long, doc_id long, line int, place int, start long, end long, words int, id long, "
+               "bands array<int>, grams array<long>, starts array<int>, ends array<int>")
 
-def _packed(steps: np.ndarray) -> bytes:
-    return steps.astype("<u2" if steps.max(initial=0) < 1 << 16 else "<u8").tobytes()
 
+def _word_spans(line: str) -> tuple[list[int], list[int]]:
+    """Where the words of a line start and end."""
+    space = np.isin(np.frombuffer(line.encode("utf-32-le", "surrogatepass"), "<u4"), [9, 10, 11, 12, 13, 32])
+    steps = np.diff(np.concatenate([[True], space, [True]]).astype(np.int8))
+    return np.flatnonzero(steps < 0).tolist(), np.flatnonzero(steps > 0).tolist()
 
-def _unpacked(steps: bytes, words: int) -> np.ndarray:
-    return np.frombuffer(steps, "<u2" if len(steps) == 2 * words else "<u8")
 
-
-_PARTS = ("row long, doc_id long, line int, number int, place int, start long, end long, words int, id long, "
-          "line_id long, bands array<int>, before binary, after binary, starts binary, ends binary, breaks array<int>")
-
-
-def _parts(docs: DataFrame) -> DataFrame:
-    """Sentences, and grams that are in several texts (those with ``before``).
-
-    Each sentence has its place and hash, the number of its paragraph's first
-    sentence and the paragraph's hash; the first one of a longer paragraph
-    carries its bands. ``place`` counts the words before it.
-    """
-    known = key_filter(docs.select("text").mapInPandas(_gram_counts, "id long, times long")
-                       .groupBy("id").agg(F.sum("times").alias("times")).where("times > 1")
-                       .select(F.col("id").alias("key")))
-    columns = [c.split()[0] for c in _PARTS.split(", ")]
-
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
-                number, place, breaks = 0, 0, []
-                for start, end, words, line_id, plain in _lines(text):
-                    bands, line = _bands(_shingles(plain)) if words >= MIN_NEAR_WORDS else None, number
-                    breaks.append(place)
-                    for m in _SENTENCE.finditer(text, start, end):
-                        sentence = _plain(m[0])
-                        n = sentence.count(b" ") + 1
-                        rows.append((row, doc_id, line, number, place, m.start(), m.end(), n, _key(sentence), line_id,
-                                     bands if number == line else None, None, None, None, None, None))
-                        number, place = number + 1, place + n
-                for at, start, end, key, *around in _stretches(text, known.value, np.array(breaks, np.int64)):
-                    rows.append((row, doc_id, None, None, at, start, end, GRAM, key, None, None, *around))
-            out = pd.DataFrame(rows, columns=columns)
-            yield out.astype({"doc_id": "Int64", "line": "Int32", "number": "Int32", "line_id": "Int64"})
-
-    return cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()).mapInPandas(split, _PARTS))
-
-
-def _longest(ids: np.ndarray, context: pd.Series) -> np.ndarray:
-    """How many words of its context each gram shares with an equal gram at
-    most: in sorted order, the neighbours share most."""
-    order = pd.DataFrame({"id": ids, "context": context.to_numpy()}).sort_values(["id", "context"]).index.to_numpy()
-    sizes = context.str.len().to_numpy(np.int64)[order] // 4
-    words = np.frombuffer(b"".join(c.ljust(4 * REACH, b"\0") for c in context.to_numpy()[order]), "<u4").reshape(-1, REACH)
-    same = np.logical_and.accumulate(words[1:] == words[:-1], axis=1).sum(axis=1)
-    same = np.where(ids[order][1:] == ids[order][:-1], np.minimum(same, np.minimum(sizes[1:], sizes[:-1])), 0)
-    out = np.zeros(len(ids), np.int64)
-    out[order] = np.maximum(np.append(same, 0), np.insert(same, 0, 0))
-    return out
-
-
-def _extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Extend equal grams of different texts word by word, as far as they agree."""
-    for rows, _ in whole_groups(batches, ["id"]):
-        ids = rows["id"].to_numpy(np.int64)
-        texts = rows.groupby("id")["row"]
-        rows = rows.assign(own=rows["row"] == texts.transform("first"))
-        left, right = _longest(ids, rows["before"]), _longest(ids, rows["after"])
-        shared = (texts.transform("max") != texts.transform("min")).to_numpy()
-        out = []
-        for r, a, b in zip(rows[shared].itertuples(), left[shared].tolist(), right[shared].tolist()):
-            start = r.start - int(_unpacked(r.starts, len(r.before) // 4)[a - 1]) if a else r.start
-            end = r.end + int(_unpacked(r.ends, len(r.after) // 4)[b - 1]) if b else r.end
-            out.append((r.row, r.doc_id, r.place - a, start, end, GRAM + a + b, r.own, r.id, False,
-                        [p for p in r.breaks if r.place - a <= p < r.place + GRAM + b]))
-        yield pd.DataFrame(out, columns=_COVERED_COLUMNS).astype({"doc_id": "Int64"})
-
-
-_COVERED = ("row long, doc_id long, place int, start long, end long, words int, own boolean, class_id long, "
-            "whole boolean, breaks array<int>")
-_COVERED_COLUMNS = [c.split()[0] for c in _COVERED.split(", ")]
+def _paragraphs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Lines with words: ``place`` counts the words before them in the text.
+    Only lines with other white space than single spaces list their words'
+    places."""
+    for batch in batches:
+        rows, seen = [], {}
+        for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
+            place = 0
+            for line, (start, end, words, key, plain) in enumerate(_lines(text)):
+                if key not in seen:
+                    hashed = _hashed(plain) if words >= MIN_STRETCH else None
+                    seen[key] = (_bands(_runs(hashed, SHINGLE_WORDS)) if words >= MIN_NEAR_WORDS else None,
+                                 _picked(hashed) if words >= MIN_STRETCH else None)
+                raw = text[start:end]
+                plainly = words < MIN_STRETCH or len(raw.encode("utf-8", "surrogatepass")) == len(plain)
+                rows.append((row, doc_id, line, place, start, end, words, key, *seen[key],
+                             *((None, None) if plainly else _word_spans(raw))))
+                place += words
+        yield pd.DataFrame(rows, columns=[c.split()[0] for c in _PARAGRAPHS.split(", ")]).astype({"doc_id": "Int64"})
+
+
+def _same_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stretches of words that two paragraphs share, for both of them; named
+    by their least gram, places as if single spaces parted the words."""
+    for batch in batches:
+        rows = []
+        for pair in batch.itertuples():
+            sides = [(pair.id, pair.plain), (pair.other, pair.other_plain)]
+            grams = [_runs(_hashed(plain), GRAM) for _, plain in sides]
+            for (key, plain), own, other in zip(sides, grams, grams[::-1]):
+                steps = np.diff(np.concatenate([[False], np.isin(own, other), [False]]).astype(np.int8))
+                lows, highs = np.flatnonzero(steps > 0), np.flatnonzero(steps < 0)
+                long = highs - lows >= REACH
+                if long.any():
+                    sizes = [len(w) for w in plain.decode("utf-8", "surrogatepass").split(" ")]
+                    ends = np.cumsum(np.array(sizes) + 1) - 1
+                    for low, high in zip(lows[long].tolist(), highs[long].tolist()):
+                        last = high + GRAM - 2
+                        rows.append((key, low, last, ends[low] - sizes[low], ends[last],
+                                     int(own[low:high].min().view(np.int64))))
+        yield pd.DataFrame(rows, columns=["id", "low", "last", "from", "to", "gram"])
+
+
+_COVERED = ["row", "doc_id", "place", "start", "end", "words", "own", "class_id", "whole", "breaks"]
 
 
 def _join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -240,20 +181,20 @@ def _join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(id, plain, bands)`` of the paragraphs in ``wanted`` (``id``), which
-    are few: only they are shuffled."""
+    """``(id, plain, bands)`` of the paragraphs in ``wanted`` (``id``): only
+    they are shuffled."""
     known = key_filter(wanted.select(F.col("id").alias("key")))
 
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         flags = known.value
         for batch in batches:
             found = {key: plain for text in batch["text"] for _, _, words, key, plain in _lines(text)
-                     if words >= MIN_NEAR_WORDS and flags[key % BITS]}
-            rows = [(key, plain, _bands(_shingles(plain))) for key, plain in found.items()]
+                     if words >= MIN_STRETCH and flags[key % BITS]}
+            rows = [(key, plain, _bands(_runs(_hashed(plain), SHINGLE_WORDS))) for key, plain in found.items()]
             yield pd.DataFrame(rows, columns=["id", "plain", "bands"])
 
-    return (docs.select("text").mapInPandas(pick, "id long, plain binary, bands array<int>")
-            .join(wanted, "id", "left_semi").dropDuplicates(["id"]))
+    return cut_lineage(docs.select("text").mapInPandas(pick, "id long, plain binary, bands array<int>")
+                       .join(wanted, "id", "left_semi").dropDuplicates(["id"]))
 
 
 def _link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -266,7 +207,7 @@ def _link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bands, sets = np.stack(rows["bands"].to_numpy()), {}
         for plain in rows["plain"]:
             if plain not in sets:
-                sets[plain] = frozenset(_shingles(plain).tolist())
+                sets[plain] = frozenset(_runs(_hashed(plain), SHINGLE_WORDS).tolist())
         members = [sets[plain] for plain in rows["plain"]]
         sizes = np.array([len(m) for m in members])
         near_i, near_j = [], []
@@ -292,45 +233,48 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     row per occurrence; places are code points, ends exclusive. Paragraphs are
     lines with words. Two of them are alike if they are equal but for ASCII
     case and white space, or if their shingles of five words have a Jaccard
-    similarity of 0.8; what is connected by likeness is one class. Where a
-    passage was set into another paragraph, its sentences are alike if they are
-    equal in the same sense, and stretches of 24 equal words or more count from
-    their first to their last word. A passage is what has its like elsewhere in
-    a row, with at most three other words between two parts. ``kept`` marks
+    similarity of 0.8; what is connected by likeness is one class. Where only
+    parts of two paragraphs agree, stretches of 24 equal words or more count,
+    from their first to their last word. A passage is what has its like elsewhere
+    in a row, with at most three other words between two parts. ``kept`` marks
     passages of which at least half the words occur there first (by ``doc_id``
     and place); the others can be removed. Documents without such passages, null
     and empty texts have no rows. Repeated rows count as documents of their own.
     """
     docs = id_and_text(docs)
-    parts = _parts(docs)
-    sentences = parts.where("before is null").drop("before", "after", "starts", "ends", "breaks")
-    lines = sentences.where("number = line").select("row", "doc_id", "line", "line_id", "bands")
-    entries = (lines.where("bands is not null").groupBy("line_id").agg(F.any_value("bands").alias("bands"))
-               .select(F.col("line_id").alias("id"), F.posexplode("bands").alias("table", "bucket")))
+    lines = cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()).mapInPandas(_paragraphs, _PARAGRAPHS))
+    entries = (lines.where("bands is not null").groupBy("id").agg(F.any_value("bands").alias("bands"))
+               .select("id", F.posexplode("bands").alias("table", "bucket")))
     shared = cut_lineage(entries.join(bucket_blocks(entries), ["table", "bucket"]))
-    texts = _texts(docs, shared.select("id").distinct())
+    # Each paragraph meets one of the shortest that have its gram, however many do.
+    grams = lines.select("id", F.explode("grams").alias("gram"))
+    least = grams.groupBy("gram").agg(F.min("id").alias("other"), F.max("id").alias("most")).where("other < most")
+    overlaps = cut_lineage(grams.join(least.drop("most"), "gram").where("id <> other").select("id", "other").distinct())
+    texts = _texts(docs, shared.select("id").union(overlaps.select("id")).union(overlaps.select("other")).distinct())
+
     pairs = deal_blocks(shared.join(texts, "id")).mapInPandas(_link, "a long, b long")
     classes = connected_components(cut_lineage(pairs))
     # Equal lines are reduced to one row each before they meet their class.
     place = F.struct("doc_id", "row", "line")
-    distinct = lines.groupBy("line_id").agg(F.count("*").alias("times"), F.min(place).alias("first"))
-    classed = cut_lineage(distinct.join(classes, F.col("line_id") == F.col("node"), "left").where(
-        "times > 1 or node is not null").select(
-        "line_id", "first", F.coalesce("component", "line_id").alias("class_id")))
-    firsts = classed.groupBy("class_id").agg(F.min("first").alias("line_first"))
-    like_lines = classed.select("line_id", "class_id").join(firsts, "class_id")
-    like_sentences = (sentences.groupBy("id").agg(
-        F.count("*").alias("times"), F.min(F.struct("doc_id", "row", "number")).alias("first"))
-        .where("times > 1").drop("times"))
-    found = (sentences.drop("bands").join(like_sentences, "id", "left").join(like_lines, "line_id", "left")
-             .where("first is not null or class_id is not null"))
-    own = ((F.col("first").isNull() | F.col("first").eqNullSafe(F.struct("doc_id", "row", "number")))
-           & (F.col("line_first").isNull() | F.col("line_first").eqNullSafe(place)))
-    breaks = F.when(F.col("number") == F.col("line"), F.array("place")).otherwise(F.expr("CAST(array() AS array<int>)"))
-    alike = found.select("row", "doc_id", "place", "start", "end", "words", own.alias("own"),
-                         F.coalesce("class_id", "id").alias("class_id"), F.lit(True).alias("whole"), breaks.alias("breaks"))
-    stretches = (parts.where("before is not null")
-                 .select("row", "doc_id", "place", "start", "end", "id", "before", "after", "starts", "ends", "breaks")
-                 .repartition("id").sortWithinPartitions("id", "doc_id", "row", "place").mapInPandas(_extend, _COVERED))
-    return (alike.unionByName(stretches).repartition("row").sortWithinPartitions("row").mapInPandas(
+    distinct = cut_lineage(lines.groupBy("id").agg(F.count("*").alias("times"), F.min(place).alias("line_first")))
+    classed = distinct.join(classes, F.col("id") == F.col("node"), "left").where("times > 1 or node is not null").select(
+        "id", "line_first", F.coalesce("component", "id").alias("class_id"))
+    firsts = classed.groupBy("class_id").agg(F.min("line_first").alias("first"))
+    whole = (lines.drop("bands", "grams", "starts", "ends").join(classed.drop("line_first").join(firsts, "class_id"), "id")
+             .withColumns({"own": F.col("first").eqNullSafe(place), "whole": F.lit(True), "breaks": F.array("place")}))
+
+    plain = texts.select("id", "plain")
+    stretches = cut_lineage(
+        overlaps.join(plain, "id").join(plain.toDF("other", "other_plain"), "other")
+        .mapInPandas(_same_stretches, "id long, low int, last int, from int, to int, gram long").distinct()
+        .join(distinct.select("id", "line_first"), "id"))
+    owners = stretches.groupBy("gram").agg(F.min("line_first").alias("first"))
+    inner = (lines.drop("bands", "grams").join(stretches.drop("line_first").join(owners, "gram"), "id").select(
+        "row", "doc_id", (F.col("place") + F.col("low")).alias("place"),
+        (F.col("start") + F.coalesce(F.get("starts", "low"), "from")).alias("start"),
+        (F.col("start") + F.coalesce(F.get("ends", "last"), "to")).alias("end"),
+        (F.col("last") - F.col("low") + 1).alias("words"), F.col("first").eqNullSafe(place).alias("own"),
+        F.col("gram").alias("class_id"), F.lit(False).alias("whole"),
+        F.when(F.col("low") == 0, F.array("place")).otherwise(F.expr("CAST(array() AS array<int>)")).alias("breaks")))
+    return (whole.select(_COVERED).unionByName(inner).repartition("row").sortWithinPartitions("row").mapInPandas(
         _join_up, "doc_id long, start long, end long, words int, paragraphs int, class_ids array<long>, kept boolean"))
