@@ -26,9 +26,6 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 # Six bands of three minima find 98.6 % of the pairs at similarity 0.8.
 BANDS, ROWS = 6, 3
-# One changed word leaves no shorter paragraph than this at similarity 0.8
-# unless it is among the first or last words; shorter ones repeat exactly.
-MIN_NEAR_WORDS = 25
 # Least words of a repeated passage: what lies in a row counts together.
 MIN_PASSAGE_WORDS = 50
 # Of every REACH grams in a row the least is picked, so that equal stretches of
@@ -36,6 +33,8 @@ MIN_PASSAGE_WORDS = 50
 # its middle was changed.
 GRAM, REACH = 12, 13
 MIN_STRETCH = GRAM + REACH - 1
+# Words hashed at once.
+WORDS_AT_ONCE = 1 << 17
 # Most words that may differ between two repeated stretches of one passage.
 MAX_CHANGED = 3
 
@@ -56,19 +55,40 @@ def _runs(hashed: np.ndarray, size: int) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))) * _PLACES[0]
 
 
-def _bands(shingles: np.ndarray) -> np.ndarray:
-    """One hash per band of minima over the shingles."""
-    least = np.full(BANDS * ROWS, np.iinfo(np.uint64).max)
-    for at in range(0, len(shingles), 4096):
-        np.minimum(least, (shingles[at:at + 4096, None] * _FACTORS).min(axis=0), out=least)
-    hashed = (least.reshape(BANDS, ROWS) * _FACTORS[:ROWS]).sum(axis=1)
-    return (hashed >> np.uint64(32)).astype(np.uint32).view(np.int32)
-
-
-def _picked(hashed: np.ndarray) -> np.ndarray:
-    """The least of every ``REACH`` grams in a row."""
-    rows = np.lib.stride_tricks.sliding_window_view(_runs(hashed, GRAM), REACH)
-    return np.unique(rows.min(axis=1)).view(np.int64)
+def _signatures(plains: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Of each paragraph (of ``MIN_STRETCH`` words or more): one hash per band of
+    minima over its shingles, and the least of every ``REACH`` grams in a row."""
+    if not plains:
+        return np.zeros((0, BANDS), np.int32), []
+    hashed = _hashed(b" ".join(plains))
+    sizes = np.array([plain.count(b" ") + 1 for plain in plains])
+    starts = np.cumsum(sizes) - sizes
+    # Runs that reach into the next paragraph are left out.
+    shingles = np.append(_runs(hashed, SHINGLE_WORDS), np.uint64(0))
+    bounds = np.column_stack([starts, starts + sizes - SHINGLE_WORDS + 1]).ravel()
+    least = np.column_stack([np.minimum.reduceat(shingles * f, bounds)[::2] for f in _FACTORS])
+    bands = (least.reshape(-1, BANDS, ROWS) * _FACTORS[:ROWS]).sum(axis=2) >> np.uint64(32)
+    picked = _runs(hashed, GRAM)
+    for step in (1, 2, 4, REACH - 8):
+        picked = np.minimum(picked[:-step], picked[step:])
+    new = np.append(True, picked[1:] != picked[:-1])
+    new[starts] = True
+    grams = [picked[at:at + n][new[at:at + n]].view(np.int64)
+             for at, n in zip(starts.tolist(), (sizes - MIN_STRETCH + 1).tolist())]
+    return bands.astype(np.uint32).view(np.int32), grams
+
+
+def _signed(paragraphs: dict[int, bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(id, bands, grams)`` of paragraphs, some at a time."""
+    ids, plains, size = [], [], 0
+    for key, plain in paragraphs.items():
+        ids.append(key)
+        plains.append(plain)
+        size += plain.count(b" ") + 1
+        if size >= WORDS_AT_ONCE:
+            yield from zip(ids, *_signatures(plains))
+            ids, plains, size = [], [], 0
+    yield from zip(ids, *_signatures(plains))
 
 
 def _lines(text: str) -> Iterator[tuple[int, int, int, int, bytes]]:
@@ -103,19 +123,20 @@ def _paragraphs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     Only lines with other white space than single spaces list their words'
     places."""
     for batch in batches:
-        rows, seen = [], {}
+        rows, long = [], {}
         for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
             place = 0
             for line, (start, end, words, key, plain) in enumerate(_lines(text)):
-                if key not in seen:
-                    hashed = _hashed(plain) if words >= MIN_STRETCH else None
-                    seen[key] = (_bands(_runs(hashed, SHINGLE_WORDS)) if words >= MIN_NEAR_WORDS else None,
-                                 _picked(hashed) if words >= MIN_STRETCH else None)
-                raw = text[start:end]
-                plainly = words < MIN_STRETCH or len(raw.encode("utf-8", "surrogatepass")) == len(plain)
-                rows.append((row, doc_id, line, place, start, end, words, key, *seen[key],
-                             *((None, None) if plainly else _word_spans(raw))))
+                spans = None, None
+                if words >= MIN_STRETCH:
+                    long[key] = plain
+                    raw = text[start:end]
+                    if len(raw.encode("utf-8", "surrogatepass")) != len(plain):
+                        spans = _word_spans(raw)
+                rows.append((row, doc_id, line, place, start, end, words, key, *spans))
                 place += words
+        signed = {key: found for key, *found in _signed(long)}
+        rows = [(*r[:8], *signed.get(r[7], (None, None)), *r[8:]) for r in rows]
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in _PARAGRAPHS.split(", ")]).astype({"doc_id": "Int64"})
 
 
@@ -190,7 +211,7 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             found = {key: plain for text in batch["text"] for _, _, words, key, plain in _lines(text)
                      if words >= MIN_STRETCH and flags[key % BITS]}
-            rows = [(key, plain, _bands(_runs(_hashed(plain), SHINGLE_WORDS))) for key, plain in found.items()]
+            rows = [(key, found[key], bands) for key, bands, _ in _signed(found)]
             yield pd.DataFrame(rows, columns=["id", "plain", "bands"])
 
     return cut_lineage(docs.select("text").mapInPandas(pick, "id long, plain binary, bands array<int>")
