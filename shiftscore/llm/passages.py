@@ -140,25 +140,40 @@ def _paragraphs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in _PARAGRAPHS.split(", ")]).astype({"doc_id": "Int64"})
 
 
+def _numbered_grams(plains: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each word: its paragraph's number and the gram it begins, and whether
+    that ends within the paragraph."""
+    sizes = np.array([plain.count(b" ") + 1 for plain in plains])
+    number = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    grams = np.append(_runs(_hashed(b" ".join(plains)), GRAM), np.zeros(GRAM - 1, np.uint64))
+    return number, grams, np.append(number[GRAM - 1:] == number[:1 - GRAM], np.zeros(GRAM - 1, bool))
+
+
 def _same_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Stretches of words that two paragraphs share, for both of them; named
     by their least gram, places as if single spaces parted the words."""
     for batch in batches:
         rows = []
-        for pair in batch.itertuples():
-            sides = [(pair.id, pair.plain), (pair.other, pair.other_plain)]
-            grams = [_runs(_hashed(plain), GRAM) for _, plain in sides]
-            for (key, plain), own, other in zip(sides, grams, grams[::-1]):
-                steps = np.diff(np.concatenate([[False], np.isin(own, other), [False]]).astype(np.int8))
+        for at in range(0, len(batch), 256):
+            part = batch.iloc[at:at + 256]
+            sides = [_numbered_grams(part[c]) for c in ("plain", "other_plain")]
+            # A gram counts only where the same pair's other side has it.
+            marked = [grams ^ (number + np.uint64(1)) * _FACTORS[0] for number, grams, _ in sides]
+            for side, (ids, plains) in enumerate((("id", "plain"), ("other", "other_plain"))):
+                number, grams, fits = sides[side]
+                same = np.isin(marked[side], marked[1 - side][sides[1 - side][2]]) & fits
+                steps = np.diff(np.concatenate([[False], same, [False]]).astype(np.int8))
                 lows, highs = np.flatnonzero(steps > 0), np.flatnonzero(steps < 0)
                 long = highs - lows >= REACH
-                if long.any():
-                    sizes = [len(w) for w in plain.decode("utf-8", "surrogatepass").split(" ")]
-                    ends = np.cumsum(np.array(sizes) + 1) - 1
-                    for low, high in zip(lows[long].tolist(), highs[long].tolist()):
-                        last = high + GRAM - 2
-                        rows.append((key, low, last, ends[low] - sizes[low], ends[last],
-                                     int(own[low:high].min().view(np.int64))))
+                keys, texts = part[ids].to_numpy(), part[plains].to_numpy()
+                first = np.searchsorted(number, np.arange(len(part), dtype=np.uint64))
+                for low, high in zip(lows[long].tolist(), highs[long].tolist()):
+                    pair = int(number[low])
+                    words = texts[pair].decode("utf-8", "surrogatepass").split(" ")
+                    begin, last = low - int(first[pair]), high + GRAM - 2 - int(first[pair])
+                    start = sum(map(len, words[:begin])) + begin
+                    rows.append((keys[pair], begin, last, start, start + sum(map(len, words[begin:last + 1])) + last - begin,
+                                 int(grams[low:high].min().view(np.int64))))
         yield pd.DataFrame(rows, columns=["id", "low", "last", "from", "to", "gram"])
 
 
