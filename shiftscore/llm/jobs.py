@@ -62,7 +62,8 @@ def _listed(spans: Column, kinds: tuple[str, ...]) -> Column:
 def _digest(found: DataFrame, spans: str, kinds: tuple[str, ...], base: int) -> DataFrame:
     """Counts per kind and a digest of the first ``base`` kinds, then all spans."""
     known = F.filter(spans, lambda s: s["rank"] < base)
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{name}")
+    ranks = F.transform(spans, lambda s: s["rank"])
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, k))).cast("long").alias(f"n_{name}")
               for k, name in enumerate(kinds)]
     return found.select("doc_id", *counts[:base], F.sha2(_listed(known, kinds), 256).alias("base_sha256"),
                         _listed(F.col(spans), kinds).alias("spans"), *counts[base:])
