@@ -11,7 +11,9 @@ from shiftscore.llm.documents import id_and_text
 
 # Kinds in the order in which findings at the same place are listed.
 KINDS = ("assign", "access", "hex", "entropy")
-ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+# Either case includes letters beyond ASCII that are a case of one in it, such as
+# the Kelvin sign of k.
+ASSIGN = r"""(?iu)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
