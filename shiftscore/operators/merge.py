@@ -5,16 +5,17 @@ row_ord)``, its values and, per value column, whether its file carried
 that column (``has_<column>``). Merging takes, per key and per column, the
 value of the greatest-ordered row whose file had the column -- NULLs
 included -- so a file overwrites only the columns it has. Stored rows
-enter as the oldest change with every column present. The whole merge is
-one aggregation with one ``max_by`` per column, computed partially before
-the shuffle.
+enter as the oldest change with every column present. Rows are first reduced
+to the last one per key and set of columns, partially before the shuffle; the
+few that are left of a key are then collected, and each column is picked from
+them. So every row is shuffled with its order once, not once per column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftscore.functions.time import as_timestamp_ntz, event_time, iso_week_key
@@ -54,8 +55,8 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     later but belong earlier, which makes it the standing staging table.
     """
     layout = [has(c) for c in STAGE_VALUES]
-    rest = [c for c in changes.columns if c not in (*STAGE_KEY, *layout)]
-    last = F.max_by(F.struct(*rest), F.struct(*ORDER)).alias("_last")
+    rest = [c for c in changes.columns if c not in (*STAGE_KEY, *layout, *ORDER)]
+    last = F.max(F.struct(*ORDER, *rest)).alias("_last")
     return changes.groupBy(*STAGE_KEY, *layout).agg(last).select(*STAGE_KEY, *layout, "_last.*")
 
 
@@ -88,6 +89,7 @@ def merge_changes(changes: DataFrame, stored: DataFrame | None, batch_id: str,
     the key list is small enough), so only touched keys are shuffled and
     aggregated; untouched rows pass through without a shuffle.
     """
+    changes = latest_changes(changes)
     if stored is None:
         return _merge(changes, None, batch_id, loaded_at)
     keys = changes.select(*STAGE_KEY).distinct()
@@ -97,14 +99,20 @@ def merge_changes(changes: DataFrame, stored: DataFrame | None, batch_id: str,
     return untouched.select(*merged.columns).unionByName(merged)
 
 
+def merge_latest(changes: DataFrame, batch_id: str, loaded_at: str) -> DataFrame:
+    """``merge_changes`` into an empty table, for rows that
+    ``latest_changes`` has already reduced."""
+    return _merge(changes, None, batch_id, loaded_at)
+
+
 def _merge(changes: DataFrame, stored: DataFrame | None, batch_id: str,
            loaded_at: str) -> DataFrame:
     changes = changes.withColumn("_stored_source", F.lit(None).cast("string"))
     union = changes if stored is None else stored_as_changes(stored).unionByName(changes)
-    order = F.struct(*[F.col(c) for c in ORDER])
-    aggs = [F.max_by(F.col(c), F.when(F.col(has(c)), order)).alias(c) for c in STAGE_VALUES]
-    latest = F.max_by(F.struct("batch", "archive", "member", "_stored_source"), order)
-    merged = union.groupBy(*STAGE_KEY).agg(*aggs, latest.alias("_last"))
+    row = F.struct(*ORDER, "_stored_source", *STAGE_VALUES, *[has(c) for c in STAGE_VALUES])
+    newest_first = F.sort_array(F.collect_list(row), asc=False)
+    merged = union.groupBy(*STAGE_KEY).agg(newest_first.alias("_rows")).select(
+        *STAGE_KEY, *[_newest("_rows", c).alias(c) for c in STAGE_VALUES], F.get("_rows", F.lit(0)).alias("_last"))
     from_batch = F.col("_last.batch") > 0
     source_file = F.when(from_batch, F.concat_ws("::", "_last.archive", "_last.member")) \
         .otherwise(F.col("_last._stored_source"))
@@ -124,6 +132,11 @@ def _merge(changes: DataFrame, stored: DataFrame | None, batch_id: str,
             F.col("_old_loaded")).alias("loaded_at"))
 
 
+def _newest(rows: str, column: str) -> Column:
+    """The column's value in the first of ``rows`` whose file had it."""
+    return F.get(F.filter(rows, lambda r: r[has(column)]), F.lit(0))[column]
+
+
 def batch_keys(staged: DataFrame, batch_id: str) -> DataFrame:
     return staged.where(F.col("batch_id") == batch_id)
 
@@ -141,8 +154,7 @@ def upsert_facts(stored_facts: DataFrame | None, staged_batch: DataFrame) -> Dat
     if stored_facts is None:
         return new.withColumn("week_key", F.col("_computed_week")).drop("_computed_week")
     keys = new.select(*STAGE_KEY)
-    old = stored_facts.join(keys, list(STAGE_KEY), "left_semi").select(
-        *STAGE_KEY, F.col("week_key").alias("_stored_week"))
+    old = stored_facts.select(*STAGE_KEY, F.col("week_key").alias("_stored_week"))
     touched = (new.join(old, list(STAGE_KEY), "left")
                .withColumn("week_key", F.coalesce("_stored_week", "_computed_week"))
                .drop("_computed_week", "_stored_week"))

@@ -15,7 +15,8 @@ from shiftscore.operators import facts as fx
 from shiftscore.operators.deliveries import delivery_receipts
 from shiftscore.operators.exports import export_change_rows, export_rejects, key_alias_summary
 from shiftscore.operators.merge import (STAGE_KEY, add_changes, change_rows, derived_columns,
-                                        evolve_schema, latest_changes, merge_changes, upsert_facts)
+                                        evolve_schema, latest_changes, merge_changes, merge_latest,
+                                        upsert_facts)
 from shiftscore.plans.params import DEFAULT_RUN, RunParameters
 from shiftscore.plans.store import job_tables
 from shiftscore.session import output_root
@@ -129,7 +130,7 @@ def fact_upsert(spark: SparkSession, base_dir: str, run: RunParameters = DEFAULT
     early = F.coalesce(F.date_format(archive_date("archive"), "yyyyMMdd") < run.second_batch_from, F.lit(False))
 
     def promoted(staged: DataFrame, stored: DataFrame | None) -> DataFrame:
-        return upsert_facts(stored, merge_changes(staged, None, run.batch_id, run.as_of)).drop("source_file")
+        return upsert_facts(stored, merge_latest(staged, run.batch_id, run.as_of)).drop("source_file")
 
     first = write("staging_1", lambda: latest_changes(change_rows(rows.where(early), batch=1)))
     facts = write("facts_1", lambda: promoted(first, None))

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shiftscore.operators.exports import export_change_rows, export_rejects, key_alias_summary
-from shiftscore.operators.merge import merge_changes
+from shiftscore.operators.merge import latest_changes, merge_changes, merge_latest
 from shiftscore.plans import exports
 from shiftscore.sources import archives as ar
 
@@ -247,3 +247,10 @@ def test_only_the_dataset_s_own_key_label_counts(spark):
         ("oak", "2"), ("coachings", "5")}
     assert {(r.dataset, r.member, tuple(r.reasons)[0]) for r in export_rejects(records).collect()
             if "bad_key" in r.reasons} == {("oak", "other.csv", "bad_key"), ("coachings", "other.csv", "bad_key")}
+
+
+def test_merging_shuffles_the_order_of_a_row_once(spark):
+    changes = _changes(spark, [("k", 1, "a", "b", True, True), ("k", 2, None, "c", True, False), ("l", 1, "d", "e", True, True)])
+    merged = merge_latest(latest_changes(changes), "b", "2025-01-15 12:00:00")
+    assert "max_by" not in merged._jdf.queryExecution().executedPlan().toString()  # one per column, each with the order
+    assert {r.record_key: (r.person_id, r.status) for r in merged.collect()} == {"k": (None, "b"), "l": ("d", "e")}
