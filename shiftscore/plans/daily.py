@@ -27,7 +27,7 @@ from shiftscore.operators import facts as fx
 from shiftscore.operators.activity import weekly_counts
 from shiftscore.operators.exports import export_change_rows, export_rejects
 from shiftscore.operators.merge import (STAGE_KEY, add_changes, change_rows, evolve_schema,
-                                        latest_changes, merge_changes, upsert_facts)
+                                        latest_changes, merge_latest, upsert_facts)
 from shiftscore.operators.roster import merge_rosters, roster_rows, with_layer
 from shiftscore.operators.scoring import SCORECARD_COLUMNS, score
 from shiftscore.plans.facts import WATCHLIST_VIEW, overdue_watchlist
@@ -135,14 +135,14 @@ def _run(spark: SparkSession, base_dir: str, run: RunParameters, policy: Scoring
 
     if previous:
         changes = write("changes", lambda: new.changes(records))
-        staging = write("staging", lambda: add_changes(before("staging"), changes), ["dataset"])
+        staging = write("staging", lambda: add_changes(before("staging"), changes))
         touched = staging.join(changes.select(*STAGE_KEY).distinct(), list(STAGE_KEY), "left_semi")
         stored = evolve_schema(standing_facts(spark, previous), "findings")
     else:
-        staging = touched = write("staging", lambda: new.changes(records), ["dataset"])
+        staging = touched = write("staging", lambda: new.changes(records))
         stored = None
     facts = write("facts", lambda: _enriched(
-        upsert_facts(stored, merge_changes(touched, None, run.batch_id, run.as_of)),
+        upsert_facts(stored, merge_latest(touched, run.batch_id, run.as_of)),
         fx.flag_lookup(spark, base_dir), run.as_of), ["dataset", "week_key"])
 
     write("roster_header_errors", lambda: missing_header_columns(new.cells))
