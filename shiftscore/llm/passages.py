@@ -1,8 +1,9 @@
 """Passages that repeat across documents.
 
 Paragraphs that share a MinHash band are compared by exact Jaccard similarity;
-those that share a stretch of words only, word by word. Equal paragraphs count
-as one in both comparisons, so that copies add no pairs.
+those that only share a stretch of words with another, word by word and together
+with the words around them. Equal paragraphs count as one in both comparisons,
+so that copies add no pairs.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftscore.llm.blocks import (BLOCK_KEYS, bucket_blocks, deal_blocks, index_pairs,
@@ -55,40 +56,37 @@ def _runs(hashed: np.ndarray, size: int) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))) * _PLACES[0]
 
 
-def _signatures(plains: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Of each paragraph (of ``MIN_STRETCH`` words or more): one hash per band of
-    minima over its shingles, and the least of every ``REACH`` grams in a row."""
-    if not plains:
-        return np.zeros((0, BANDS), np.int32), []
-    hashed = _hashed(b" ".join(plains))
-    sizes = np.array([plain.count(b" ") + 1 for plain in plains])
-    starts = np.cumsum(sizes) - sizes
+def _windowed(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest of every ``REACH`` values in a row."""
+    for step in (1, 2, 4, REACH - 8):
+        values = pick(values[:-step], values[step:])
+    return values
+
+
+def _bands(hashed: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One hash per band of minima over the shingles of each paragraph; these
+    have ``SHINGLE_WORDS`` words or more and lie at ``starts`` in ``hashed``."""
+    if not len(starts):
+        return np.zeros((0, BANDS), np.int32)
     # Runs that reach into the next paragraph are left out.
     shingles = np.append(_runs(hashed, SHINGLE_WORDS), np.uint64(0))
     bounds = np.column_stack([starts, starts + sizes - SHINGLE_WORDS + 1]).ravel()
     least = np.column_stack([np.minimum.reduceat(shingles * f, bounds)[::2] for f in _FACTORS])
     bands = (least.reshape(-1, BANDS, ROWS) * _FACTORS[:ROWS]).sum(axis=2) >> np.uint64(32)
-    picked = _runs(hashed, GRAM)
-    for step in (1, 2, 4, REACH - 8):
-        picked = np.minimum(picked[:-step], picked[step:])
-    new = np.append(True, picked[1:] != picked[:-1])
-    new[starts] = True
-    grams = [picked[at:at + n][new[at:at + n]].view(np.int64)
-             for at, n in zip(starts.tolist(), (sizes - MIN_STRETCH + 1).tolist())]
-    return bands.astype(np.uint32).view(np.int32), grams
-
-
-def _signed(paragraphs: dict[int, bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(id, bands, grams)`` of paragraphs, some at a time."""
-    ids, plains, size = [], [], 0
-    for key, plain in paragraphs.items():
-        ids.append(key)
-        plains.append(plain)
-        size += plain.count(b" ") + 1
-        if size >= WORDS_AT_ONCE:
-            yield from zip(ids, *_signatures(plains))
-            ids, plains, size = [], [], 0
-    yield from zip(ids, *_signatures(plains))
+    return bands.astype(np.uint32).view(np.int32)
+
+
+def _picked_grams(hashed: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the grams that are the least of ``REACH`` in a row.
+    ``ends`` tells for each word where its text ends; no gram goes beyond."""
+    if len(hashed) < MIN_STRETCH:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    grams = _runs(hashed, GRAM)
+    least = _windowed(grams, np.minimum)
+    least[np.arange(len(least)) + MIN_STRETCH > ends[:len(least)]] = 0
+    edge = np.zeros(REACH - 1, np.uint64)
+    at = np.flatnonzero(_windowed(np.concatenate([edge, least, edge]), np.maximum) == grams)
+    return at, grams[at].view(np.int64)
 
 
 def _lines(text: str) -> Iterator[tuple[int, int, int, int, bytes]]:
@@ -107,36 +105,98 @@ def _lines(text: str) -> Iterator[tuple[int, int, int, int, bytes]]:
         start += len(line) + 1
 
 
-_PARAGRAPHS = ("row long, doc_id long, line int, place int, start long, end long, words int, id long, "
-               "bands array<int>, grams array<long>, starts array<int>, ends array<int>")
-
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[list[tuple]]]]:
+    """Some texts at a time, with their lines."""
+    for batch in batches:
+        first, found, size = 0, [], 0
+        for at, text in enumerate(batch["text"], 1):
+            found.append(list(_lines(text)))
+            size += sum(line[2] for line in found[-1])
+            if size >= WORDS_AT_ONCE or at == len(batch):
+                if size:
+                    yield batch.iloc[first:at], found
+                first, found, size = at, [], 0
+
+
+class _Units:
+    """The lines of some texts, each with the words around it.
+
+    Words are counted over all these texts. A unit is a line with up to
+    ``MIN_STRETCH - 1`` words of its text before and after it, so that every
+    stretch of ``MIN_STRETCH`` words that begins in a line lies in its unit,
+    whatever line breaks it spans.
+    """
 
-def _word_spans(line: str) -> tuple[list[int], list[int]]:
-    """Where the words of a line start and end."""
-    space = np.isin(np.frombuffer(line.encode("utf-32-le", "surrogatepass"), "<u4"), [9, 10, 11, 12, 13, 32])
+    def __init__(self, found: list[list[tuple]]):
+        self.lines = [line for lines in found for line in lines]
+        self.joined = b" ".join([line[4] for line in self.lines])
+        self.sizes = np.array([line[2] for line in self.lines])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        counts = [len(lines) for lines in found]
+        lengths = np.array([sum(line[2] for line in lines) for lines in found])
+        self.text_ends = np.repeat(np.cumsum(lengths), counts)
+        self.text_starts = self.text_ends - np.repeat(lengths, counts)
+        self.lows = np.maximum(self.starts - MIN_STRETCH + 1, self.text_starts)
+        self.highs = np.minimum(self.starts + self.sizes + MIN_STRETCH - 1, self.text_ends)
+        gaps = np.flatnonzero(np.frombuffer(self.joined, np.uint8) == 32)
+        self._from, self._to = np.append(0, gaps + 1)[self.lows].tolist(), np.append(gaps, len(self.joined))[
+            self.highs - 1].tolist()
+        # Units with the same words and line have the same id.
+        self._seeds = ((self.starts - self.lows) << 32 | self.sizes).tolist()
+        self._magnitudes = [int(n).bit_length() << 58 for n in self.highs - self.lows]
+
+    def plain(self, k: int) -> bytes:
+        return self.joined[self._from[k]:self._to[k]]
+
+    def key(self, k: int) -> int:
+        return self._magnitudes[k] | xxhash.xxh3_64_intdigest(self.plain(k), self._seeds[k]) >> 6
+
+
+_PARAGRAPHS = ("row long, doc_id long, line int, place int, start long, end long, words int, id long, bands array<int>, "
+               "unit long, unit_place int, unit_start long, grams array<long>, starts array<int>, ends array<int>, "
+               "breaks array<int>")
+
+
+def _word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start and end."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    space = (codes == 32) | (codes - np.uint32(9) < 5)
     steps = np.diff(np.concatenate([[True], space, [True]]).astype(np.int8))
-    return np.flatnonzero(steps < 0).tolist(), np.flatnonzero(steps > 0).tolist()
+    return np.flatnonzero(steps < 0), np.flatnonzero(steps > 0)
 
 
 def _paragraphs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Lines with words: ``place`` counts the words before them in the text.
-    Only lines with other white space than single spaces list their words'
-    places."""
-    for batch in batches:
-        rows, long = [], {}
-        for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
-            place = 0
-            for line, (start, end, words, key, plain) in enumerate(_lines(text)):
-                spans = None, None
-                if words >= MIN_STRETCH:
-                    long[key] = plain
-                    raw = text[start:end]
-                    if len(raw.encode("utf-8", "surrogatepass")) != len(plain):
-                        spans = _word_spans(raw)
-                rows.append((row, doc_id, line, place, start, end, words, key, *spans))
-                place += words
-        signed = {key: found for key, *found in _signed(long)}
-        rows = [(*r[:8], *signed.get(r[7], (None, None)), *r[8:]) for r in rows]
+    Those in which a picked gram begins list these and their unit. Only units with other
+    white space than single characters list their words' places."""
+    for batch, found in _portions(batches):
+        units = _Units(found)
+        hashed = _hashed(units.joined)
+        long = np.flatnonzero(units.sizes >= MIN_STRETCH)
+        bands = dict(zip(long.tolist(), _bands(hashed, units.starts[long], units.sizes[long])))
+        at, grams = _picked_grams(hashed, np.repeat(units.text_ends, units.sizes))
+        # Equal grams in a row count once in each line.
+        line_of = np.searchsorted(units.starts, at, side="right")
+        fresh = np.append(True, (grams[1:] != grams[:-1]) | (line_of[1:] != line_of[:-1]))[:len(at)]
+        at, grams = at[fresh], grams[fresh]
+        bounds = np.searchsorted(at, np.append(units.starts, len(hashed))).tolist()
+        spans = [_word_spans(text) for text in batch["text"]]
+        starts, ends = (np.concatenate(side) for side in zip(*spans))
+        wide = np.cumsum(np.append(0, starts[1:] - ends[:-1] != 1))
+        wide = (wide[units.highs - 1] > wide[units.lows]).tolist()
+        places, origins = (units.starts - units.text_starts).tolist(), starts[units.lows].tolist()
+        lows, highs, bases = units.lows.tolist(), units.highs.tolist(), units.text_starts.tolist()
+        breaks = list(zip(*(np.searchsorted(units.starts, side).tolist() for side in (units.lows, units.highs))))
+        rows, k = [], 0
+        for row, doc_id, lines in zip(batch["row"], batch["doc_id"], found):
+            for line, (start, end, words, key, _) in enumerate(lines):
+                unit = [0, 0, 0, None, None, None, None]
+                if bounds[k] < bounds[k + 1]:
+                    listed = (side[lows[k]:highs[k]] - origins[k] if wide[k] else None for side in (starts, ends))
+                    unit = [units.key(k), lows[k] - bases[k], origins[k], grams[bounds[k]:bounds[k + 1]], *listed,
+                            units.starts[slice(*breaks[k])] - bases[k]]
+                rows.append((row, doc_id, line, places[k], start, end, words, key, bands.get(k), *unit))
+                k += 1
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in _PARAGRAPHS.split(", ")]).astype({"doc_id": "Int64"})
 
 
@@ -151,7 +211,8 @@ def _numbered_grams(plains: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 def _same_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Stretches of words that two paragraphs share, for both of them; named
-    by their least gram, places as if single spaces parted the words."""
+    by their least gram, which begins at word ``at``; places as if single spaces
+    parted the words."""
     for batch in batches:
         rows = []
         for at in range(0, len(batch), 256):
@@ -173,8 +234,8 @@ def _same_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     begin, last = low - int(first[pair]), high + GRAM - 2 - int(first[pair])
                     start = sum(map(len, words[:begin])) + begin
                     rows.append((keys[pair], begin, last, start, start + sum(map(len, words[begin:last + 1])) + last - begin,
-                                 int(grams[low:high].min().view(np.int64))))
-        yield pd.DataFrame(rows, columns=["id", "low", "last", "from", "to", "gram"])
+                                 begin + int(grams[low:high].argmin()), int(grams[low:high].min().view(np.int64))))
+        yield pd.DataFrame(rows, columns=["id", "low", "last", "from", "to", "at", "gram"])
 
 
 _COVERED = ["row", "doc_id", "place", "start", "end", "words", "own", "class_id", "whole", "breaks"]
@@ -217,17 +278,22 @@ def _join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(id, plain, bands)`` of the paragraphs in ``wanted`` (``id``): only
-    they are shuffled."""
+    """``(id, plain, bands)`` of the paragraphs and units in ``wanted``
+    (``id``): only they are shuffled. Units have no bands."""
     known = key_filter(wanted.select(F.col("id").alias("key")))
 
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         flags = known.value
-        for batch in batches:
-            found = {key: plain for text in batch["text"] for _, _, words, key, plain in _lines(text)
-                     if words >= MIN_STRETCH and flags[key % BITS]}
-            rows = [(key, found[key], bands) for key, bands, _ in _signed(found)]
-            yield pd.DataFrame(rows, columns=["id", "plain", "bands"])
+        for _, found in _portions(batches):
+            units = _Units(found)
+            rows = {key: (plain, None) for key, plain in ((units.key(k), units.plain(k)) for k in range(len(units.lines)))
+                    if flags[key % BITS]}
+            lines = {key: plain for _, _, words, key, plain in units.lines if words >= MIN_STRETCH and flags[key % BITS]}
+            if lines:
+                sizes = np.array([plain.count(b" ") + 1 for plain in lines.values()])
+                bands = _bands(_hashed(b" ".join(lines.values())), np.cumsum(sizes) - sizes, sizes)
+                rows |= zip(lines, zip(lines.values(), bands))
+            yield pd.DataFrame([(key, *row) for key, row in rows.items()], columns=["id", "plain", "bands"])
 
     return cut_lineage(docs.select("text").mapInPandas(pick, "id long, plain binary, bands array<int>")
                        .join(wanted, "id", "left_semi").dropDuplicates(["id"]))
@@ -263,27 +329,28 @@ def _link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Passages of at least 50 words that occur more than once.
+    """Passages of at least 50 words that occur in more than one document.
 
     Returns ``(doc_id, start, end, words, paragraphs, class_ids, kept)``, one
     row per occurrence; places are code points, ends exclusive. Paragraphs are
     lines with words. Two of them are alike if they are equal but for ASCII
     case and white space, or if their shingles of five words have a Jaccard
-    similarity of 0.8; what is connected by likeness is one class. Where only
-    parts of two paragraphs agree, stretches of 24 equal words or more count,
-    from their first to their last word. A passage is what has its like elsewhere
-    in a row, with at most three other words between two parts. ``kept`` marks
-    passages of which at least half the words occur there first (by ``doc_id``
-    and place); the others can be removed. Documents without such passages, null
-    and empty texts have no rows. Repeated rows count as documents of their own.
+    similarity of 0.8; what is connected by likeness is one class. Elsewhere
+    stretches of 24 equal words or more count, from their first to their last
+    word, whatever line breaks they span. A passage is what has its like in
+    another document in a row, with at most three other words between two parts.
+    ``kept`` marks passages of which at least half the words occur there first
+    (by ``doc_id`` and place); the others can be removed. Documents without such
+    passages, null and empty texts have no rows. Repeated rows count as documents
+    of their own.
     """
     docs = id_and_text(docs)
     lines = cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()).mapInPandas(_paragraphs, _PARAGRAPHS))
     entries = (lines.where("bands is not null").groupBy("id").agg(F.any_value("bands").alias("bands"))
                .select("id", F.posexplode("bands").alias("table", "bucket")))
     shared = cut_lineage(entries.join(bucket_blocks(entries), ["table", "bucket"]))
-    # Each paragraph meets one of the shortest that have its gram, however many do.
-    grams = lines.select("id", F.explode("grams").alias("gram"))
+    # Each unit meets one of the shortest that have its gram, however many do.
+    grams = lines.select(F.col("unit").alias("id"), F.explode("grams").alias("gram"))
     least = grams.groupBy("gram").agg(F.min("id").alias("other"), F.max("id").alias("most")).where("other < most")
     overlaps = cut_lineage(grams.join(least.drop("most"), "gram").where("id <> other").select("id", "other").distinct())
     texts = _texts(docs, shared.select("id").union(overlaps.select("id")).union(overlaps.select("other")).distinct())
@@ -292,25 +359,37 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     classes = connected_components(cut_lineage(pairs))
     # Equal lines are reduced to one row each before they meet their class.
     place = F.struct("doc_id", "row", "line")
-    distinct = cut_lineage(lines.groupBy("id").agg(F.count("*").alias("times"), F.min(place).alias("line_first")))
-    classed = distinct.join(classes, F.col("id") == F.col("node"), "left").where("times > 1 or node is not null").select(
-        "id", "line_first", F.coalesce("component", "id").alias("class_id"))
-    firsts = classed.groupBy("class_id").agg(F.min("line_first").alias("first"))
-    whole = (lines.drop("bands", "grams", "starts", "ends").join(classed.drop("line_first").join(firsts, "class_id"), "id")
+    distinct = lines.groupBy("id").agg(F.min(place).alias("line_first"), F.max(place).alias("line_last"))
+    classed = cut_lineage(distinct.join(classes, F.col("id") == F.col("node"), "left").where(
+        "line_first.row <> line_last.row or node is not null").select(
+        "id", "line_first", "line_last", F.coalesce("component", "id").alias("class_id")))
+    firsts = classed.groupBy("class_id").agg(F.min("line_first").alias("first"), F.max("line_last").alias("last")).where(
+        "first.row <> last.row").drop("last")
+    whole = (lines.select("id", "row", "doc_id", "line", "place", "start", "end", "words")
+             .join(classed.select("id", "class_id").join(firsts, "class_id"), "id")
              .withColumns({"own": F.col("first").eqNullSafe(place), "whole": F.lit(True), "breaks": F.array("place")}))
 
     plain = texts.select("id", "plain")
     stretches = cut_lineage(
         overlaps.join(plain, "id").join(plain.toDF("other", "other_plain"), "other")
-        .mapInPandas(_same_stretches, "id long, low int, last int, from int, to int, gram long").distinct()
-        .join(distinct.select("id", "line_first"), "id"))
-    owners = stretches.groupBy("gram").agg(F.min("line_first").alias("first"))
-    inner = (lines.drop("bands", "grams").join(stretches.drop("line_first").join(owners, "gram"), "id").select(
-        "row", "doc_id", (F.col("place") + F.col("low")).alias("place"),
-        (F.col("start") + F.coalesce(F.get("starts", "low"), "from")).alias("start"),
-        (F.col("start") + F.coalesce(F.get("ends", "last"), "to")).alias("end"),
-        (F.col("last") - F.col("low") + 1).alias("words"), F.col("first").eqNullSafe(place).alias("own"),
-        F.col("gram").alias("class_id"), F.lit(False).alias("whole"),
-        F.when(F.col("low") == 0, F.array("place")).otherwise(F.expr("CAST(array() AS array<int>)")).alias("breaks")))
+        .mapInPandas(_same_stretches, "id long, low int, last int, from int, to int, at int, gram long").distinct())
+    around = lines.where("grams is not null").select(
+        F.col("unit").alias("id"), "row", "doc_id", "unit_place", "unit_start", "starts", "ends", "breaks")
+    # Where the least gram of a stretch begins tells its occurrences apart.
+    spot = F.struct("doc_id", "row", "unit_place")
+    ranges = around.groupBy("id").agg(F.min(spot).alias("low_spot"), F.max(spot).alias("high_spot"))
+
+    def gram_place(spot: str) -> Column:
+        return F.struct(F.col(f"{spot}doc_id"), F.col(f"{spot}row"), (F.col(f"{spot}unit_place") + F.col("at")).alias("place"))
+
+    owners = stretches.join(ranges, "id").groupBy("gram").agg(
+        F.min(gram_place("low_spot.")).alias("first"), F.max(gram_place("high_spot.")).alias("final")).where(
+        "first.row <> final.row").drop("final")
+    inner = around.join(stretches.join(owners, "gram"), "id").select(
+        "row", "doc_id", (F.col("unit_place") + F.col("low")).alias("place"),
+        (F.col("unit_start") + F.coalesce(F.get("starts", "low"), "from")).alias("start"),
+        (F.col("unit_start") + F.coalesce(F.get("ends", "last"), "to")).alias("end"),
+        (F.col("last") - F.col("low") + 1).alias("words"), F.col("first").eqNullSafe(gram_place("")).alias("own"),
+        F.col("gram").alias("class_id"), F.lit(False).alias("whole"), "breaks")
     return (whole.select(_COVERED).unionByName(inner).repartition("row").sortWithinPartitions("row").mapInPandas(
         _join_up, "doc_id long, start long, end long, words int, paragraphs int, class_ids array<long>, kept boolean"))
