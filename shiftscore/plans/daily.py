@@ -45,6 +45,7 @@ from shiftscore.sources.tables import LANDED_TABLES, read_table
 # Tables whose files identify a run.
 INPUT_TABLES = (*LANDED_TABLES.values(), "export_archives", "roster_cells", "week_config",
                 "flag_subcategories", "recipients")
+FACT_LAYOUT = ("dataset", "week_key")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -247,9 +248,10 @@ def rebuild_week_keys(spark: SparkSession, base_dir: str, cutoff_hours: int = 6,
     moves = storage.write_once(spark, os.path.join(out, "moves"), lambda: moved_weeks(facts, cutoff_hours))
     weeks = storage.write_once(spark, os.path.join(out, "weeks_to_rescore"), lambda: moves.select(
         F.explode(F.array("old_week", "new_week")).alias("week_key")).where("week_key IS NOT NULL").distinct())
+    # Stored files hold one week each, and its facts stay or move to one of the next to it.
     storage.write_once(spark, os.path.join(out, "facts"), lambda: facts.where(
         F.col("week_key").isin(_weeks(weeks))).withColumn("week_key", _week_from(cutoff_hours)),
-        ["dataset", "week_key"])
+        FACT_LAYOUT, gather=False)
     storage.publish(spark, run_dir, "weeks", out)
     return moves
 

@@ -79,13 +79,20 @@ def stored_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows with those of each partition together, or every task would leave
+    a small file in every partition; large partitions are split."""
+    return rows.hint("rebalance", *partition_by)
+
+
 def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame],
-               partition_by: Sequence[str] = ()) -> DataFrame:
+               partition_by: Sequence[str] = (), gather: bool = True) -> DataFrame:
     """Write ``build()`` below ``path`` unless a finished copy is there; then
     read it back, so later steps start from the stored table.
 
     Every write has a folder of its own, so what a stopped run left is
-    passed over and nothing is ever overwritten.
+    passed over and nothing is ever overwritten. ``gather=False`` is for rows
+    whose partitions already lie together.
     """
     def attempt() -> str:
         return os.path.join(path, f"{len(_attempts(spark, path)):04d}-{uuid.uuid4().hex}")
@@ -93,12 +100,9 @@ def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     folder = _committed(spark, path)
     if folder is None:
         rows, folder = build(), attempt()
-        if partition_by:
-            # Bring each partition's rows together first, or every task would
-            # leave a small file in every partition; large ones are split.
-            rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
-        else:
-            rows.write.parquet(folder)
+        if partition_by and gather:
+            rows = gathered(rows, partition_by)
+        rows.write.option("compression", "zstd").partitionBy(*partition_by).parquet(folder)
     if partition_by and not _has_data(spark, folder):
         # Without rows a partitioned write leaves no file to read the columns from.
         build().limit(0).write.parquet(attempt())

@@ -72,6 +72,13 @@ def test_rebuilt_weeks_start_at_the_cutoff_hour(spark, sf0001, tmp_path):
         "dataset", "record_key", "event_ts", F.coalesce("new_week", "week_key")).collect())
 
 
+def test_rebuilt_weeks_are_written_without_regrouping(spark, sf0001, roots, monkeypatch):
+    hints, frame = [], type(spark.range(1))
+    monkeypatch.setattr(frame, "hint", lambda df, *names, hint=frame.hint: hints.append(names) or hint(df, *names))
+    daily.rebuild_week_keys(spark, sf0001, 7, root=roots[0])  # the two runs are stored already
+    assert hints == []
+
+
 def test_week_boundary_is_exact(spark):
     facts = spark.sql("""SELECT 'oak' dataset, k record_key, CAST(t AS TIMESTAMP_NTZ) event_ts, '2025-W02' week_key
                          FROM VALUES ('early', '2025-01-06 05:59:00'), ('late', '2025-01-06 06:00:00'),
