@@ -5,10 +5,11 @@ row_ord)``, its values and, per value column, whether its file carried
 that column (``has_<column>``). Merging takes, per key and per column, the
 value of the greatest-ordered row whose file had the column -- NULLs
 included -- so a file overwrites only the columns it has. Stored rows
-enter as the oldest change with every column present. Rows are first reduced
-to the last one per key and set of columns, partially before the shuffle; the
-few that are left of a key are then collected, and each column is picked from
-them. So every row is shuffled with its order once, not once per column.
+enter as the oldest change with every column present.
+
+Staging holds one row per key with its ``versions``: the last change row of
+each set of columns, newest first. Rows are shuffled by key once to build it;
+merging and promoting a staged key then needs that key's row only.
 """
 
 from __future__ import annotations
@@ -46,42 +47,71 @@ def change_rows(rows: DataFrame, batch: int, present: Sequence[str] | None = Non
     return rows.select(*cols)
 
 
+def _flat(changes: DataFrame) -> DataFrame:
+    """Change rows with the columns their file had as bits of ``layout``,
+    which takes a tenth of the room of a flag per column."""
+    bits = " + ".join(f"IF({has(c)}, {1 << i}L, 0L)" for i, c in enumerate(STAGE_VALUES))
+    return changes.withColumn("layout", F.expr(bits)).drop(*map(has, STAGE_VALUES))
+
+
+def _staged(flat: DataFrame) -> DataFrame:
+    """One row per key with its ``versions``. Both groupings use the one
+    shuffle by key; the first keeps a single row at a time, however often a
+    key was sent, so only a row per set of columns is ever collected."""
+    rest = [c for c in flat.columns if c not in (*STAGE_KEY, *ORDER, "layout")]
+    last = flat.repartition(*STAGE_KEY).groupBy(*STAGE_KEY, "layout").agg(
+        F.max(F.struct(*ORDER, *rest)).alias("_last"))
+    version = F.struct(*[F.col(f"_last.{c}").alias(c) for c in (*ORDER, *rest)], "layout")
+    return last.groupBy(*STAGE_KEY).agg(F.sort_array(F.collect_list(version), asc=False).alias("versions"))
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """Change rows reduced to the last one per key and set of columns.
+    """Change rows as staging: per key, the last one of each set of columns.
 
     Rows of files with the same columns overwrite each other wholesale, so
     only the last of them can still matter. The result merges to the same
     values as all of ``changes``, and merges again with rows that arrive
     later but belong earlier, which makes it the standing staging table.
     """
-    layout = [has(c) for c in STAGE_VALUES]
-    rest = [c for c in changes.columns if c not in (*STAGE_KEY, *layout, *ORDER)]
-    last = F.max(F.struct(*ORDER, *rest)).alias("_last")
-    return changes.groupBy(*STAGE_KEY, *layout).agg(last).select(*STAGE_KEY, *layout, "_last.*")
+    return _staged(_flat(changes))
 
 
-def add_changes(standing: DataFrame, new: DataFrame) -> DataFrame:
-    """The standing change rows after adding ``new`` ones (both reduced by
-    ``latest_changes``). Rows of keys without news pass through."""
-    keys = new.select(*STAGE_KEY).distinct()
-    touched = standing.join(keys, list(STAGE_KEY), "left_semi")
-    return (standing.join(keys, list(STAGE_KEY), "left_anti")
-            .unionByName(latest_changes(touched.unionByName(new))))
+def add_changes(standing: DataFrame, changes: DataFrame) -> DataFrame:
+    """The standing staging table after adding new change rows."""
+    if "versions" in standing.columns:
+        rows = standing.select(*STAGE_KEY, F.inline("versions"))
+    else:  # stored before staging held versions: one row per key and set of columns
+        rows = _flat(standing.drop("source_file"))
+    return _staged(rows.unionByName(_flat(changes)))
+
+
+def with_week(staged: DataFrame, stored_facts: DataFrame | None) -> DataFrame:
+    """Staging with each key's ``week_key``: that of the stored fact or, where
+    it has none yet, of the merged event time. Of the facts only keys and
+    weeks are read."""
+    dated = staged.withColumns({c: _newest(c) for c in DATE_PART_COLUMNS})
+    weeks = dated.withColumn("week_key", iso_week_key(event_time())).select(*staged.columns, "week_key")
+    if stored_facts is None:
+        return weeks
+    old = stored_facts.select(*STAGE_KEY, F.col("week_key").alias("_stored_week"))
+    return weeks.join(old, list(STAGE_KEY), "left").withColumn(
+        "week_key", F.coalesce("_stored_week", "week_key")).drop("_stored_week")
 
 
 def stored_as_changes(stored: DataFrame) -> DataFrame:
-    """Stored staging rows as the oldest changes, every column present."""
+    """Merged rows as the oldest changes, every column present. Their source
+    file stands in for the archive."""
     cols = [F.col("dataset"), F.col("record_key"), F.lit(0).alias("batch"),
-            F.lit("").alias("archive"), F.lit("").alias("member"),
+            F.col("source_file").alias("archive"), F.lit(None).cast("string").alias("member"),
             F.lit(0).cast("bigint").alias("row_ord")]
     for c in STAGE_VALUES:
         cols += [F.col(c), F.lit(True).alias(has(c))]
-    return stored.select(*cols, F.col("source_file").alias("_stored_source"))
+    return stored.select(*cols)
 
 
 def merge_changes(changes: DataFrame, stored: DataFrame | None, batch_id: str,
                   loaded_at: str) -> DataFrame:
-    """The staging snapshot after applying ``changes`` to ``stored``.
+    """The merged snapshot after applying ``changes`` to ``stored``.
 
     Keys untouched by the batch keep their stored row and lineage; touched
     keys get the batch id, the source file of their latest row and the
@@ -89,52 +119,29 @@ def merge_changes(changes: DataFrame, stored: DataFrame | None, batch_id: str,
     the key list is small enough), so only touched keys are shuffled and
     aggregated; untouched rows pass through without a shuffle.
     """
-    changes = latest_changes(changes)
     if stored is None:
-        return _merge(changes, None, batch_id, loaded_at)
+        return merge_latest(latest_changes(changes), batch_id, loaded_at)
     keys = changes.select(*STAGE_KEY).distinct()
     touched = stored.join(keys, list(STAGE_KEY), "left_semi")
     untouched = stored.join(keys, list(STAGE_KEY), "left_anti")
-    merged = _merge(changes, touched, batch_id, loaded_at)
+    merged = merge_latest(latest_changes(changes.unionByName(stored_as_changes(touched))), batch_id, loaded_at)
     return untouched.select(*merged.columns).unionByName(merged)
 
 
-def merge_latest(changes: DataFrame, batch_id: str, loaded_at: str) -> DataFrame:
-    """``merge_changes`` into an empty table, for rows that
-    ``latest_changes`` has already reduced."""
-    return _merge(changes, None, batch_id, loaded_at)
-
-
-def _merge(changes: DataFrame, stored: DataFrame | None, batch_id: str,
-           loaded_at: str) -> DataFrame:
-    changes = changes.withColumn("_stored_source", F.lit(None).cast("string"))
-    union = changes if stored is None else stored_as_changes(stored).unionByName(changes)
-    row = F.struct(*ORDER, "_stored_source", *STAGE_VALUES, *[has(c) for c in STAGE_VALUES])
-    newest_first = F.sort_array(F.collect_list(row), asc=False)
-    merged = union.groupBy(*STAGE_KEY).agg(newest_first.alias("_rows")).select(
-        *STAGE_KEY, *[_newest("_rows", c).alias(c) for c in STAGE_VALUES], F.get("_rows", F.lit(0)).alias("_last"))
-    from_batch = F.col("_last.batch") > 0
-    source_file = F.when(from_batch, F.concat_ws("::", "_last.archive", "_last.member")) \
-        .otherwise(F.col("_last._stored_source"))
-    out = merged.withColumn("source_file", source_file).withColumn("_touched", from_batch)
-    if stored is not None:
-        old = stored.select(*STAGE_KEY, F.col("batch_id").alias("_old_batch"),
-                            F.col("loaded_at").alias("_old_loaded"))
-        out = out.join(old, list(STAGE_KEY), "left")
-    else:
-        out = out.withColumn("_old_batch", F.lit(None).cast("string")).withColumn(
-            "_old_loaded", F.lit(None).cast("timestamp_ntz"))
-    return out.select(
-        *STAGE_KEY, *STAGE_VALUES,
-        F.when(F.col("_touched"), F.lit(batch_id)).otherwise(F.col("_old_batch")).alias("batch_id"),
-        "source_file",
-        F.when(F.col("_touched"), as_timestamp_ntz(loaded_at)).otherwise(
-            F.col("_old_loaded")).alias("loaded_at"))
-
-
-def _newest(rows: str, column: str) -> Column:
-    """The column's value in the first of ``rows`` whose file had it."""
-    return F.get(F.filter(rows, lambda r: r[has(column)]), F.lit(0))[column]
+def merge_latest(staged: DataFrame, batch_id: str, loaded_at: str) -> DataFrame:
+    """The merged values of staged keys, each from its own row alone."""
+    last = F.get("versions", F.lit(0))
+    return staged.select(
+        *STAGE_KEY, *[_newest(c).alias(c) for c in STAGE_VALUES], F.lit(batch_id).alias("batch_id"),
+        F.concat_ws("::", last["archive"], last["member"]).alias("source_file"),
+        as_timestamp_ntz(loaded_at).alias("loaded_at"),
+        *[c for c in staged.columns if c not in (*STAGE_KEY, "versions")])
+
+
+def _newest(column: str) -> Column:
+    """The column's value in the newest version whose file had it."""
+    bit = 1 << STAGE_VALUES.index(column)
+    return F.get(F.filter("versions", lambda v: v["layout"].bitwiseAND(F.lit(bit)) != 0), F.lit(0))[column]
 
 
 def batch_keys(staged: DataFrame, batch_id: str) -> DataFrame:

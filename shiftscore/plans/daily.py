@@ -26,8 +26,8 @@ from shiftscore.operators import ageing, clean, report
 from shiftscore.operators import facts as fx
 from shiftscore.operators.activity import weekly_counts
 from shiftscore.operators.exports import export_change_rows, export_rejects
-from shiftscore.operators.merge import (STAGE_KEY, add_changes, change_rows, evolve_schema,
-                                        latest_changes, merge_latest, upsert_facts)
+from shiftscore.operators.merge import (add_changes, change_rows, evolve_schema, latest_changes,
+                                        merge_latest, with_week)
 from shiftscore.operators.roster import merge_rosters, roster_rows, with_layer
 from shiftscore.operators.scoring import SCORECARD_COLUMNS, score
 from shiftscore.plans.facts import WATCHLIST_VIEW, overdue_watchlist
@@ -89,10 +89,8 @@ class _Delivery:
         order, whichever run brings them."""
         parts = [change_rows(fx.keyed_rows(rows, ds), 1, self.present[ds])
                  for ds, rows in self.landed.items()]
-        return latest_changes(_union([*parts, export_change_rows(records, 2)]).withColumns({
-            "batch_id": F.lit(self.run.batch_id),
-            "source_file": F.concat_ws("::", "archive", "member"),
-            "loaded_at": as_timestamp_ntz(self.run.as_of)}))
+        return _union([*parts, export_change_rows(records, 2)]).withColumns({
+            "batch_id": F.lit(self.run.batch_id), "loaded_at": as_timestamp_ntz(self.run.as_of)})
 
     def rejects(self, records: DataFrame) -> DataFrame:
         return _union([*map(clean.reject_reasons, self.landed.values()), export_rejects(records)])
@@ -115,8 +113,8 @@ def _run(spark: SparkSession, base_dir: str, run: RunParameters, policy: Scoring
     run_dir = os.path.join(root, "runs", run.batch_id,
                            input_tag(spark, base_dir, INPUT_TABLES, run, policy, previous, rebuilt))
 
-    def write(name, build, partition_by=()):
-        return storage.write_once(spark, os.path.join(run_dir, name), build, partition_by)
+    def write(name, build, partition_by=(), gather=True):
+        return storage.write_once(spark, os.path.join(run_dir, name), build, partition_by, gather)
 
     def before(name):
         return storage.stored_table(spark, os.path.join(previous, name)) if previous else None
@@ -134,17 +132,21 @@ def _run(spark: SparkSession, base_dir: str, run: RunParameters, policy: Scoring
     write("member_dialects", lambda: ar.dialect_summary(records))
     write("rejects", lambda: new.rejects(records))
 
-    if previous:
-        changes = write("changes", lambda: new.changes(records))
-        staging = write("staging", lambda: add_changes(before("staging"), changes))
-        touched = staging.join(changes.select(*STAGE_KEY).distinct(), list(STAGE_KEY), "left_semi")
-        stored = evolve_schema(standing_facts(spark, previous), "findings")
-    else:
-        staging = touched = write("staging", lambda: new.changes(records))
-        stored = None
-    facts = write("facts", lambda: _enriched(
-        upsert_facts(stored, merge_latest(touched, run.batch_id, run.as_of)),
-        fx.flag_lookup(spark, base_dir), run.as_of), ["dataset", "week_key"])
+    def staged() -> DataFrame:
+        changes = new.changes(records)
+        if previous:
+            rows = with_week(add_changes(before("staging"), changes),
+                             evolve_schema(standing_facts(spark, previous), "findings"))
+        else:
+            rows = with_week(latest_changes(changes), None)
+        # Rows of one week and file resemble each other, so they take less room side by side.
+        return rows.sortWithinPartitions("dataset", "week_key", "versions")
+
+    staging = write("staging", staged)
+    # Derived columns are filled after the rows of a week have come together.
+    facts = write("facts", lambda: _enriched(evolve_schema(storage.gathered(
+        merge_latest(staging, run.batch_id, run.as_of).drop("batch_id", "loaded_at"), FACT_LAYOUT), "findings"),
+        fx.flag_lookup(spark, base_dir), run.as_of), FACT_LAYOUT, gather=False)
 
     write("roster_header_errors", lambda: missing_header_columns(new.cells))
     roster = write("roster", lambda: merge_rosters(before("roster"), roster_rows(new.cells)),

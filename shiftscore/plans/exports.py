@@ -134,7 +134,7 @@ def fact_upsert(spark: SparkSession, base_dir: str, run: RunParameters = DEFAULT
 
     first = write("staging_1", lambda: latest_changes(change_rows(rows.where(early), batch=1)))
     facts = write("facts_1", lambda: promoted(first, None))
-    second = write("changes_2", lambda: latest_changes(change_rows(rows.where(~early), batch=1)))
+    second = change_rows(rows.where(~early), batch=1)
     staging = write("staging_2", lambda: add_changes(first, second))
     touched = staging.join(second.select(*STAGE_KEY).distinct(), list(STAGE_KEY), "left_semi")
     return write("facts_2", lambda: promoted(touched, facts)).select(

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shiftscore.operators.exports import export_change_rows, export_rejects, key_alias_summary
-from shiftscore.operators.merge import latest_changes, merge_changes, merge_latest
+from shiftscore.operators.merge import add_changes, latest_changes, merge_changes, merge_latest
 from shiftscore.plans import exports
 from shiftscore.sources import archives as ar
 
@@ -254,3 +254,14 @@ def test_merging_shuffles_the_order_of_a_row_once(spark):
     merged = merge_latest(latest_changes(changes), "b", "2025-01-15 12:00:00")
     assert "max_by" not in merged._jdf.queryExecution().executedPlan().toString()  # one per column, each with the order
     assert {r.record_key: (r.person_id, r.status) for r in merged.collect()} == {"k": (None, "b"), "l": ("d", "e")}
+
+
+def test_staged_keys_merge_without_a_shuffle(spark, tmp_path):
+    changes = _changes(spark, [("k", 2, None, "c", True, False), ("l", 1, "d", "e", True, True)])
+    latest_changes(changes).write.parquet(str(tmp_path / "staging"))
+    standing = spark.read.parquet(str(tmp_path / "staging"))
+    added = add_changes(standing, _changes(spark, [("k", 1, "a", "b", True, True)]))  # late, but older than k's other row
+    merged = merge_latest(standing, "b", "2025-01-15 12:00:00")
+    assert [df._jdf.queryExecution().executedPlan().toString().count("Exchange ") for df in (added, merged)] == [1, 0]
+    assert {r.record_key: (r.person_id, r.status) for r in merge_latest(added, "b", "2025-01-15 12:00:00").collect()} == {
+        "k": (None, "b"), "l": ("d", "e")}
